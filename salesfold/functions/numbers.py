@@ -22,10 +22,16 @@ _STRICT_INTEGER = "^[+-]?[0-9]+$"
 
 def java_double(text: Column) -> Column:
     """Parse a Java double literal: padding, exponents, ``d``/``f`` suffixes,
-    hex floats, ``NaN`` and ``Infinity`` are accepted; ``nan`` and ``inf`` are not."""
+    hex floats, ``NaN`` and ``Infinity`` are accepted; ``nan`` and ``inf`` are not.
+
+    Only a NaN or infinite result can come from a special spelling, so the
+    spelling check runs on those rows alone (an overflowing ``1e999`` is a valid
+    Infinity and carries no letters).
+    """
     value = text.try_cast("double")
+    special = F.isnan(value) | (F.abs(value) == F.lit(float("inf")))
     spelled_ok = ~text.rlike(_SPECIAL_WORDS) | java_trim(text).rlike(_JAVA_SPECIALS)
-    return F.when(spelled_ok, value)
+    return F.when(~special | spelled_ok, value)
 
 
 def strict_long(text: Column) -> Column:

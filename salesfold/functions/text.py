@@ -30,8 +30,8 @@ def strip_bom(value: Column, line_no: Column | None = None) -> Column:
 
 
 def strip_line_end(value: Column) -> Column:
-    """Remove the CR left over from a CRLF line end."""
-    return F.regexp_replace(value, "\r$", "")
+    """Remove the one CR left over from a CRLF line end."""
+    return F.when(value.endswith("\r"), value.substr(F.lit(1), F.length(value) - 1)).otherwise(value)
 
 
 def split_fields(col: Column, sep: str) -> Column:

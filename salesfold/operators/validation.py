@@ -45,17 +45,22 @@ def classify_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
     ``outcome`` is one of ``skipped``, ``valid``, ``too_few_fields`` or
     ``bad_number``.  ``category``, ``price`` and ``quantity`` are NULL unless the
     line is valid.  Other input columns (file name, line number) are kept.
+
+    The parsed fields are produced by ``inline`` over a one-element array.  A
+    filter on ``outcome`` (every consumer has one) then stays above the parse:
+    Catalyst cannot push it through the generator and inline the whole parse into
+    the filter condition, so each line is split and parsed once.
     """
     carried = [c for c in lines.columns if c != value_col and c not in _ADDED]
-    trimmed = lines.select(*carried, java_trim(F.col(value_col)).alias("line"))
-    split = trimmed.withColumn("_fields", split_fields(F.col("line"), ","))
-    typed = split.select(
+    line = java_trim(F.col(value_col))
+    fields = split_fields(line, ",")
+    typed = lines.select(
         *carried,
-        "line",
-        F.size("_fields").alias("_n"),
-        F.get("_fields", 2).alias("_category"),
-        java_double(F.get("_fields", 3)).alias("_price"),
-        strict_long(F.get("_fields", 4)).alias("_quantity"),
+        line.alias("line"),
+        F.size(fields).alias("_n"),
+        F.get(fields, 2).alias("_category"),
+        java_double(F.get(fields, 3)).alias("_price"),
+        strict_long(F.get(fields, 4)).alias("_quantity"),
     )
     line = F.col("line")
     outcome = (
@@ -65,14 +70,14 @@ def classify_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
         .otherwise(F.lit(VALID))
     )
     is_valid = outcome == VALID
-    return typed.select(
-        *carried,
-        "line",
+    parsed = F.struct(
+        line.alias("line"),
         outcome.alias("outcome"),
         F.when(is_valid, F.col("_category")).alias("category"),
         F.when(is_valid, F.col("_price")).alias("price"),
         F.when(is_valid, F.col("_quantity")).alias("quantity"),
     )
+    return typed.select(*carried, F.inline(F.array(parsed)))
 
 
 def _classified(lines: DataFrame) -> DataFrame:

@@ -35,18 +35,18 @@ from salesfold.operators.validation import (
     rejected_lines,
 )
 from salesfold.session import shared_path
+from salesfold.sources.tables import read_table, spread
 from salesfold.sources.text_lines import lines_from_table
 from salesfold.sources.totals_text import read_report, write_report, write_totals
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """One Parquet table of a tables folder."""
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
-
-
 def table_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The landed lines, normalised as a file reader would see them."""
-    return lines_from_table(read_table(spark, tables_dir, "txn_lines"))
+    """The landed lines, normalised as a file reader would see them.
+
+    Parsing is the CPU-heavy step, so a coarse scan is spread over all cores.
+    """
+    lines = read_table(spark, tables_dir, "txn_lines").select("file_name", "line_no", "value")
+    return lines_from_table(spread(lines, "file_name", "line_no"))
 
 
 def classified_table_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
