@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from salesfold.functions.text import strip_bom, strip_line_end
 
@@ -32,6 +33,25 @@ def scan_lines(spark: SparkSession, path: str, with_path: bool = False) -> DataF
     return raw.select(*cols)
 
 
+# Schema of the text source: one string column per line.
+LINES_SCHEMA = StructType([StructField("value", StringType())])
+
+
+def stream_lines(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A landing folder as a stream of new files, rows ``(file_name, value)``.
+
+    Same line rules as ``scan_lines``.  Files are taken oldest first by
+    modification time; names starting with ``_`` or ``.`` are not read.
+    """
+    reader = spark.readStream.schema(LINES_SCHEMA).option("lineSep", "\n").option("latestFirst", "false")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.text(path).select(
+        F.col("_metadata.file_name").alias("file_name"),
+        strip_line_end(F.col("value")).alias("value"),
+    )
+
+
 def lines_from_table(table: DataFrame) -> DataFrame:
     """Normalise a table of file lines ``(file_name, line_no, value)`` as a file
     reader would: drop a U+FEFF opening line 1 and a CR left from CRLF."""
