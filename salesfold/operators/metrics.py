@@ -13,8 +13,31 @@ def _sum_revenue(sales: DataFrame) -> DataFrame:
     return sales.groupBy("category").agg(F.sum(F.col("price") * F.col("quantity")).alias("value"))
 
 
+# Prices are averaged exactly as decimals when they all fit this type.
+EXACT_PRICE = "decimal(38,10)"
+
+
 def _avg_price(sales: DataFrame) -> DataFrame:
-    return sales.groupBy("category").agg(F.avg("price").alias("value"))
+    """Mean price, exact when possible.
+
+    A double sum depends on the order of its terms, so two categories whose
+    means are equal in decimal could compare either way.  When every price of a
+    category converts to ``decimal(38,10)`` and back unchanged (and the decimal
+    sum does not overflow), the mean is taken in decimal and then converted;
+    otherwise (NaN, infinities, extreme values) the double mean is used.
+    """
+    price = F.col("price")
+    exact = price.try_cast(EXACT_PRICE)
+    exact = F.when(exact.cast("double") == price, exact)
+    stats = sales.groupBy("category").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.count(exact).alias("_n_exact"),
+        F.try_avg(exact).alias("_exact"),
+        F.avg(price).alias("_double"),
+    )
+    use_exact = (F.col("_n_exact") == F.col("_n")) & F.col("_exact").isNotNull()
+    value = F.when(use_exact, F.col("_exact").cast("double")).otherwise(F.col("_double"))
+    return stats.select("category", value.alias("value"))
 
 
 def _median_price(sales: DataFrame) -> DataFrame:

@@ -162,9 +162,14 @@ METRIC_SUM_SQL = _over_classified(
     "SELECT category, sum(price * quantity) AS value FROM classified WHERE outcome = 'valid' GROUP BY category"
 )
 
-# Selectable metric 'avg_price': plain mean price per category.
+# Selectable metric 'avg_price': plain mean price per category, taken in decimal
+# when every price is finite so that summation order cannot move it.
 METRIC_AVG_PRICE_SQL = _over_classified(
-    "SELECT category, avg(price) AS value FROM classified WHERE outcome = 'valid' GROUP BY category"
+    """SELECT category,
+       CASE WHEN count(*) FILTER (WHERE NOT isfinite(price)) = 0
+            THEN avg(CASE WHEN isfinite(price) THEN CAST(price AS DECIMAL(38, 10)) END)::DOUBLE
+            ELSE avg(price) END AS value
+FROM classified WHERE outcome = 'valid' GROUP BY category"""
 )
 
 _TYPED = (

@@ -52,7 +52,7 @@ def assert_same_rows(got: list[tuple], want: list[tuple], float_cols: set[int] =
 
         def k(row):
             return tuple(
-                f"{v:.4f}" if isinstance(v, float) and i in float_cols else str(v) for i, v in enumerate(row)
+                f"{v + 0.0:.4f}" if isinstance(v, float) and i in float_cols else str(v) for i, v in enumerate(row)
             )
 
         got = sorted(got, key=k)
