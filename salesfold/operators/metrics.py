@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rank error of the approximate median: 1/10000 of a category's line count.
-MEDIAN_ACCURACY = 10000
+# Rank error of the approximate median: at most 1/1000 of a category's line
+# count, well inside a 1% promise, with a small mergeable sketch per category.
+MEDIAN_ACCURACY = 1000
 
 
 def _sum_revenue(sales: DataFrame) -> DataFrame:

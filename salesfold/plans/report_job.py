@@ -10,12 +10,12 @@ a sort of the small per-category table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesfold.operators.formatting import report_line
 from salesfold.operators.metrics import category_metric
-from salesfold.operators.ordering import skip_rows, sort_by_revenue
+from salesfold.operators.ordering import number_in_order, skip_rows, sort_by_revenue
 from salesfold.operators.revenue import line_revenue
 from salesfold.operators.totals import category_totals, collapse_totals
 from salesfold.operators.validation import classify_lines, parse_sales, rejected_lines
@@ -82,7 +82,7 @@ def sort_stage(spark: SparkSession, totals_path: str, report_path: str) -> DataF
     stays separate.  Returns ``(category, revenue, quantity, pos)``.
     """
     _fail_if_exists(spark, [report_path])
-    ordered = sort_by_revenue(collapse_totals(read_totals(spark, totals_path))).checkpoint(eager=True)
+    ordered = sort_by_revenue(collapse_totals(read_totals(spark, totals_path)))
     write_report(ordered, report_path)
     return ordered
 
@@ -123,8 +123,7 @@ def metric_report(spark: SparkSession, input_path: str, report_path: str, metric
     _fail_if_exists(spark, [report_path])
     sales = parse_sales(scan_lines(spark, input_path))
     values = category_metric(sales, metric)
-    order = [F.col("value").desc(), F.col("category").asc()]
-    ranked = values.withColumn("pos", F.row_number().over(Window.orderBy(*order)).cast("bigint")).checkpoint(eager=True)
+    ranked = number_in_order(values, [F.col("value").desc(), F.col("category").asc()])
     line = F.concat_ws("\t", F.col("category"), F.format_string("%.2f", F.round("value", 2)))
     (
         ranked.where(~F.col("category").contains("\t"))
