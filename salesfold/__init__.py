@@ -27,6 +27,7 @@ from salesfold.operators.totals import (
     collapse_totals,
 )
 from salesfold.operators.ordering import sort_by_revenue, skip_rows
+from salesfold.operators.duplicates import duplicate_files
 from salesfold.operators.formatting import format_report
 from salesfold.operators.metrics import category_metric, METRICS
 from salesfold.sources.text_lines import scan_lines, lines_from_table
@@ -48,6 +49,7 @@ __all__ = [
     "sort_by_revenue",
     "skip_rows",
     "format_report",
+    "duplicate_files",
     "category_metric",
     "METRICS",
     "scan_lines",

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesfold.operators.duplicates import duplicate_files
 from salesfold.operators.formatting import format_report
 from salesfold.operators.metrics import category_metric
 from salesfold.operators.ordering import skip_rows, sort_by_revenue
@@ -161,3 +162,8 @@ def saved_report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = shared_path(spark, "report")
     write_report(table_sorted_totals(spark, tables_dir), out)
     return read_report(spark, out)
+
+
+def table_duplicate_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed files whose counted lines repeat another file's (re-sent uploads)."""
+    return duplicate_files(table_lines(spark, tables_dir))

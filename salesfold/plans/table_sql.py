@@ -191,3 +191,15 @@ TYPED_SALES_REPORT_SQL = f"""SELECT category, round(revenue, 2) AS revenue, quan
        row_number() OVER (ORDER BY round(revenue, 2) DESC, category ASC) AS pos
 FROM (SELECT category, sum(revenue) AS revenue, CAST(sum(quantity) AS BIGINT) AS quantity
       FROM ({_TYPED}) GROUP BY category)"""
+
+# Files whose counted lines (as a sorted list) equal another file's.
+DUPLICATE_FILES_SQL = _over_classified(
+    """, contents AS (
+    SELECT file_name, count(*) AS n_lines, string_agg(line, chr(10) ORDER BY line) AS content
+    FROM classified WHERE outcome <> 'skipped' GROUP BY file_name
+), copies AS (
+    SELECT content, min(file_name) AS first_file, count(*) AS n_copies FROM contents GROUP BY content
+)
+SELECT c.file_name, c.n_lines, g.first_file, g.n_copies
+FROM contents c JOIN copies g USING (content) WHERE g.n_copies > 1"""
+)

@@ -27,6 +27,7 @@ PAIRS = [
     (Q.typed_sales_report, S.TYPED_SALES_REPORT_SQL),
     (Q.saved_totals_text, S.TOTALS_TEXT_SQL),
     (Q.saved_report_lines, S.REPORT_FILE_SQL),
+    (Q.table_duplicate_files, S.DUPLICATE_FILES_SQL),
 ]
 
 

@@ -98,3 +98,39 @@ def test_plan_parses_each_line_once(spark):
     assert "Generate" in plan
     filter_lines = [ln for ln in plan.splitlines() if "Filter" in ln]
     assert filter_lines and all("split" not in ln for ln in filter_lines)
+
+
+def test_duplicate_files_against_brute_force(spark):
+    from salesfold import duplicate_files
+
+    files = {
+        "a.csv": ["transaction_id,x", "1,1,a,1.0,1", "2,1,b,2.0,2", "bad line"],
+        "a-resend.csv": ["﻿2,1,b,2.0,2\r", "1,1,a,1.0,1\r", "bad line\r"],
+        "b.csv": ["1,1,a,1.0,1", "2,1,b,2.0,2"],
+        "c.csv": ["1,1,a,1.0,1", "1,1,a,1.0,1", "2,1,b,2.0,2"],
+        "d.csv": ["transaction_id,x", "   "],
+        "e.csv": [""],
+    }
+    rows = [(name, i + 1, text) for name, texts in files.items() for i, text in enumerate(texts)]
+    from salesfold.sources.text_lines import lines_from_table
+
+    df = lines_from_table(spark.createDataFrame(rows, "file_name string, line_no bigint, value string"))
+    got = sorted(tuple(r) for r in duplicate_files(df).collect())
+
+    def counted(texts):
+        out = []
+        for i, t in enumerate(texts):
+            t = t.lstrip("﻿") if i == 0 else t
+            t = t.strip("".join(chr(c) for c in range(0x21)))
+            if t and not t.startswith("transaction_id"):
+                out.append(t)
+        return sorted(out)
+
+    contents = {name: counted(texts) for name, texts in files.items()}
+    want = []
+    for name, content in contents.items():
+        same = sorted(n for n, c in contents.items() if c == content)
+        if content and len(same) > 1:
+            want.append((name, len(content), same[0], len(same)))
+    assert got == sorted(want)
+    assert {r[0] for r in got} == {"a.csv", "a-resend.csv"}
