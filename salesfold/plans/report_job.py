@@ -18,7 +18,7 @@ from salesfold.operators.metrics import category_metric
 from salesfold.operators.ordering import number_in_order, skip_rows, sort_by_revenue
 from salesfold.operators.revenue import line_revenue
 from salesfold.operators.totals import category_totals, collapse_totals
-from salesfold.operators.validation import classify_lines, parse_sales, rejected_lines
+from salesfold.operators.validation import SKIPPED, VALID, classify_lines, parse_sales
 from salesfold.session import path_exists
 from salesfold.sources.text_lines import scan_lines
 from salesfold.sources.totals_text import read_report, read_totals, write_report, write_totals
@@ -29,6 +29,46 @@ def totals_from_lines(lines: DataFrame) -> DataFrame:
     return category_totals(line_revenue(parse_sales(lines)))
 
 
+def totals_and_rejects(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Per-category totals and the rejected lines from a single pass over ``lines``.
+
+    Writing a quarantine and a report are two outputs, and computing them
+    separately would scan and parse the whole input twice.  Instead one
+    aggregation produces both: valid lines group by category (partially
+    aggregated in every task, as usual), and each rejected line forms a group of
+    its own, keyed by a per-line id with its text in the grouping key.  The
+    result (one row per category plus one per rejected line, a small share of
+    the input) is checkpointed to the shared folder, and both outputs read it.
+
+    Returns ``(totals, rejects)``: ``category, revenue, quantity`` unrounded and
+    ``file_name, line, reason`` (one row per rejected line, repeats kept).
+    """
+    classified = classify_lines(lines).where(F.col("outcome") != SKIPPED)
+    valid = F.col("outcome") == VALID
+    rejected = ~valid
+
+    def only(cond, col):
+        return F.when(cond, col)
+
+    keyed = classified.select(
+        only(rejected, F.monotonically_increasing_id()).alias("_reject_id"),
+        only(valid, F.col("category")).alias("category"),
+        only(rejected, F.col("file_name")).alias("file_name"),
+        only(rejected, F.col("line")).alias("line"),
+        only(rejected, F.col("outcome")).alias("reason"),
+        only(valid, F.col("price") * F.col("quantity")).alias("revenue"),
+        only(valid, F.col("quantity")).alias("quantity"),
+    )
+    both = (
+        keyed.groupBy("_reject_id", "category", "file_name", "line", "reason")
+        .agg(F.sum("revenue").alias("revenue"), F.sum("quantity").alias("quantity"))
+        .checkpoint(eager=True)
+    )
+    totals = both.where(F.col("_reject_id").isNull()).select("category", "revenue", "quantity")
+    rejects = both.where(F.col("_reject_id").isNotNull()).select("file_name", "line", "reason")
+    return totals, rejects
+
+
 def sales_report(
     spark: SparkSession,
     input_path: str,
@@ -45,17 +85,20 @@ def sales_report(
       (``file_name, line, reason``).
 
     Output folders must not exist; the job fails before writing anything if one
-    does.  The per-category totals are checkpointed once to the shared
-    checkpoint folder, so the totals file, the report file and the returned
-    table all come from one aggregation and survive executor loss.
+    does.  The input is scanned once.  The per-category totals (and the rejected
+    lines, when asked for) are checkpointed to the shared checkpoint folder, so
+    every output and the returned table come from one aggregation and survive
+    executor loss.
     """
     fs_paths = [p for p in (report_path, totals_path, rejects_path) if p]
     _fail_if_exists(spark, fs_paths)
 
-    lines = classify_lines(scan_lines(spark, input_path))
+    lines = scan_lines(spark, input_path)
     if rejects_path:
-        rejected_lines(lines).write.mode("errorifexists").parquet(rejects_path)
-    totals = totals_from_lines(lines).checkpoint(eager=True)
+        totals, rejects = totals_and_rejects(lines)
+        rejects.write.mode("errorifexists").parquet(rejects_path)
+    else:
+        totals = totals_from_lines(lines).checkpoint(eager=True)
     if totals_path:
         write_totals(totals, totals_path)
     ordered = sort_by_revenue(totals)

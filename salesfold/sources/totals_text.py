@@ -6,12 +6,13 @@ report as exactly one file; ``read_totals`` reads either back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesfold.functions.numbers import java_double, strict_long
 from salesfold.functions.text import split_fields, strip_line_end
 from salesfold.operators.formatting import report_line
+from salesfold.operators.ordering import number_in_order
 
 
 def parse_totals_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
@@ -92,12 +93,10 @@ def read_report(spark: SparkSession, path: str) -> DataFrame:
 
     Rows of a text scan come out in file order, split by split and line by line,
     and ``monotonically_increasing_id`` follows that order; the ids are then
-    turned into consecutive 1-based line numbers.  A report holds one line per
-    category, so numbering it in one window is cheap.
+    turned into consecutive 1-based line numbers by a distributed numbering.
     """
     raw = spark.read.option("lineSep", "\n").text(path).select(
         F.monotonically_increasing_id().alias("_order"),
         strip_line_end(F.col("value")).alias("value"),
     )
-    line_no = F.row_number().over(Window.orderBy("_order")).cast("bigint")
-    return raw.select(line_no.alias("line_no"), "value")
+    return number_in_order(raw, [F.col("_order")], "line_no").select("line_no", "value")

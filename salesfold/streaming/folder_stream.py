@@ -78,6 +78,30 @@ def start_rejects(
     return writer.start()
 
 
+def start_report_stream(
+    spark: SparkSession,
+    landing_path: str,
+    totals_path: str,
+    quarantine_path: str,
+    checkpoint_root: str,
+    processing_time: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> list[StreamingQuery]:
+    """Start the streaming report job: running totals plus the quarantine.
+
+    Both queries read the landing folder with their own checkpoints under
+    ``checkpoint_root``, so each can be restarted on its own without repeating
+    or losing files.
+    """
+    root = checkpoint_root.rstrip("/")
+    return [
+        start_category_totals(
+            spark, landing_path, totals_path, f"{root}/totals", processing_time, max_files_per_trigger
+        ),
+        start_rejects(spark, landing_path, quarantine_path, f"{root}/rejects", processing_time, max_files_per_trigger),
+    ]
+
+
 def latest_totals(spark: SparkSession, totals_path: str) -> DataFrame:
     """The newest totals table the running-totals query has committed."""
     return versions.read_version(spark, totals_path, schema=TOTALS_SCHEMA)
