@@ -41,6 +41,18 @@ def test_upsert_updates_and_inserts(spark, tmp_path):
         incremental.create_totals_table(spark, table, kept)
 
 
+def test_upsert_with_batch_id_applies_once(spark, tmp_path):
+    table = str(tmp_path / "kept")
+    incremental.create_totals_table(spark, table, spark.createDataFrame([("a", 1.0, 1)], incremental.TOTALS_SCHEMA))
+    batch = spark.createDataFrame([("a", 2.0, 2), ("b", 3.0, 3)], incremental.TOTALS_SCHEMA)
+    first = as_dict(incremental.upsert_totals(spark, table, batch, batch_id="2026-03-01"))
+    again = as_dict(incremental.upsert_totals(spark, table, batch, batch_id="2026-03-01"))
+    assert first == again == {"a": (3.0, 3), "b": (3.0, 3)}
+    later = as_dict(incremental.upsert_totals(spark, table, batch, batch_id="2026-03-02"))
+    assert later == {"a": (5.0, 5), "b": (6.0, 6)}
+    assert versions.committed_versions(spark, table) == [1, 2, 3]
+
+
 def test_incremental_runs_count_each_file_once(spark, tmp_path):
     landing = str(tmp_path / "landing")
     state = str(tmp_path / "state")
