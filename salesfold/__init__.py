@@ -28,6 +28,7 @@ from salesfold.operators.totals import (
 )
 from salesfold.operators.ordering import sort_by_revenue, skip_rows
 from salesfold.operators.duplicates import duplicate_files
+from salesfold.operators.variants import category_variants
 from salesfold.operators.formatting import format_report
 from salesfold.operators.metrics import category_metric, METRICS
 from salesfold.sources.text_lines import scan_lines, lines_from_table
@@ -50,6 +51,7 @@ __all__ = [
     "skip_rows",
     "format_report",
     "duplicate_files",
+    "category_variants",
     "category_metric",
     "METRICS",
     "scan_lines",

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesfold.operators.duplicates import duplicate_files
+from salesfold.operators.variants import category_variants
 from salesfold.operators.formatting import format_report
 from salesfold.operators.metrics import category_metric
 from salesfold.operators.ordering import skip_rows, sort_by_revenue
@@ -167,3 +168,8 @@ def saved_report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def table_duplicate_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed files whose counted lines repeat another file's (re-sent uploads)."""
     return duplicate_files(table_lines(spark, tables_dir))
+
+
+def table_category_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Category spellings that differ only by case, surrounding spaces or Unicode form."""
+    return category_variants(parsed_table_sales(spark, tables_dir))

@@ -20,7 +20,7 @@ def test_flagship_plan_is_jvm_only_with_partial_aggregation(spark, tmp_path):
     assert "partial_sum" in plan
     for python_node in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas"):
         assert python_node not in plan
-    assert "ReadSchema: struct<value:string>" in totals._jdf.queryExecution().executedPlan().toString() or "value" in plan
+    assert "ReadSchema: struct<value:string>" in plan
 
 
 def test_report_does_not_depend_on_partitioning(spark, tmp_path):

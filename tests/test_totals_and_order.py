@@ -142,3 +142,30 @@ def test_typed_rows_drop_missing_numbers_and_blank_category(spark):
     )
     got = sorted(typed_line_revenue(rows).collect())
     assert [tuple(r) for r in got] == [(1, 1, "", 6.0, 3), (4, 2, "a", -3.0, -2), (4, 2, "a", -3.0, -2)]
+
+
+def test_category_variants_against_brute_force(spark):
+    import unicodedata
+
+    from salesfold import category_variants
+
+    composed = "übergrößen"
+    decomposed = unicodedata.normalize("NFD", composed)
+    names = [composed, composed, decomposed, "Übergrößen", " übergrößen\t", "ubergroßen", "books", "BOOKS", "Books ",
+             "toys", "", " ", "ÉCLAIR", "éclair"]
+    sales = spark.createDataFrame([(n, 1.0, 1) for n in names], SALES_SCHEMA)
+    got = sorted(tuple(r) for r in category_variants(sales).collect())
+
+    counts = {}
+    for n in names:
+        counts[n] = counts.get(n, 0) + 1
+    groups = {}
+    for c, n in counts.items():
+        key = unicodedata.normalize("NFC", c.strip("".join(chr(x) for x in range(0x21)))).casefold()
+        groups.setdefault(key, []).append((c, n))
+    want = sorted(
+        (c, n, max(members, key=lambda m: (m[1], m[0].encode()))[0], len(members))
+        for members in groups.values() if len(members) > 1 for c, n in members
+    )
+    assert got == want
+    assert ("ubergroßen", 1) not in [(r[0], r[1]) for r in got]
