@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesfold.operators.formatting import report_line
-from salesfold.operators.metrics import category_metric
+from salesfold.operators.metrics import METRICS, category_metric
 from salesfold.operators.ordering import number_in_order, skip_rows, sort_by_revenue
 from salesfold.operators.revenue import line_revenue
 from salesfold.operators.totals import category_totals, collapse_totals
@@ -157,12 +157,22 @@ def exported_report(
     return skip_rows(ordered, 1).withColumn("pos", F.col("pos") - 1)
 
 
-def metric_report(spark: SparkSession, input_path: str, report_path: str, metric: str = "avg_price") -> DataFrame:
+# Job setting that selects the metric of ``metric_report`` when none is passed.
+METRIC_SETTING = "salesfold.metric"
+
+
+def metric_report(spark: SparkSession, input_path: str, report_path: str, metric: str | None = None) -> DataFrame:
     """The job with a selectable metric: one ``category<TAB>value`` file, value at 2 places.
 
-    Rows are ordered by value descending (NaN first), then category.  An unknown
-    metric name fails before any data is read.  Returns ``(category, value, pos)``.
+    The metric is ``metric`` or else the session setting ``salesfold.metric``
+    (default ``sum``).  Rows are ordered by value descending (NaN first), then
+    category.  An unknown metric name fails before any data is read.  Returns
+    ``(category, value, pos)``.
     """
+    if metric is None:
+        metric = spark.conf.get(METRIC_SETTING, "sum")
+    if metric not in METRICS:
+        raise ValueError(f"unknown metric {metric!r}; choose one of {sorted(METRICS)}")
     _fail_if_exists(spark, [report_path])
     sales = parse_sales(scan_lines(spark, input_path))
     values = category_metric(sales, metric)
