@@ -27,7 +27,7 @@ def parse_totals_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
     value = F.col(value_col)
     tab_at = F.instr(value, "\t")
     category = F.substring_index(value, "\t", 1)
-    rest = F.when(tab_at > 0, F.expr(f"substr(`{value_col}`, instr(`{value_col}`, '\t') + 1)")).otherwise(F.lit(""))
+    rest = F.when(tab_at > 0, value.substr(tab_at + 1, F.length(value))).otherwise(F.lit(""))
     fields = lines.select(
         value.alias("_line"),
         category.alias("category"),
