@@ -2,10 +2,11 @@
 
 The job reads every sales file of a landing folder, sets malformed lines aside
 with a reason, totals revenue and units per category, saves the totals as text
-part files and writes one revenue-ordered report file.  In Spark the two stages
-(aggregate, then sort) are one plan: scan, filter and parse in one code-generated
-stage, partial aggregation, a hash exchange on category, final aggregation, and
-a sort of the small per-category table.
+part files and writes one revenue-ordered report file.  In Spark the first
+stage is one plan: scan, parse, filter and partial aggregation in one
+code-generated stage, a hash exchange on category and the final aggregation.
+Its small result is checkpointed; the ordering is a range-partitioned sort with
+distributed row numbering, and only the final one-file write runs in one task.
 """
 
 from __future__ import annotations

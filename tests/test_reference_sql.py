@@ -51,3 +51,19 @@ def test_median_is_a_middle_price(spark, sf0001):
         target = -(-n // 2)
         ranks = [i + 1 for i, p in enumerate(ranked) if p == medians[category]]
         assert any(abs(r - target) <= 0.01 * n for r in ranks), category
+
+
+def test_category_variants_match_brute_force(spark, sf0001):
+    import unicodedata
+
+    got = sorted(tuple(r) for r in Q.table_category_variants(spark, sf0001).collect())
+    counts = {r.category: r["count"] for r in Q.parsed_table_sales(spark, sf0001).groupBy("category").count().collect()}
+    groups = {}
+    for category, n in counts.items():
+        key = unicodedata.normalize("NFC", category.strip("".join(chr(c) for c in range(0x21)))).casefold()
+        groups.setdefault(key, []).append((category, n))
+    want = sorted(
+        (c, n, max(members, key=lambda m: (m[1], m[0].encode()))[0], len(members))
+        for members in groups.values() if len(members) > 1 for c, n in members
+    )
+    assert got == want and got
