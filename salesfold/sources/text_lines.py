@@ -37,15 +37,27 @@ def scan_lines(spark: SparkSession, path: str, with_path: bool = False) -> DataF
 LINES_SCHEMA = StructType([StructField("value", StringType())])
 
 
-def stream_lines(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_lines(
+    spark: SparkSession,
+    path: str,
+    max_files_per_trigger: int | None = None,
+    max_file_age: str | None = None,
+) -> DataFrame:
     """A landing folder as a stream of new files, rows ``(file_name, value)``.
 
     Same line rules as ``scan_lines``.  Files are taken oldest first by
     modification time; names starting with ``_`` or ``.`` are not read.
+
+    ``max_file_age`` (e.g. ``"30d"``) is how much older than the newest file
+    seen a newly found file may be and still be read; Spark's default is seven
+    days.  Raise it when uploads can arrive with old modification times; the
+    source then remembers more file names in its log.
     """
     reader = spark.readStream.schema(LINES_SCHEMA).option("lineSep", "\n").option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if max_file_age:
+        reader = reader.option("maxFileAge", max_file_age)
     return reader.text(path).select(
         F.col("_metadata.file_name").alias("file_name"),
         strip_line_end(F.col("value")).alias("value"),

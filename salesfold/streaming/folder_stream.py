@@ -32,6 +32,7 @@ def start_category_totals(
     checkpoint_path: str,
     processing_time: str | None = None,
     max_files_per_trigger: int | None = None,
+    max_file_age: str | None = None,
 ) -> StreamingQuery:
     """Start the running-totals query.
 
@@ -41,7 +42,8 @@ def start_category_totals(
     checkpoint, so restarting with the same ``checkpoint_path`` continues where
     the last committed batch ended.
     """
-    totals = category_totals(line_revenue(parse_sales(classify_lines(stream_lines(spark, landing_path, max_files_per_trigger)))))
+    lines = stream_lines(spark, landing_path, max_files_per_trigger, max_file_age)
+    totals = category_totals(line_revenue(parse_sales(classify_lines(lines))))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         versions.write_version(batch, totals_path, batch_id + 1)
@@ -63,9 +65,11 @@ def start_rejects(
     checkpoint_path: str,
     processing_time: str | None = None,
     max_files_per_trigger: int | None = None,
+    max_file_age: str | None = None,
 ) -> StreamingQuery:
     """Start the quarantine query: ``file_name, line, reason`` appended as Parquet."""
-    rejects = rejected_lines(classify_lines(stream_lines(spark, landing_path, max_files_per_trigger)))
+    lines = stream_lines(spark, landing_path, max_files_per_trigger, max_file_age)
+    rejects = rejected_lines(classify_lines(lines))
     writer = (
         rejects.select("file_name", "line", "reason")
         .writeStream.outputMode("append")
@@ -86,6 +90,7 @@ def start_report_stream(
     checkpoint_root: str,
     processing_time: str | None = None,
     max_files_per_trigger: int | None = None,
+    max_file_age: str | None = None,
 ) -> list[StreamingQuery]:
     """Start the streaming report job: running totals plus the quarantine.
 
@@ -96,9 +101,11 @@ def start_report_stream(
     root = checkpoint_root.rstrip("/")
     return [
         start_category_totals(
-            spark, landing_path, totals_path, f"{root}/totals", processing_time, max_files_per_trigger
+            spark, landing_path, totals_path, f"{root}/totals", processing_time, max_files_per_trigger, max_file_age
+        ),
+        start_rejects(
+            spark, landing_path, quarantine_path, f"{root}/rejects", processing_time, max_files_per_trigger, max_file_age
         ),
-        start_rejects(spark, landing_path, quarantine_path, f"{root}/rejects", processing_time, max_files_per_trigger),
     ]
 
 

@@ -96,3 +96,17 @@ def test_streaming_totals_and_quarantine_survive_restart(spark, tmp_path):
     assert as_dict(folder_stream.latest_totals(spark, totals)) == EXPECTED
     rejects = sorted((r.file_name, r.line, r.reason) for r in folder_stream.quarantine(spark, quarantine).collect())
     assert rejects == [("d1.csv", "3,1,a,x,1", "bad_number"), ("d2.csv", "6,1,c,3.00", "too_few_fields")]
+
+
+@pytest.mark.parametrize("max_file_age,expected", [(None, {"a": (3.0, 2), "b": (2.0, 1)}), ("3650d", EXPECTED)])
+def test_late_file_with_old_timestamp(spark, tmp_path, max_file_age, expected):
+    landing = str(tmp_path / "landing")
+    state = str(tmp_path / "state")
+    os.makedirs(landing)
+    put(landing, *FILES[0], mtime=100_000_000)
+    incremental.incremental_run(spark, landing, state, max_file_age=max_file_age)
+    # two uploads arrive later but carry modification times months in the past
+    put(landing, *FILES[1], mtime=1_000)
+    put(landing, *FILES[2], mtime=2_000)
+    got = as_dict(incremental.incremental_run(spark, landing, state, max_file_age=max_file_age))
+    assert got == expected
