@@ -16,8 +16,6 @@ from salesfold.functions.text import java_trim
 _SPECIAL_WORDS = "(?i)inf|nan"
 _JAVA_SPECIALS = "^[+-]?(NaN|Infinity)$"
 
-# A 64-bit integer as Java's Long.parseLong reads it, limited to ASCII digits.
-_STRICT_INTEGER = "^[+-]?[0-9]+$"
 
 
 def java_double(text: Column) -> Column:
@@ -35,5 +33,11 @@ def java_double(text: Column) -> Column:
 
 
 def strict_long(text: Column) -> Column:
-    """Parse a signed 64-bit integer with no padding, no decimals and no overflow."""
-    return F.when(text.rlike(_STRICT_INTEGER), text.try_cast("bigint"))
+    """Parse a signed 64-bit integer with no padding, no decimals and no overflow.
+
+    Spark's cast to bigint already accepts only a sign and ASCII digits within
+    64 bits, but it first trims U+0000..U+0020; the one extra check is that the
+    text carries no such padding.  (This matches ``^[+-]?[0-9]+$`` without
+    running a regular expression on every line.)
+    """
+    return F.when(java_trim(text) == text, text.try_cast("bigint"))
