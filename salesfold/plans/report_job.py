@@ -14,7 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesfold.operators.formatting import report_line
 from salesfold.operators.metrics import METRICS, category_metric
 from salesfold.operators.ordering import number_in_order, skip_rows, sort_by_revenue
 from salesfold.operators.revenue import line_revenue

@@ -14,7 +14,6 @@ live in ``report_job``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from salesfold.operators.duplicates import duplicate_files
 from salesfold.operators.variants import category_variants

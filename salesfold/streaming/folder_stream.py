@@ -14,7 +14,6 @@ report, so once every file has arrived the totals equal the batch totals.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from salesfold.operators.revenue import line_revenue

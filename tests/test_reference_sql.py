@@ -1,5 +1,7 @@
 """The table jobs against their DuckDB reference SQL on the smallest tables."""
 
+import os
+
 import pytest
 
 from salesfold.plans import table_queries as Q
@@ -67,3 +69,18 @@ def test_category_variants_match_brute_force(spark, sf0001):
         for members in groups.values() if len(members) > 1 for c, n in members
     )
     assert got == want and got
+
+
+TYPED_PAIRS = [
+    (Q.typed_revenue, S.TYPED_REVENUE_SQL),
+    (Q.typed_batch_totals, S.TYPED_BATCH_TOTALS_SQL),
+    (Q.typed_sales_report, S.TYPED_SALES_REPORT_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", TYPED_PAIRS, ids=[job.__name__ for job, _ in TYPED_PAIRS])
+def test_typed_jobs_on_rows_with_nulls_and_repeats(spark, data_root, job, sql):
+    odd = os.path.join(data_root, "odd")
+    df = job(spark, odd)
+    floats = {i for i, f in enumerate(df.schema.fields) if f.dataType.typeName() == "double"}
+    assert_same_rows(spark_rows(df, df.columns), duckdb_rows(odd, sql, df.columns), floats)
