@@ -50,7 +50,9 @@ def _parser() -> argparse.ArgumentParser:
     inc = jobs.add_parser("incremental", help="merge newly landed files into running totals")
     inc.add_argument("--input", required=True)
     inc.add_argument("--state", required=True)
+    inc.add_argument("--quarantine")
     inc.add_argument("--max-files-per-batch", type=int)
+    inc.add_argument("--max-file-age", help="e.g. 30d; see the README on late uploads")
     return parser
 
 
@@ -66,7 +68,9 @@ def main(argv: list[str] | None = None) -> int:
     elif args.job == "metric":
         result = report_job.metric_report(spark, args.input, args.report, args.metric)
     else:
-        result = incremental.incremental_run(spark, args.input, args.state, args.max_files_per_batch)
+        result = incremental.incremental_run(
+            spark, args.input, args.state, args.max_files_per_batch, args.max_file_age, args.quarantine
+        )
     print(f"{args.job}: {result.count()} rows")
     return 0
 

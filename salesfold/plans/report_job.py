@@ -18,7 +18,7 @@ from salesfold.operators.metrics import METRICS, category_metric
 from salesfold.operators.ordering import number_in_order, skip_rows, sort_by_revenue
 from salesfold.operators.revenue import line_revenue
 from salesfold.operators.totals import category_totals, collapse_totals
-from salesfold.operators.validation import SKIPPED, VALID, classify_lines, parse_sales
+from salesfold.operators.validation import REJECT_REASONS, SKIPPED, VALID, classify_lines, parse_sales
 from salesfold.session import path_exists
 from salesfold.sources.text_lines import scan_lines
 from salesfold.sources.totals_text import read_report, read_totals, write_report, write_totals
@@ -29,44 +29,70 @@ def totals_from_lines(lines: DataFrame) -> DataFrame:
     return category_totals(line_revenue(parse_sales(lines)))
 
 
-def totals_and_rejects(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Per-category totals and the rejected lines from a single pass over ``lines``.
+def line_summary(lines: DataFrame, by_file: bool = False) -> DataFrame:
+    """One aggregation that holds both the totals and the rejected lines of ``lines``.
 
-    Writing a quarantine and a report are two outputs, and computing them
-    separately would scan and parse the whole input twice.  Instead one
-    aggregation produces both: valid lines group by category (partially
-    aggregated in every task, as usual), and each rejected line forms a group of
-    its own, keyed by a per-line id with its text in the grouping key.  The
-    result (one row per category plus one per rejected line, a small share of
-    the input) is checkpointed to the shared folder, and both outputs read it.
+    Valid lines group by category (by file and category with ``by_file``) and are
+    partially aggregated in every task.  Each rejected line forms a group of its
+    own, keyed by a per-line id with its text and reason in the grouping key, so
+    it comes out whole.  With ``by_file`` skipped lines are kept as well and only
+    counted, so every line of every file is accounted for.
 
-    Returns ``(totals, rejects)``: ``category, revenue, quantity`` unrounded and
-    ``file_name, line, reason`` (one row per rejected line, repeats kept).
+    Columns: ``file_name, _reject_id, category, line, reason, n_lines, revenue,
+    quantity``.  Totals rows have a category; rejected-line rows have a
+    ``_reject_id``.  The result is small (categories, files and rejected lines),
+    so callers checkpoint it and derive all their outputs from it, reading the
+    input once.
     """
-    classified = classify_lines(lines).where(F.col("outcome") != SKIPPED)
+    classified = classify_lines(lines)
+    if not by_file:
+        classified = classified.where(F.col("outcome") != SKIPPED)
     valid = F.col("outcome") == VALID
-    rejected = ~valid
+    rejected = F.col("outcome").isin(*REJECT_REASONS)
 
     def only(cond, col):
         return F.when(cond, col)
 
+    file_name = F.col("file_name") if by_file else only(rejected, F.col("file_name"))
     keyed = classified.select(
+        file_name.alias("file_name"),
         only(rejected, F.monotonically_increasing_id()).alias("_reject_id"),
         only(valid, F.col("category")).alias("category"),
-        only(rejected, F.col("file_name")).alias("file_name"),
         only(rejected, F.col("line")).alias("line"),
         only(rejected, F.col("outcome")).alias("reason"),
         only(valid, F.col("price") * F.col("quantity")).alias("revenue"),
         only(valid, F.col("quantity")).alias("quantity"),
     )
-    both = (
-        keyed.groupBy("_reject_id", "category", "file_name", "line", "reason")
-        .agg(F.sum("revenue").alias("revenue"), F.sum("quantity").alias("quantity"))
-        .checkpoint(eager=True)
+    return keyed.groupBy("file_name", "_reject_id", "category", "line", "reason").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.sum("revenue").alias("revenue"),
+        F.sum("quantity").alias("quantity"),
     )
-    totals = both.where(F.col("_reject_id").isNull()).select("category", "revenue", "quantity")
-    rejects = both.where(F.col("_reject_id").isNotNull()).select("file_name", "line", "reason")
-    return totals, rejects
+
+
+def summary_totals(summary: DataFrame) -> DataFrame:
+    """Unrounded per-category totals from a ``line_summary`` (merged over files)."""
+    return category_totals(summary.where(F.col("category").isNotNull()))
+
+
+def summary_rejects(summary: DataFrame) -> DataFrame:
+    """The rejected lines of a ``line_summary``: ``file_name, line, reason``."""
+    return summary.where(F.col("_reject_id").isNotNull()).select("file_name", "line", "reason")
+
+
+def totals_and_rejects(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Per-category totals and the rejected lines from a single pass over ``lines``.
+
+    Writing a quarantine and a report are two outputs, and computing them
+    separately would scan and parse the whole input twice.  Instead one
+    aggregation (``line_summary``) produces both; its small result is
+    checkpointed to the shared folder and both outputs read it.
+
+    Returns ``(totals, rejects)``: ``category, revenue, quantity`` unrounded and
+    ``file_name, line, reason`` (one row per rejected line, repeats kept).
+    """
+    summary = line_summary(lines).checkpoint(eager=True)
+    return summary_totals(summary), summary_rejects(summary)
 
 
 def sales_report(

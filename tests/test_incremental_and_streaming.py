@@ -64,9 +64,12 @@ def test_incremental_runs_count_each_file_once(spark, tmp_path):
     assert as_dict(incremental.incremental_run(spark, landing, state)) == first
     put(landing, *FILES[1], mtime=2_000)
     put(landing, *FILES[2], mtime=3_000)
-    assert as_dict(incremental.incremental_run(spark, landing, state, max_files_per_batch=1)) == EXPECTED
-    processed = sorted(r.file_name for r in incremental.processed_files(spark, state).collect())
-    assert processed == ["d1.csv", "d2.csv", "d3.csv"]
+    quarantine = str(tmp_path / "quarantine")
+    assert as_dict(incremental.incremental_run(spark, landing, state, 1, quarantine_path=quarantine)) == EXPECTED
+    processed = sorted((r.file_name, r.n_lines) for r in incremental.processed_files(spark, state).collect())
+    assert processed == [("d1.csv", 4), ("d2.csv", 3), ("d3.csv", 2)]
+    rejects = sorted(tuple(r) for r in incremental.read_quarantine(spark, quarantine).collect())
+    assert rejects == [("d2.csv", "6,1,c,3.00", "too_few_fields")]
 
 
 def test_streaming_totals_and_quarantine_survive_restart(spark, tmp_path):
