@@ -31,8 +31,15 @@ def number_in_order(df: DataFrame, order: list[Column], name: str = "pos") -> Da
 
     ``order`` must be a total order on the rows (the report keys include the
     category, which is unique per row), so the numbering is deterministic.
+    When the sorted table fits one partition (adaptive execution merges small
+    sort outputs), every offset is zero and steps 2 and 3 reduce to the index.
     """
     ordered = df.orderBy(*order).checkpoint(eager=True)
+    if ordered.rdd.getNumPartitions() == 1:
+        return ordered.select(
+            *[F.col(c) for c in df.columns],
+            (F.monotonically_increasing_id() + 1).cast("bigint").alias(name),
+        )
     located = ordered.select(
         "*",
         F.spark_partition_id().alias("_part"),

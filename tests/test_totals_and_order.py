@@ -169,3 +169,19 @@ def test_category_variants_against_brute_force(spark):
     )
     assert got == want
     assert ("ubergroßen", 1) not in [(r[0], r[1]) for r in got]
+
+
+def test_numbering_is_consecutive_over_many_partitions(spark):
+    from pyspark.sql import functions as F
+
+    from salesfold.operators.ordering import number_in_order
+
+    df = spark.range(20000).select((F.col("id") * 7919 % 20000).alias("k")).repartition(9)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        numbered = number_in_order(df, [F.col("k").desc()], "pos")
+        rows = numbered.collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sorted(r.pos for r in rows) == list(range(1, 20001))
+    assert all(r.pos == 20000 - r.k for r in rows)
