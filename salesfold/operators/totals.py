@@ -57,3 +57,24 @@ def collapse_totals(totals: DataFrame) -> DataFrame:
     return totals.groupBy("category", round_cents(F.col("revenue")).alias("revenue")).agg(
         F.sum("quantity").alias("quantity")
     )
+
+
+# A sales file is named for its business day: ``sales-YYYYMMDD-...`` (an
+# unfinished upload may carry a leading '.' or '_').
+BUSINESS_DAY_PATTERN = "sales-([0-9]{8})-"
+
+
+def business_day(file_name):
+    """The business day a file name carries (NULL when the name has none)."""
+    digits = F.regexp_extract(file_name, BUSINESS_DAY_PATTERN, 1)
+    return F.when(digits != "", F.try_to_date(digits, "yyyyMMdd"))
+
+
+def business_day_totals(line_totals: DataFrame) -> DataFrame:
+    """Unrounded totals per (business_day, category).
+
+    ``line_totals`` carries ``file_name``; files whose names carry no valid date
+    go to a NULL day.  Partially aggregated per task like every total.
+    """
+    dated = line_totals.withColumn("business_day", business_day(F.col("file_name")))
+    return category_totals(dated, keys=("business_day", "category"))

@@ -22,6 +22,7 @@ from salesfold.operators.metrics import category_metric
 from salesfold.operators.ordering import skip_rows, sort_by_revenue
 from salesfold.operators.revenue import line_revenue, typed_line_revenue
 from salesfold.operators.totals import (
+    business_day_totals,
     category_totals,
     collapse_totals,
     file_category_totals,
@@ -172,3 +173,8 @@ def table_duplicate_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 def table_category_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Category spellings that differ only by case, surrounding spaces or Unicode form."""
     return category_variants(parsed_table_sales(spark, tables_dir))
+
+
+def table_business_day_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unrounded ``business_day, category, revenue, quantity`` over all landed lines."""
+    return business_day_totals(table_line_revenue(spark, tables_dir))

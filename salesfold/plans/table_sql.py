@@ -203,3 +203,10 @@ DUPLICATE_FILES_SQL = _over_classified(
 SELECT c.file_name, c.n_lines, g.first_file, g.n_copies
 FROM contents c JOIN copies g USING (content) WHERE g.n_copies > 1"""
 )
+
+# Totals per business day (from the file name) and category.
+BUSINESS_DAY_TOTALS_SQL = _over_classified(
+    """SELECT try_strptime(regexp_extract(file_name, 'sales-([0-9]{8})-', 1), '%Y%m%d')::DATE AS business_day,
+       category, sum(price * quantity) AS revenue, CAST(sum(quantity) AS BIGINT) AS quantity
+FROM classified WHERE outcome = 'valid' GROUP BY ALL"""
+)

@@ -30,6 +30,7 @@ PAIRS = [
     (Q.saved_totals_text, S.TOTALS_TEXT_SQL),
     (Q.saved_report_lines, S.REPORT_FILE_SQL),
     (Q.table_duplicate_files, S.DUPLICATE_FILES_SQL),
+    (Q.table_business_day_totals, S.BUSINESS_DAY_TOTALS_SQL),
 ]
 
 

@@ -185,3 +185,26 @@ def test_numbering_is_consecutive_over_many_partitions(spark):
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert sorted(r.pos for r in rows) == list(range(1, 20001))
     assert all(r.pos == 20000 - r.k for r in rows)
+
+
+
+def test_business_day_totals(spark):
+    import datetime
+
+    from salesfold.operators.totals import business_day_totals
+
+    rows = [
+        ("sales-20260314-s07-000-00042.csv", "a", 2.0, 1),
+        ("sales-20260314-s07-000-00042.csv", "a", 3.0, 2),
+        ("sales-20260314-s01-000-00001-resend.csv", "a", 1.0, 1),
+        (".sales-20261003-s17-000-00001.csv", "b", 5.0, 5),
+        ("sales-20261399-s01-000-00001.csv", "b", 7.0, 7),
+        ("notes.csv", "b", 1.0, 1),
+    ]
+    df = spark.createDataFrame(rows, "file_name string, category string, revenue double, quantity bigint")
+    got = sorted(business_day_totals(df).collect(), key=lambda r: (str(r.business_day), r.category))
+    assert [tuple(r) for r in got] == [
+        (datetime.date(2026, 3, 14), "a", 6.0, 4),
+        (datetime.date(2026, 10, 3), "b", 5.0, 5),
+        (None, "b", 8.0, 8),
+    ]
