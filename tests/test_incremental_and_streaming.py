@@ -113,3 +113,20 @@ def test_late_file_with_old_timestamp(spark, tmp_path, max_file_age, expected):
     put(landing, *FILES[2], mtime=2_000)
     got = as_dict(incremental.incremental_run(spark, landing, state, max_file_age=max_file_age))
     assert got == expected
+
+
+def test_continuous_single_read_stream_and_scheduled_runs_share_state(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+    state = str(tmp_path / "state")
+    quarantine = str(tmp_path / "quarantine")
+    os.makedirs(landing)
+    put(landing, *FILES[0], mtime=1_000)
+    query = incremental.start_incremental_stream(spark, landing, state, quarantine, processing_time="1 second")
+    query.processAllAvailable()
+    put(landing, *FILES[1], mtime=2_000)
+    query.processAllAvailable()
+    query.stop()
+    put(landing, *FILES[2], mtime=3_000)
+    assert as_dict(incremental.incremental_run(spark, landing, state, quarantine_path=quarantine)) == EXPECTED
+    rejects = sorted(tuple(r) for r in incremental.read_quarantine(spark, quarantine).collect())
+    assert rejects == [("d1.csv", "3,1,a,x,1", "bad_number"), ("d2.csv", "6,1,c,3.00", "too_few_fields")]
