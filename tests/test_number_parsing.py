@@ -80,3 +80,37 @@ def test_strict_long_matches_reference(spark, texts):
     got = [r.v for r in df.select(strict_long(F.col("t")).alias("v")).collect()]
     for text, value in zip(texts, got):
         assert value == reference_long(text), repr(text)
+
+
+def reference_outcome(text):
+    """The line rules written out in plain Python, for comparison."""
+    line = text.strip(_PAD)
+    if line == "" or line.startswith("transaction_id"):
+        return ("skipped", None, None, None)
+    fields = line.rstrip(",").split(",") if line.rstrip(",") else []
+    if len(fields) < 5:
+        return ("too_few_fields", None, None, None)
+    price, quantity = reference_double(fields[3]), reference_long(fields[4])
+    if price is None or quantity is None:
+        return ("bad_number", None, None, None)
+    return ("valid", fields[2], price, quantity)
+
+
+field = st.one_of(number_text, st.sampled_from(["", " a ", '"x', "cat", "Ü", "n/a", "transaction_id"]))
+sales_line = st.lists(field, min_size=0, max_size=7).map(",".join).map(
+    lambda s: s if len(s) % 3 else " " + s + "\t"
+)
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(sales_line, min_size=50, max_size=300))
+def test_line_classification_matches_reference(spark, lines):
+    from salesfold import classify_lines
+
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(lines)], "line_no bigint, value string")
+    got = {r.line_no: (r.outcome, r.category, r.price, r.quantity) for r in classify_lines(df).collect()}
+    for i, text in enumerate(lines):
+        want = reference_outcome(text)
+        outcome, category, price, quantity = got[i]
+        assert (outcome, category, quantity) == (want[0], want[1], want[3]), repr(text)
+        assert same(price, want[2]), repr(text)
