@@ -1,6 +1,6 @@
-"""Property test: Java-style number parsing against an independent Python reading.
+"""Property test: Java-style number parsing against an independent plain-Python reading.
 
-The reference reading writes Java's floating-point literal grammar out as a
+The plain reading here writes Java's floating-point literal grammar out as a
 regular expression and evaluates matches with Python's ``float`` /
 ``float.fromhex``; integers must be ASCII digits with an optional sign and fit
 in 64 bits.
@@ -21,7 +21,7 @@ _HEX = re.compile(r"([+-]?)0[xX]((?:[0-9a-fA-F]+\.?[0-9a-fA-F]*|\.[0-9a-fA-F]+))
 _SPECIAL = re.compile(r"([+-]?)(NaN|Infinity)")
 
 
-def reference_double(text):
+def java_rule_double(text):
     t = text.strip(_PAD)
     if _SPECIAL.fullmatch(t):
         sign, word = _SPECIAL.fullmatch(t).groups()
@@ -39,7 +39,7 @@ def reference_double(text):
     return None
 
 
-def reference_long(text):
+def java_rule_long(text):
     if re.fullmatch(r"[+-]?[0-9]+", text) and text.isascii():
         value = int(text)
         if -(2**63) <= value < 2**63:
@@ -66,23 +66,23 @@ def same(a, b):
 
 @settings(max_examples=10, deadline=None)
 @given(st.lists(number_text, min_size=50, max_size=300))
-def test_java_double_matches_reference(spark, texts):
+def test_java_double_matches_plain_rules(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r.v for r in df.select(java_double(F.col("t")).alias("v")).collect()]
     for text, value in zip(texts, got):
-        assert same(value, reference_double(text)), repr(text)
+        assert same(value, java_rule_double(text)), repr(text)
 
 
 @settings(max_examples=10, deadline=None)
 @given(st.lists(st.one_of(number_text, st.integers(-(2**64), 2**64).map(str)), min_size=50, max_size=300))
-def test_strict_long_matches_reference(spark, texts):
+def test_strict_long_matches_plain_rules(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r.v for r in df.select(strict_long(F.col("t")).alias("v")).collect()]
     for text, value in zip(texts, got):
-        assert value == reference_long(text), repr(text)
+        assert value == java_rule_long(text), repr(text)
 
 
-def reference_outcome(text):
+def line_rule_outcome(text):
     """The line rules written out in plain Python, for comparison."""
     line = text.strip(_PAD)
     if line == "" or line.startswith("transaction_id"):
@@ -90,7 +90,7 @@ def reference_outcome(text):
     fields = line.rstrip(",").split(",") if line.rstrip(",") else []
     if len(fields) < 5:
         return ("too_few_fields", None, None, None)
-    price, quantity = reference_double(fields[3]), reference_long(fields[4])
+    price, quantity = java_rule_double(fields[3]), java_rule_long(fields[4])
     if price is None or quantity is None:
         return ("bad_number", None, None, None)
     return ("valid", fields[2], price, quantity)
@@ -104,13 +104,13 @@ sales_line = st.lists(field, min_size=0, max_size=7).map(",".join).map(
 
 @settings(max_examples=10, deadline=None)
 @given(st.lists(sales_line, min_size=50, max_size=300))
-def test_line_classification_matches_reference(spark, lines):
+def test_line_classification_matches_plain_rules(spark, lines):
     from salesfold import classify_lines
 
     df = spark.createDataFrame([(i, t) for i, t in enumerate(lines)], "line_no bigint, value string")
     got = {r.line_no: (r.outcome, r.category, r.price, r.quantity) for r in classify_lines(df).collect()}
     for i, text in enumerate(lines):
-        want = reference_outcome(text)
+        want = line_rule_outcome(text)
         outcome, category, price, quantity = got[i]
         assert (outcome, category, quantity) == (want[0], want[1], want[3]), repr(text)
         assert same(price, want[2]), repr(text)
