@@ -21,12 +21,13 @@ from salesfold.operators.validation import (
 )
 from salesfold.operators.revenue import line_revenue, typed_line_revenue
 from salesfold.operators.totals import (
+    business_day_totals,
     category_totals,
     file_category_totals,
     merge_totals,
     collapse_totals,
 )
-from salesfold.operators.ordering import sort_by_revenue, skip_rows
+from salesfold.operators.ordering import number_in_order, sort_by_revenue, skip_rows
 from salesfold.operators.duplicates import duplicate_files
 from salesfold.operators.variants import category_variants
 from salesfold.operators.formatting import format_report
@@ -47,6 +48,8 @@ __all__ = [
     "file_category_totals",
     "merge_totals",
     "collapse_totals",
+    "business_day_totals",
+    "number_in_order",
     "sort_by_revenue",
     "skip_rows",
     "format_report",
