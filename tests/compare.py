@@ -27,15 +27,9 @@ def spark_rows(df, columns: list[str]) -> list[tuple]:
 def _norm(v):
     if hasattr(v, "tzinfo") and v.tzinfo is not None:
         return v.replace(tzinfo=None)
-    if isinstance(v, int) and not isinstance(v, bool):
-        return v
     return v
 
 
-def _key(row):
-    return tuple((0, "") if v is None else (1, repr(v)) if isinstance(v, float) else (2, str(v)) for v in row)
-
-
 def same_value(a, b, rel=1e-9, abs_tol=1e-6) -> bool:
     if isinstance(a, float) or isinstance(b, float):
         if a is None or b is None:
