@@ -42,16 +42,16 @@ def number_in_order(df: DataFrame, order: list[Column], name: str = "pos") -> Da
         )
     located = ordered.select(
         "*",
-        F.spark_partition_id().alias("_part"),
-        F.monotonically_increasing_id().alias("_id"),
+        F.spark_partition_id().alias("__pos_part"),
+        F.monotonically_increasing_id().alias("__pos_id"),
     )
-    counts = located.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
-    index = F.col("_id") - F.shiftleft(F.col("_part").cast("bigint"), _ROW_BITS)
-    numbered = located.join(F.broadcast(offsets), "_part").select(
+    counts = located.groupBy("__pos_part").agg(F.count(F.lit(1)).alias("__pos_rows"))
+    before = Window.orderBy("__pos_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("__pos_part", F.coalesce(F.sum("__pos_rows").over(before), F.lit(0)).alias("__pos_offset"))
+    index = F.col("__pos_id") - F.shiftleft(F.col("__pos_part").cast("bigint"), _ROW_BITS)
+    numbered = located.join(F.broadcast(offsets), "__pos_part").select(
         *[F.col(c) for c in df.columns],
-        (F.col("_offset") + index + 1).cast("bigint").alias(name),
+        (F.col("__pos_offset") + index + 1).cast("bigint").alias(name),
     )
     return numbered
 

@@ -208,3 +208,13 @@ def test_business_day_totals(spark):
         (datetime.date(2026, 10, 3), "b", 5.0, 5),
         (None, "b", 8.0, 8),
     ]
+
+
+def test_numbering_keeps_caller_columns_with_common_names(spark):
+    from pyspark.sql import functions as F
+
+    from salesfold.operators.ordering import number_in_order
+
+    df = spark.createDataFrame([(3, "x", 1), (1, "y", 2), (2, "z", 3)], "_id int, _part string, _offset int").repartition(3)
+    rows = sorted(number_in_order(df, [F.col("_id").asc()], "pos").collect(), key=lambda r: r.pos)
+    assert [(r._id, r._part, r._offset, r.pos) for r in rows] == [(1, "y", 2, 1), (2, "z", 3, 2), (3, "x", 1, 3)]
