@@ -114,3 +114,43 @@ def test_line_classification_matches_plain_rules(spark, lines):
         outcome, category, price, quantity = got[i]
         assert (outcome, category, quantity) == (want[0], want[1], want[3]), repr(text)
         assert same(price, want[2]), repr(text)
+
+
+def totals_rule(text):
+    """Saved-totals line rule in plain Python: None when the line is dropped."""
+    key, _, rest = text.partition("\t")
+    fields = rest.rstrip("\t").split("\t") if rest.rstrip("\t") else [""]
+    if len(fields) != 2:
+        return None
+    return (key, java_rule_double(fields[0]), java_rule_long(fields[1]))
+
+
+totals_field = st.one_of(
+    st.sampled_from(["", "lighting", " a b ", "Ü", "NaN", "-0.00", "12.50", "Infinity", "7", "-3", "1e3"]),
+    st.integers(-(10**12), 10**12).map(str),
+    st.floats(allow_nan=False, allow_infinity=False, width=32).map(lambda f: f"{f:.2f}"),
+)
+totals_line = st.lists(totals_field, min_size=0, max_size=5).map("\t".join)
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(totals_line, min_size=20, max_size=200))
+def test_totals_lines_match_plain_rule(spark, lines):
+    from salesfold.sources.totals_text import parse_totals_lines
+
+    ruled = [totals_rule(t) for t in lines]
+    usable = [t for t, r in zip(lines, ruled) if r is None or (r[1] is not None and r[2] is not None)]
+    df = spark.createDataFrame([(t,) for t in usable], "value string")
+    got = sorted((r.category, repr(r.revenue), r.quantity) for r in parse_totals_lines(df).collect())
+    want = sorted((r[0], repr(r[1]), r[2]) for r in map(totals_rule, usable) if r is not None)
+    assert got == want
+
+
+def test_kept_totals_line_with_bad_quantity_fails(spark):
+    import pytest
+
+    from salesfold.sources.totals_text import parse_totals_lines
+
+    df = spark.createDataFrame([("a\t1.00\t2",), ("b\t1.00\t2.5",)], "value string")
+    with pytest.raises(Exception, match="bad quantity"):
+        parse_totals_lines(df).collect()
