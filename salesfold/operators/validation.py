@@ -155,3 +155,24 @@ def file_line_accounting(lines: DataFrame, files: DataFrame) -> DataFrame:
         *files.columns,
         *[F.coalesce(F.col(c), F.lit(0).cast("bigint")).alias(c) for c in count_cols],
     )
+
+
+def source_line_quality(accounting: DataFrame) -> DataFrame:
+    """Line quality per uploading source (till group), from ``file_line_accounting``.
+
+    ``accounting`` has one row per file with a ``source`` column (NULL when the
+    listing does not know the sender).  Returns ``source, n_files, n_lines,
+    n_skipped, n_valid, n_rejected`` and ``reject_share``, the rejected share of
+    the lines that are not skipped (NULL when a source sent none), so the senders
+    of malformed files can be found.  The input is one row per file, so this is a
+    small aggregation whatever the number of lines.
+    """
+    counted = ["n_lines", "n_skipped", "n_valid", "n_rejected"]
+    totals = accounting.groupBy("source").agg(
+        F.count(F.lit(1)).alias("n_files"),
+        *[F.sum(c).cast("bigint").alias(c) for c in counted],
+    )
+    parsed = F.col("n_valid") + F.col("n_rejected")
+    return totals.withColumn(
+        "reject_share", F.when(parsed > 0, F.col("n_rejected") / parsed)
+    )

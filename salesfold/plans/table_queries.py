@@ -33,6 +33,7 @@ from salesfold.operators.validation import (
     clean_lines,
     file_line_accounting,
     parse_sales,
+    source_line_quality,
     reject_reason_counts,
     rejected_lines,
 )
@@ -178,3 +179,9 @@ def table_category_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
 def table_business_day_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unrounded ``business_day, category, revenue, quantity`` over all landed lines."""
     return business_day_totals(table_line_revenue(spark, tables_dir))
+
+
+def table_source_line_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per till group: files, lines read, skipped, valid, rejected and the reject share."""
+    files = read_table(spark, tables_dir, "landed_files").select("file_name", "source")
+    return source_line_quality(file_line_accounting(classified_table_lines(spark, tables_dir), files))

@@ -210,3 +210,22 @@ BUSINESS_DAY_TOTALS_SQL = _over_classified(
        category, sum(price * quantity) AS revenue, CAST(sum(quantity) AS BIGINT) AS quantity
 FROM classified WHERE outcome = 'valid' GROUP BY ALL"""
 )
+
+# Line quality per uploading source (till group).
+SOURCE_LINE_QUALITY_SQL = _over_classified(
+    """, per_file AS (
+    SELECT f.file_name, f.source,
+           count(c.line_no) AS n_lines,
+           count(*) FILTER (WHERE c.outcome = 'skipped') AS n_skipped,
+           count(*) FILTER (WHERE c.outcome = 'valid') AS n_valid,
+           count(*) FILTER (WHERE c.outcome IN ('too_few_fields', 'bad_number')) AS n_rejected
+    FROM landed_files f LEFT JOIN classified c USING (file_name)
+    GROUP BY f.file_name, f.source
+)
+SELECT source, count(*) AS n_files,
+       CAST(sum(n_lines) AS BIGINT) AS n_lines, CAST(sum(n_skipped) AS BIGINT) AS n_skipped,
+       CAST(sum(n_valid) AS BIGINT) AS n_valid, CAST(sum(n_rejected) AS BIGINT) AS n_rejected,
+       CASE WHEN sum(n_valid) + sum(n_rejected) > 0
+            THEN sum(n_rejected) / (sum(n_valid) + sum(n_rejected)) END AS reject_share
+FROM per_file GROUP BY source"""
+)

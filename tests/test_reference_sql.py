@@ -31,6 +31,7 @@ PAIRS = [
     (Q.saved_report_lines, S.REPORT_FILE_SQL),
     (Q.table_duplicate_files, S.DUPLICATE_FILES_SQL),
     (Q.table_business_day_totals, S.BUSINESS_DAY_TOTALS_SQL),
+    (Q.table_source_line_quality, S.SOURCE_LINE_QUALITY_SQL),
 ]
 
 

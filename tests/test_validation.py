@@ -134,3 +134,21 @@ def test_duplicate_files_against_brute_force(spark):
             want.append((name, len(content), same[0], len(same)))
     assert got == sorted(want)
     assert {r[0] for r in got} == {"a.csv", "a-resend.csv"}
+
+
+
+def test_source_line_quality(spark):
+    from salesfold import file_line_accounting
+    from salesfold.operators.validation import source_line_quality
+
+    lines = spark.createDataFrame(
+        [("f1", 1, "transaction_id,a"), ("f1", 2, "1,1,a,1.0,1"), ("f1", 3, "1,1,a,x,1"),
+         ("f2", 1, "1,1,b,2.0,2"), ("f3", 1, "   "), ("f4", 1, "bad")],
+        "file_name string, line_no bigint, value string",
+    )
+    files = spark.createDataFrame(
+        [("f1", "till-1"), ("f2", "till-1"), ("f3", None), ("f4", "till-2"), ("f5", None)],
+        "file_name string, source string",
+    )
+    got = {r.source: tuple(r)[1:] for r in source_line_quality(file_line_accounting(lines, files)).collect()}
+    assert got == {"till-1": (2, 4, 1, 2, 1, 1 / 3), None: (2, 1, 1, 0, 0, None), "till-2": (1, 1, 0, 0, 1, 1.0)}
