@@ -2,13 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from salesfold.functions.text import strip_bom, strip_line_end
 
 
+def file_name() -> Column:
+    """The name of the file a row was read from, exactly as it is on disk.
+
+    The file metadata carries the name percent-encoded as in a URI; it is
+    decoded here.  A URI never writes a space as ``+``, so literal plus signs are
+    protected before decoding.
+    """
+    encoded = F.col("_metadata.file_name")
+    decoded = F.url_decode(F.regexp_replace(encoded, "\\+", "%2B"))
+    return F.when(encoded.contains("%"), decoded).otherwise(encoded)
+
+
 def scan_lines(spark: SparkSession, path: str, with_path: bool = False) -> DataFrame:
     """Read a file, folder or glob of sales files as rows ``(file_name, value)``.
 
@@ -25,7 +37,7 @@ def scan_lines(spark: SparkSession, path: str, with_path: bool = False) -> DataF
     """
     raw = spark.read.option("lineSep", "\n").text(path)
     cols = [
-        F.col("_metadata.file_name").alias("file_name"),
+        file_name().alias("file_name"),
         strip_line_end(F.col("value")).alias("value"),
     ]
     if with_path:
@@ -59,7 +71,7 @@ def stream_lines(
     if max_file_age:
         reader = reader.option("maxFileAge", max_file_age)
     return reader.text(path).select(
-        F.col("_metadata.file_name").alias("file_name"),
+        file_name().alias("file_name"),
         strip_line_end(F.col("value")).alias("value"),
     )
 
