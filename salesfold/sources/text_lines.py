@@ -21,14 +21,20 @@ def file_name() -> Column:
     return F.when(encoded.contains("%"), decoded).otherwise(encoded)
 
 
+def read_value() -> Column:
+    """The line text as read: invalid UTF-8 bytes replaced by U+FFFD, the CR of
+    a CRLF line end removed.  Valid text is otherwise unchanged."""
+    return strip_line_end(F.make_valid_utf8(F.col("value")))
+
+
 def scan_lines(spark: SparkSession, path: str, with_path: bool = False) -> DataFrame:
     """Read a file, folder or glob of sales files as rows ``(file_name, value)``.
 
     * One row per line; repeated lines all appear.  Empty files add nothing.
     * ``value`` is the line without its LF or CRLF terminator and without a
-      U+FEFF that opens a file.  Nothing else is changed: no trimming and no
-      decoding of quotes (the files are not real CSV, so ``read.csv`` would
-      change their meaning).
+      U+FEFF that opens a file.  Bytes that are not valid UTF-8 become U+FFFD.
+      Nothing else is changed: no trimming and no decoding of quotes (the files
+      are not real CSV, so ``read.csv`` would change their meaning).
     * Names starting with ``_`` or ``.`` are unfinished uploads and are skipped,
       as are subfolders of the landing folder.
 
@@ -38,7 +44,7 @@ def scan_lines(spark: SparkSession, path: str, with_path: bool = False) -> DataF
     raw = spark.read.option("lineSep", "\n").text(path)
     cols = [
         file_name().alias("file_name"),
-        strip_line_end(F.col("value")).alias("value"),
+        read_value().alias("value"),
     ]
     if with_path:
         cols.append(F.col("_metadata.file_path").alias("file_path"))
@@ -72,7 +78,7 @@ def stream_lines(
         reader = reader.option("maxFileAge", max_file_age)
     return reader.text(path).select(
         file_name().alias("file_name"),
-        strip_line_end(F.col("value")).alias("value"),
+        read_value().alias("value"),
     )
 
 
