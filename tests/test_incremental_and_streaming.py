@@ -17,6 +17,7 @@ def put(folder, name, lines, mtime):
     os.replace(staged, os.path.join(folder, name))
 
 
+# Made-up sales files for the tests, with some deliberately malformed lines.
 FILES = [
     ("d1.csv", ["transaction_id,product_id,category,price,quantity", "1,1,a,1.50,2", "2,1,b,2.00,1", "3,1,a,x,1"]),
     ("d2.csv", ["4,1,a,1.00,1", "5,1,c,3.00,3", "6,1,c,3.00"]),

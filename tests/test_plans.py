@@ -5,6 +5,7 @@ from salesfold.plans.report_job import totals_and_rejects, totals_from_lines
 
 
 def _lines(tmp_path):
+    # made-up sales files with a few deliberately malformed lines
     root = tmp_path / "in"
     root.mkdir()
     for f in range(6):

@@ -7,6 +7,7 @@ from pyspark.sql import Row
 
 from salesfold import classify_lines, clean_lines, parse_sales, rejected_lines, reject_reason_counts
 
+# Made-up sales lines for the test, many deliberately malformed.
 # Each case: line text -> "skipped", a reject reason, or (category, price, quantity).
 CASES = [
     ("", "skipped"),
