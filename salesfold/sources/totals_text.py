@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesfold.functions.numbers import java_double, strict_long
-from salesfold.functions.text import split_fields, strip_line_end
+from salesfold.functions.text import split_fields
 from salesfold.operators.formatting import report_line
 from salesfold.operators.ordering import number_in_order
+from salesfold.sources.text_lines import read_value
 
 
 def parse_totals_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
@@ -54,7 +55,7 @@ def read_totals(spark: SparkSession, path: str, recursive: bool = True) -> DataF
     reader = spark.read.option("lineSep", "\n")
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
-    lines = reader.text(path).select(strip_line_end(F.col("value")).alias("value"))
+    lines = reader.text(path).select(read_value().alias("value"))
     return parse_totals_lines(lines)
 
 
@@ -97,6 +98,6 @@ def read_report(spark: SparkSession, path: str) -> DataFrame:
     """
     raw = spark.read.option("lineSep", "\n").text(path).select(
         F.monotonically_increasing_id().alias("_order"),
-        strip_line_end(F.col("value")).alias("value"),
+        read_value().alias("value"),
     )
     return number_in_order(raw, [F.col("_order")], "line_no").select("line_no", "value")
