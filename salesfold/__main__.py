@@ -9,6 +9,8 @@ Examples::
     python -m salesfold sort --totals /data/out/totals --report /data/out/report
     python -m salesfold metric --metric avg_price --input /data/landing --report /data/out/avg
     python -m salesfold incremental --input /data/landing --state /data/state
+    python -m salesfold stream --input /data/landing --totals /data/running \\
+        --quarantine /data/quarantine --checkpoint /data/stream-checkpoints
 
 The session comes from ``spark-submit`` (or a local one when run with plain
 Python); its ``spark.checkpoint.dir`` must name a folder all executors share.
@@ -22,6 +24,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from salesfold.plans import incremental, report_job
+from salesfold.streaming import folder_stream
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -53,12 +56,40 @@ def _parser() -> argparse.ArgumentParser:
     inc.add_argument("--quarantine")
     inc.add_argument("--max-files-per-batch", type=int)
     inc.add_argument("--max-file-age", help="e.g. 30d; see the README on late uploads")
+    stream = jobs.add_parser("stream", help="running totals and quarantine as streaming queries")
+    stream.add_argument("--input", required=True)
+    stream.add_argument("--totals", required=True)
+    stream.add_argument("--quarantine", required=True)
+    stream.add_argument("--checkpoint", required=True)
+    stream.add_argument("--trigger", help="processing-time trigger, e.g. '1 minute'")
+    stream.add_argument("--max-file-age", help="e.g. 30d; see the README on late uploads")
+    stream.add_argument("--run-seconds", type=float, help="stop after this long (default: run until stopped)")
     return parser
 
 
+def _run_stream(spark: SparkSession, args) -> int:
+    queries = folder_stream.start_report_stream(
+        spark, args.input, args.totals, args.quarantine, args.checkpoint, args.trigger, None, args.max_file_age
+    )
+    try:
+        if args.run_seconds is None:
+            spark.streams.awaitAnyTermination()
+        else:
+            queries[0].awaitTermination(args.run_seconds)
+            for query in queries:
+                query.processAllAvailable()
+    finally:
+        for query in queries:
+            query.stop()
+    print(f"stream: {folder_stream.latest_totals(spark, args.totals).count()} categories")
+    return 0
+
+
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"salesfold-{args.job}").getOrCreate()
+    if args.job == "stream":
+        return _run_stream(spark, args)
     if args.job == "report":
         result = report_job.sales_report(spark, args.input, args.report, args.totals, args.rejects)
     elif args.job == "aggregate":
