@@ -46,3 +46,22 @@ def duplicate_files(lines: DataFrame) -> DataFrame:
         .where(F.col("n_copies") > 1)
         .select("file_name", "n_lines", "first_file", "n_copies")
     )
+
+
+def repeated_transactions(rows: DataFrame, key: str = "transaction_id") -> DataFrame:
+    """Transaction ids that occur more than once in a typed feed.
+
+    Returns ``transaction_id, n_rows`` (rows with the id) and ``n_versions``
+    (distinct rows among them).  One version means the same row was re-sent;
+    several mean a correction (e.g. another quantity).  The report counts every
+    row, so this shows where its totals include repeats.
+
+    The first grouping is by the whole row, so a row re-sent very often collapses
+    in each task before any shuffle; the second works on distinct rows only.
+    """
+    distinct_rows = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    return (
+        distinct_rows.groupBy(key)
+        .agg(F.sum("_copies").cast("bigint").alias("n_rows"), F.count(F.lit(1)).alias("n_versions"))
+        .where(F.col("n_rows") > 1)
+    )

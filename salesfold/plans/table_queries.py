@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesfold.operators.duplicates import duplicate_files
+from salesfold.operators.duplicates import duplicate_files, repeated_transactions
 from salesfold.operators.variants import category_variants
 from salesfold.operators.formatting import format_report
 from salesfold.operators.metrics import category_metric
@@ -185,3 +185,8 @@ def table_source_line_quality(spark: SparkSession, tables_dir: str) -> DataFrame
     """Per till group: files, lines read, skipped, valid, rejected and the reject share."""
     files = read_table(spark, tables_dir, "landed_files").select("file_name", "source")
     return source_line_quality(file_line_accounting(classified_table_lines(spark, tables_dir), files))
+
+
+def typed_repeated_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Till-feed transaction ids seen more than once: ``transaction_id, n_rows, n_versions``."""
+    return repeated_transactions(read_table(spark, tables_dir, "pos_sales"))

@@ -229,3 +229,8 @@ SELECT source, count(*) AS n_files,
             THEN sum(n_rejected) / (sum(n_valid) + sum(n_rejected)) END AS reject_share
 FROM per_file GROUP BY source"""
 )
+
+# Till-feed transaction ids seen more than once, with their distinct row versions.
+REPEATED_TRANSACTIONS_SQL = """SELECT transaction_id, CAST(count(*) AS BIGINT) AS n_rows,
+       CAST(count(DISTINCT (batch_id, product_id, category, price, quantity)) AS BIGINT) AS n_versions
+FROM pos_sales GROUP BY transaction_id HAVING count(*) > 1"""

@@ -74,6 +74,7 @@ def test_category_variants_match_brute_force(spark, sf0001):
 
 
 TYPED_PAIRS = [
+    (Q.typed_repeated_transactions, S.REPEATED_TRANSACTIONS_SQL),
     (Q.typed_revenue, S.TYPED_REVENUE_SQL),
     (Q.typed_batch_totals, S.TYPED_BATCH_TOTALS_SQL),
     (Q.typed_sales_report, S.TYPED_SALES_REPORT_SQL),

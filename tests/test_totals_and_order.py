@@ -218,3 +218,17 @@ def test_numbering_keeps_caller_columns_with_common_names(spark):
     df = spark.createDataFrame([(3, "x", 1), (1, "y", 2), (2, "z", 3)], "_id int, _part string, _offset int").repartition(3)
     rows = sorted(number_in_order(df, [F.col("_id").asc()], "pos").collect(), key=lambda r: r.pos)
     assert [(r._id, r._part, r._offset, r.pos) for r in rows] == [(1, "y", 2, 1), (2, "z", 3, 2), (3, "x", 1, 3)]
+
+
+
+def test_repeated_transactions(spark):
+    from salesfold.operators.duplicates import repeated_transactions
+
+    # made-up till-feed rows: re-sends, a correction, NULL fields and a single row
+    rows = [(1, 1, 10, "a", 1.0, 1), (1, 1, 10, "a", 1.0, 1), (1, 1, 10, "a", 1.0, 1),
+            (2, 1, None, None, None, 2), (2, 1, None, None, None, 2), (2, 1, None, None, None, 3),
+            (3, 2, 11, "b", 2.0, 1)]
+    df = spark.createDataFrame(rows, "transaction_id bigint, batch_id bigint, product_id bigint, "
+                                     "category string, price double, quantity bigint")
+    got = sorted(tuple(r) for r in repeated_transactions(df).collect())
+    assert got == [(1, 3, 1), (2, 3, 2)]
