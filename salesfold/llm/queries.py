@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from salesfold.llm.packing import packed_sequences
 from salesfold.llm.quality_model import QualityModel, fit, quality_scores
 from salesfold.llm.quality_rules import judged
+from salesfold.llm.repeated_passages import without_repeats
 from salesfold.llm.token_counts import token_counts
 from salesfold.llm.token_files import read_token_files, write_token_files
 from salesfold.session import shared_path
@@ -23,6 +24,7 @@ from salesfold.sources.tables import read_table
 CONTEXT_TOKENS = 4096
 SEQUENCE_TOKENS = 1024
 GOOD_FROM = 0.3
+REPEATED_BYTES = 50
 
 
 def _tokenizer(name: str) -> str:
@@ -68,3 +70,8 @@ def document_quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The quality score of every document and the class it means."""
     scores = quality_scores(read_table(spark, sf_dir, "documents"), taught_quality_model(spark, sf_dir))
     return scores.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= GOOD_FROM).cast("int").alias("predicted"))
+
+
+def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What remains of every document without the 50-byte strings that earlier documents have."""
+    return without_repeats(read_table(spark, sf_dir, "documents"), REPEATED_BYTES, with_text=False)
