@@ -16,6 +16,7 @@ from salesfold.llm.packing import packed_sequences
 from salesfold.llm.quality_model import QualityModel, fit, quality_scores
 from salesfold.llm.quality_rules import judged
 from salesfold.llm.repeated_passages import without_repeats
+from salesfold.llm.similar_documents import similar_documents
 from salesfold.llm.token_counts import token_counts
 from salesfold.llm.token_files import read_token_files, write_token_files
 from salesfold.session import shared_path
@@ -75,3 +76,8 @@ def document_quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What remains of every document without the 50-byte strings that earlier documents have."""
     return without_repeats(read_table(spark, sf_dir, "documents"), REPEATED_BYTES, with_text=False)
+
+
+def document_similarity_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which documents belong together because their five-word shingles are 80 percent the same."""
+    return similar_documents(read_table(spark, sf_dir, "documents"))
