@@ -12,7 +12,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesfold.llm.contamination import contaminated
+from salesfold.llm.license_scan import license_notices
 from salesfold.llm.packing import packed_sequences
+from salesfold.llm.page_text import page_texts
 from salesfold.llm.quality_model import QualityModel, fit, quality_scores
 from salesfold.llm.quality_rules import judged
 from salesfold.llm.repeated_passages import without_repeats
@@ -81,3 +84,18 @@ def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_similarity_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which documents belong together because their five-word shingles are 80 percent the same."""
     return similar_documents(read_table(spark, sf_dir, "documents"))
+
+
+def documents_with_benchmark_items(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which documents hold which benchmark items, also in another order."""
+    return contaminated(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
+
+
+def page_main_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return page_texts(read_table(spark, sf_dir, "pages"))
+
+
+def document_license_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which documents hold which licence notices."""
+    return license_notices(read_table(spark, sf_dir, "documents"))
