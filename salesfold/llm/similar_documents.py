@@ -22,12 +22,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesfold.llm.components import components
-from salesfold.llm.staging import staged
+from salesfold.llm.staging import Scratch, staged
 from salesfold.llm.textbytes import Block, blocks, lowered, mix, text_shingles
 
 #: A shingle is reported as common when so many texts of one block have it; the most common ones are remembered.
 COMMON_IN_BLOCK = 3
 COMMON_KEPT = 200_000
+#: A run of more sets than this is kept whole; in a shorter one, those that fit no other are left out at once.
+SHORT_RUN = 9
 #: Text bytes for each bucket of prefix members.
 BUCKET_TEXT = 64 << 20
 
@@ -87,16 +89,34 @@ def _prefixes(words: int, percent: int, buckets: int, common: np.ndarray, often:
     return emit
 
 
-def _shared(table: pa.Table) -> pa.Table:
-    """The prefix members of a bucket that several sets have, a row for each set."""
-    value, node, size, position = (np.concatenate([np.frombuffer(x.as_buffer(), k) for chunk in table[c].chunks for x in chunk]) for c, k in (("hashes", "<u8"), ("nodes", "<i8"), ("sizes", "<i4"), ("positions", "<i4")))
-    order = np.lexsort([node, value])
-    value, node, size, position = value[order], node[order], size[order], position[order]
-    new = np.concatenate([[True], (value[1:] != value[:-1]) | (node[1:] != node[:-1])])
-    value, node, size, position = value[new], node[new], size[new], position[new]
-    same = value[1:] == value[:-1]
-    several = np.concatenate([same, [False]]) | np.concatenate([[False], same])
-    return pa.table({"hash": value[several].view(np.int64), "node": node[several], "size": size[several], "position": position[several]})
+def _fits(size: np.ndarray, position: np.ndarray, i: np.ndarray, j: np.ndarray, percent: int) -> np.ndarray:
+    """Whether two sets can be similar enough if their first common member has these positions."""
+    return np.minimum(size[i] - position[i], size[j] - position[j]) >= _least_overlap(size[i], size[j], percent)
+
+
+def _shared(percent: int):
+    """The prefix members of a bucket that bring together sets which fit each other, a row for each set."""
+
+    def emit(table: pa.Table) -> pa.Table:
+        value, node, size, position = (np.concatenate([np.frombuffer(x.as_buffer(), k) for chunk in table[c].chunks for x in chunk]) for c, k in (("hashes", "<u8"), ("nodes", "<i8"), ("sizes", "<i4"), ("positions", "<i4")))
+        order = np.lexsort([node, value])
+        new = np.concatenate([[True], (value[order][1:] != value[order][:-1]) | (node[order][1:] != node[order][:-1])])
+        order = order[new]
+        order = order[np.lexsort([size[order], value[order]])]
+        value, node, size, position = value[order], node[order], size[order].astype(np.int64), position[order].astype(np.int64)
+        long = np.zeros(len(value), bool)
+        far = np.flatnonzero(value[SHORT_RUN:] == value[:-SHORT_RUN])
+        long[far] = long[far + SHORT_RUN] = True
+        kept = long.copy()
+        for gap in range(1, SHORT_RUN + 1):
+            left = np.flatnonzero(value[gap:] == value[:-gap])
+            kept[left] |= long[left + gap]
+            kept[left + gap] |= long[left]
+            left = left[_fits(size, position, left, left + gap, percent)]
+            kept[left] = kept[left + gap] = True
+        return pa.table({"hash": value[kept].view(np.int64), "node": node[kept], "size": size[kept].astype(np.int32), "position": position[kept].astype(np.int32)})
+
+    return emit
 
 
 def _pairs(percent: int, centred: bool):
@@ -109,8 +129,7 @@ def _pairs(percent: int, centred: bool):
         found = []
 
         def add(i: np.ndarray, j: np.ndarray) -> None:
-            reach = np.minimum(size[i] - position[i], size[j] - position[j])
-            fits = (label[i] != label[j]) & (reach >= _least_overlap(size[i], size[j], percent))
+            fits = (label[i] != label[j]) & _fits(size, position, i, j, percent)
             a, b = node[i[fits]], node[j[fits]]
             found.append(np.column_stack([np.minimum(a, b), np.maximum(a, b)]))
             if sum(map(len, found)) > 4_000_000:
@@ -158,15 +177,15 @@ def similar_documents(docs: DataFrame, percent: int = 80, words: int = 5, id_col
     a component of null ids alone has a null ``component_id``. Repeated ids are kept, a row each.
     """
     texts = docs.select(F.col(text_column).alias("text"))
-    chosen = docs.select(F.col(id_column).cast("long").alias("id"), F.xxhash64(text_column).alias("checksum"), F.col(text_column).alias("text"))
+    chosen = docs.select(F.col(id_column).cast("long").alias("id"), F.xxhash64(id_column, text_column).alias("row"), F.col(text_column).alias("text"))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch["text"]):
                 _, _, size, node = _sets(block, words)
-                yield pa.record_batch([*(batch[c].slice(block.first, len(block)) for c in ("id", "checksum")), pa.array(node), pa.array(size), pa.array(np.diff(block.offsets))], ["id", "checksum", "node", "n_shingles", "n_bytes"])
+                yield pa.record_batch([*(batch[c].slice(block.first, len(block)) for c in ("id", "row")), pa.array(node), pa.array(size), pa.array(np.diff(block.offsets))], ["id", "row", "node", "n_shingles", "n_bytes"])
 
-    info = staged(chosen.mapInArrow(describe, "id long, checksum long, node long, n_shingles long, n_bytes long"), "shingle-sets")
+    info = staged(chosen.mapInArrow(describe, "id long, row long, node long, n_shingles long, n_bytes long"), "shingle-sets")
     total = info.agg(F.sum("n_bytes")).first()[0] or 0
     buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-total // BUCKET_TEXT))
 
@@ -175,31 +194,32 @@ def similar_documents(docs: DataFrame, percent: int = 80, words: int = 5, id_col
     hashes, often = common["hash"].to_numpy(np.int64).view(np.uint64), common["n"].to_numpy(np.int64)
     order = np.argsort(hashes)
     met = texts.mapInArrow(_prefixes(words, percent, buckets, hashes[order], often[order]), "bucket int, hashes binary, nodes binary, sizes binary, positions binary")
-    runs = staged(met.groupBy("bucket").applyInArrow(_shared, "hash long, node long, size int, position int"), "prefix-runs")
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch["text"]):
-                row, value, size, node = _sets(block, words)
+                _, value, size, node = _sets(block, words)
                 ends = np.concatenate([[0], np.cumsum(size)])
                 yield pa.record_batch([pa.array(node), pa.array([value[a:b].tobytes() for a, b in zip(ends, ends[1:])], pa.binary())], ["node", "members"])
 
-    # One text of each set that shares a prefix member, found by the text's own checksum.
-    owners = info.join(runs.select("node").distinct(), "node").groupBy("node").agg(F.min("checksum").alias("checksum"))
-    sources = texts.withColumn("checksum", F.xxhash64("text")).join(owners.select("checksum"), "checksum")
-    sets = staged(sources.select("text").mapInArrow(gather, "node long, members binary").dropDuplicates(["node"]), "members")
-
-    def linked(labelled: DataFrame, centred: bool) -> DataFrame:
-        bucketed = labelled.withColumn("bucket", F.pmod(F.xxhash64("hash"), F.lit(buckets)))
-        pairs = bucketed.groupBy("bucket").applyInArrow(_pairs(percent, centred), "a long, b long").distinct()
-        x, y = (sets.select(F.col("node").alias(n), F.col("members").alias(m)) for n, m in (("a", "x"), ("b", "y")))
-        return pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(_similar(percent), "a long, b long")
-
-    first = components(linked(runs.withColumn("label", F.col("node")), True))
-    labelled = runs.join(first, "node", "left").withColumn("label", F.coalesce("label", "node"))
-    mixed = labelled.groupBy("hash").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-    rest = linked(labelled.join(mixed.select("hash"), "hash"), False)
-    joined = components(first.select(F.col("node").alias("a"), F.col("label").alias("b")).unionByName(rest))
+    with Scratch() as scratch:
+        runs = scratch(met.groupBy("bucket").applyInArrow(_shared(percent), "hash long, node long, size int, position int"), "prefix-runs")
+        # One row of each set that takes part, found by a checksum of its id and text.
+        owners = info.join(runs.select("node").distinct(), "node").groupBy("node").agg(F.min("row").alias("row")).select("row")
+        sources = docs.select(F.xxhash64(id_column, text_column).alias("row"), F.col(text_column).alias("text")).join(owners, "row").dropDuplicates(["row"])
+        sets = scratch(sources.select("text").mapInArrow(gather, "node long, members binary"), "members")
+
+        def linked(labelled: DataFrame, centred: bool) -> DataFrame:
+            bucketed = labelled.withColumn("bucket", F.pmod(F.xxhash64("hash"), F.lit(buckets)))
+            pairs = bucketed.groupBy("bucket").applyInArrow(_pairs(percent, centred), "a long, b long").distinct()
+            x, y = (sets.select(F.col("node").alias(n), F.col("members").alias(m)) for n, m in (("a", "x"), ("b", "y")))
+            return pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(_similar(percent), "a long, b long")
+
+        first = components(linked(runs.withColumn("label", F.col("node")), True))
+        labelled = runs.join(first, "node", "left").withColumn("label", F.coalesce("label", "node"))
+        mixed = labelled.groupBy("hash").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
+        rest = linked(labelled.join(mixed.select("hash"), "hash"), False)
+        joined = components(first.select(F.col("node").alias("a"), F.col("label").alias("b")).unionByName(rest))
 
     found = info.join(joined, "node", "left").withColumn("label", F.coalesce("label", "node"))
     smallest = found.where("n_shingles > 0").groupBy("label").agg(F.min("id").alias("component_id"))
