@@ -23,6 +23,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
+from salesfold.sources.text_lines import ANY_AGE
 from salesfold.plans import incremental, report_job
 from salesfold.streaming import folder_stream
 
@@ -55,14 +56,14 @@ def _parser() -> argparse.ArgumentParser:
     inc.add_argument("--state", required=True)
     inc.add_argument("--quarantine")
     inc.add_argument("--max-files-per-batch", type=int)
-    inc.add_argument("--max-file-age", help="e.g. 30d; see the README on late uploads")
+    inc.add_argument("--max-file-age", default=ANY_AGE, help="e.g. 30d; by default files of any age are read")
     stream = jobs.add_parser("stream", help="running totals and quarantine as streaming queries")
     stream.add_argument("--input", required=True)
     stream.add_argument("--totals", required=True)
     stream.add_argument("--quarantine", required=True)
     stream.add_argument("--checkpoint", required=True)
     stream.add_argument("--trigger", help="processing-time trigger, e.g. '1 minute'")
-    stream.add_argument("--max-file-age", help="e.g. 30d; see the README on late uploads")
+    stream.add_argument("--max-file-age", default=ANY_AGE, help="e.g. 30d; by default files of any age are read")
     stream.add_argument("--run-seconds", type=float, help="stop after this long (default: run until stopped)")
     return parser
 

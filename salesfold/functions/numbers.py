@@ -36,8 +36,10 @@ def strict_long(text: Column) -> Column:
     """Parse a signed 64-bit integer with no padding, no decimals and no overflow.
 
     Spark's cast to bigint already accepts only a sign and ASCII digits within
-    64 bits, but it first trims U+0000..U+0020; the one extra check is that the
-    text carries no such padding.  (This matches ``^[+-]?[0-9]+$`` without
-    running a regular expression on every line.)
+    64 bits, but it first trims control characters and spaces; so the text must
+    also begin with a sign or digit and end with a digit.  (This matches
+    ``^[+-]?[0-9]+$`` without running a regular expression on every line.)
     """
-    return F.when(java_trim(text) == text, text.try_cast("bigint"))
+    first, last = F.ascii(text), F.ascii(F.substring(text, -1, 1))
+    bare = (first.between(48, 57) | first.isin(43, 45)) & last.between(48, 57)
+    return F.when(bare, text.try_cast("bigint"))

@@ -205,8 +205,7 @@ def metric_report(spark: SparkSession, input_path: str, report_path: str, metric
     ranked = number_in_order(values, [F.col("value").desc(), F.col("category").asc()])
     line = F.concat_ws("\t", F.col("category"), F.format_string("%.2f", F.round("value", 2)))
     (
-        ranked.where(~F.col("category").contains("\t"))
-        .repartition(1)
+        ranked.repartition(1)
         .sortWithinPartitions("pos")
         .select(line.alias("value"))
         .write.mode("errorifexists")

@@ -19,19 +19,15 @@ def version_path(path: str, version: int) -> str:
 
 
 def committed_versions(spark: SparkSession, path: str) -> list[int]:
-    """Version numbers under ``path`` whose write has committed, ascending."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return []
-    found = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(_PREFIX):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                found.append(int(name[len(_PREFIX):]))
-    return sorted(found)
+    """Version numbers under ``path`` whose write has committed, ascending (one listing call)."""
+    fs, marker = file_system(spark, f"{path.rstrip('/')}/{_PREFIX}*/_SUCCESS")
+    return sorted(int(s.getPath().getParent().getName()[len(_PREFIX):]) for s in fs.globStatus(marker) or [])
+
+
+def file_system(spark: SparkSession, path: str):
+    """The file system of ``path`` and the path as its API takes it."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), found
 
 
 def latest_version(spark: SparkSession, path: str) -> int | None:

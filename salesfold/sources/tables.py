@@ -8,18 +8,3 @@ from pyspark.sql import DataFrame, SparkSession
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One Parquet table of a tables folder, ``<tables_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
-
-
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Hash-partition a coarse scan over all cores before CPU-heavy work.
-
-    A Parquet file is split by row groups, so a table written as one large row
-    group is read by a single task.  When the scan yields fewer partitions than
-    the cluster runs tasks at once, the rows are spread by a hash of ``keys``
-    (deterministic, so a retried task gets the same rows).  A large input already
-    has many more splits than cores, and then nothing is added to the plan.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target, *keys)

@@ -51,6 +51,9 @@ def scan_lines(spark: SparkSession, path: str, with_path: bool = False) -> DataF
     return raw.select(*cols)
 
 
+# How much older than the newest file a new file may be: a hundred years, so every file is read.
+ANY_AGE = "36500d"
+
 # Schema of the text source: one string column per line.
 LINES_SCHEMA = StructType([StructField("value", StringType())])
 
@@ -59,23 +62,21 @@ def stream_lines(
     spark: SparkSession,
     path: str,
     max_files_per_trigger: int | None = None,
-    max_file_age: str | None = None,
+    max_file_age: str = ANY_AGE,
 ) -> DataFrame:
     """A landing folder as a stream of new files, rows ``(file_name, value)``.
 
     Same line rules as ``scan_lines``.  Files are taken oldest first by
     modification time; names starting with ``_`` or ``.`` are not read.
 
-    ``max_file_age`` (e.g. ``"30d"``) is how much older than the newest file
-    seen a newly found file may be and still be read; Spark's default is seven
-    days.  Raise it when uploads can arrive with old modification times; the
-    source then remembers more file names in its log.
+    Every new file is read, whatever its modification time.  The source therefore
+    remembers all file names it has read.  A folder whose old files are certain
+    never to change can set ``max_file_age`` (e.g. ``"30d"``) to keep fewer;
+    files older than that are then not read.
     """
-    reader = spark.readStream.schema(LINES_SCHEMA).option("lineSep", "\n").option("latestFirst", "false")
+    reader = spark.readStream.schema(LINES_SCHEMA).option("lineSep", "\n").option("latestFirst", "false").option("maxFileAge", max_file_age)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if max_file_age:
-        reader = reader.option("maxFileAge", max_file_age)
     return reader.text(path).select(
         file_name().alias("file_name"),
         read_value().alias("value"),

@@ -21,7 +21,7 @@ from salesfold.operators.totals import category_totals
 from salesfold.operators.validation import classify_lines, parse_sales, rejected_lines
 from salesfold.plans import versions
 from salesfold.plans.incremental import TOTALS_SCHEMA
-from salesfold.sources.text_lines import stream_lines
+from salesfold.sources.text_lines import ANY_AGE, stream_lines
 
 
 def start_category_totals(
@@ -31,7 +31,7 @@ def start_category_totals(
     checkpoint_path: str,
     processing_time: str | None = None,
     max_files_per_trigger: int | None = None,
-    max_file_age: str | None = None,
+    max_file_age: str = ANY_AGE,
 ) -> StreamingQuery:
     """Start the running-totals query.
 
@@ -64,7 +64,7 @@ def start_rejects(
     checkpoint_path: str,
     processing_time: str | None = None,
     max_files_per_trigger: int | None = None,
-    max_file_age: str | None = None,
+    max_file_age: str = ANY_AGE,
 ) -> StreamingQuery:
     """Start the quarantine query: ``file_name, line, reason`` appended as Parquet."""
     lines = stream_lines(spark, landing_path, max_files_per_trigger, max_file_age)
@@ -89,7 +89,7 @@ def start_report_stream(
     checkpoint_root: str,
     processing_time: str | None = None,
     max_files_per_trigger: int | None = None,
-    max_file_age: str | None = None,
+    max_file_age: str = ANY_AGE,
 ) -> list[StreamingQuery]:
     """Start the streaming report job: running totals plus the quarantine.
 

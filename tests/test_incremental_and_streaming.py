@@ -37,11 +37,34 @@ def test_upsert_updates_and_inserts(spark, tmp_path):
     batch = spark.createDataFrame([("a", 2.0, 2), ("b", 3.0, 3)], incremental.TOTALS_SCHEMA)
     result = incremental.upsert_totals(spark, table, batch)
     assert as_dict(result) == {"a": (3.0, 3), "b": (3.0, 3), "z": (5.0, 5)}
-    assert versions.committed_versions(spark, table) == [1, 2]
+    assert versions.committed_versions(spark, table) == [2]
     with pytest.raises(FileExistsError):
         incremental.create_totals_table(spark, table, kept)
 
 
+def test_interrupted_upsert_counts_every_batch_once(spark, tmp_path, monkeypatch):
+    table = str(tmp_path / "kept")
+    batches = [spark.createDataFrame([("a", float(n), n)], "category string, revenue double, quantity bigint") for n in (1, 2, 4)]
+    incremental.create_totals_table(spark, table, batches[0])
+    move, moves = incremental._move, []
+
+    def stop_at_second_move(*args):
+        moves.append(args)
+        if len(moves) == 2:
+            raise KeyboardInterrupt
+        move(*args)
+
+    monkeypatch.setattr(incremental, "_move", stop_at_second_move)
+    with pytest.raises(KeyboardInterrupt):
+        incremental.upsert_totals(spark, table, batches[1], batch_id="second")
+    monkeypatch.setattr(incremental, "_move", move)
+    incremental.upsert_totals(spark, table, batches[2])
+    got = incremental.upsert_totals(spark, table, batches[1], batch_id="second")
+    assert as_dict(got) == {"a": (7.0, 7)}
+    plain = spark.read.parquet(table)
+    assert [(r.category, r.revenue, r.quantity) for r in plain.collect()] == [("a", 7.0, 7)]
+
+
 def test_upsert_with_batch_id_applies_once(spark, tmp_path):
     table = str(tmp_path / "kept")
     incremental.create_totals_table(spark, table, spark.createDataFrame([("a", 1.0, 1)], incremental.TOTALS_SCHEMA))
@@ -51,7 +74,7 @@ def test_upsert_with_batch_id_applies_once(spark, tmp_path):
     assert first == again == {"a": (3.0, 3), "b": (3.0, 3)}
     later = as_dict(incremental.upsert_totals(spark, table, batch, batch_id="2026-03-02"))
     assert later == {"a": (5.0, 5), "b": (6.0, 6)}
-    assert versions.committed_versions(spark, table) == [1, 2, 3]
+    assert versions.committed_versions(spark, table) == [3]
 
 
 def test_incremental_runs_count_each_file_once(spark, tmp_path):
@@ -102,18 +125,17 @@ def test_streaming_totals_and_quarantine_survive_restart(spark, tmp_path):
     assert rejects == [("d1.csv", "3,1,a,x,1", "bad_number"), ("d2.csv", "6,1,c,3.00", "too_few_fields")]
 
 
-@pytest.mark.parametrize("max_file_age,expected", [(None, {"a": (3.0, 2), "b": (2.0, 1)}), ("3650d", EXPECTED)])
-def test_late_file_with_old_timestamp(spark, tmp_path, max_file_age, expected):
+def test_late_file_with_old_timestamp(spark, tmp_path):
     landing = str(tmp_path / "landing")
     state = str(tmp_path / "state")
     os.makedirs(landing)
     put(landing, *FILES[0], mtime=100_000_000)
-    incremental.incremental_run(spark, landing, state, max_file_age=max_file_age)
+    incremental.incremental_run(spark, landing, state)
     # two uploads arrive later but carry modification times months in the past
     put(landing, *FILES[1], mtime=1_000)
     put(landing, *FILES[2], mtime=2_000)
-    got = as_dict(incremental.incremental_run(spark, landing, state, max_file_age=max_file_age))
-    assert got == expected
+    got = as_dict(incremental.incremental_run(spark, landing, state))
+    assert got == EXPECTED
 
 
 def test_continuous_single_read_stream_and_scheduled_runs_share_state(spark, tmp_path):

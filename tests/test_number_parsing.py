@@ -47,7 +47,7 @@ def java_rule_long(text):
     return None
 
 
-_TOKENS = list("0123456789+-.eEdDfFxXpPaAnNiItyl_, \t") + ["NaN", "Infinity", "inf", "0x", "1e", "\u0662", "\u3000", "\x01"]
+_TOKENS = list("0123456789+-.eEdDfFxXpPaAnNiItyl_, \t") + ["NaN", "Infinity", "inf", "0x", "1e", "\u0662", "\u3000", "\x01", "\x7f"]
 number_text = st.one_of(
     st.lists(st.sampled_from(_TOKENS), max_size=10).map("".join),
     st.from_regex(r"[ \t]?[+-]?(\d{1,4}\.?\d{0,3}|\.\d{1,3})([eE][+-]?\d{1,3})?[fFdD]?[ ]?", fullmatch=True),
