@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from salesfold.llm.staging import staged
 from salesfold.llm.stream_positions import with_stream_start
 from salesfold.llm.textbytes import blocks
-from salesfold.llm.tokenizing import encoder
+from salesfold.llm.tokenizing import ENCODED_BYTES, encoder
 
 PIECES = "start long, length long, ids binary, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
@@ -29,7 +29,7 @@ def tokenized(docs: DataFrame, tokenizer: str, end_id: int, id_column: str, text
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, at = TaskContext.get().partitionId(), 0
         for batch in batches:
-            for block in blocks(batch["text"]):
+            for block in blocks(batch["text"], ENCODED_BYTES):
                 ids, begins = encoder(tokenizer).tokens(block)
                 ids = np.insert(ids, begins[1:], end_id)
                 begins = begins + np.arange(len(begins))

@@ -31,7 +31,7 @@ GRAM = 16
 #: Bytes that a task works on at once.
 WORK_BYTES = 1 << 20
 #: Text bytes for each bucket of anchors; a bucket's anchors fit in a task's memory many times.
-BUCKET_TEXT = 24 << 20
+BUCKET_TEXT = 8 << 20
 LAST = 2**63 - 1
 
 
@@ -76,7 +76,7 @@ def _anchor_rows(length: int, buckets: int):
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = batch["key"].to_numpy()
-            for block in blocks(batch["text"], 8 * WORK_BYTES):
+            for block in blocks(batch["text"], 4 * WORK_BYTES):
                 found = [anchors(part, length)[:2] for part in _parts(block)]
                 row = np.concatenate([r + part.first for (r, _), part in zip(found, _parts(block), strict=True)])
                 hashes = np.concatenate([h for _, h in found])

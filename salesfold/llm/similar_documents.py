@@ -25,8 +25,9 @@ from salesfold.llm.components import components
 from salesfold.llm.staging import Scratch, staged
 from salesfold.llm.textbytes import Block, blocks, lowered, mix, text_shingles
 
-#: A shingle is reported as common when so many texts of one block have it; the most common ones are remembered.
-COMMON_IN_BLOCK = 3
+#: A shingle is reported as common when so many of the texts counted at once have it; the most common ones are remembered.
+COMMON_IN_SOME = 3
+COUNTED_AT_ONCE = 3_000_000
 COMMON_KEPT = 200_000
 #: A run of more sets than this is kept whole; in a shorter one, those that fit no other are left out at once.
 SHORT_RUN = 9
@@ -50,12 +51,23 @@ def _least_overlap(a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
 
 
 def _common(words: int):
+    """Shingles that ``COMMON_IN_SOME`` or more of some thousand texts have, with their number there."""
+
+    def counted(values: list[np.ndarray]) -> pa.RecordBatch:
+        found, counts = np.unique(np.concatenate(values), return_counts=True)
+        many = counts >= COMMON_IN_SOME
+        return pa.record_batch([pa.array(found[many].view(np.int64)), pa.array(counts[many])], ["hash", "n"])
+
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        values: list[np.ndarray] = []
         for batch in batches:
-            for block in blocks(batch["text"], 16 << 20):
-                values, counts = np.unique(_sets(block, words)[1], return_counts=True)
-                many = counts >= COMMON_IN_BLOCK
-                yield pa.record_batch([pa.array(values[many].view(np.int64)), pa.array(counts[many])], ["hash", "n"])
+            for block in blocks(batch["text"]):
+                values.append(_sets(block, words)[1])
+                if sum(map(len, values)) >= COUNTED_AT_ONCE:
+                    yield counted(values)
+                    values.clear()
+        if values:
+            yield counted(values)
 
     return emit
 

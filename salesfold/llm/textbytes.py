@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 2 << 20
 LONG_WORD = 256
 
 _SPACE = np.zeros(256, bool)

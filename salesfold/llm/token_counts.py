@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesfold.llm.textbytes import blocks
-from salesfold.llm.tokenizing import encoder
+from salesfold.llm.tokenizing import ENCODED_BYTES, encoder
 
 
 def token_counts(docs: DataFrame, tokenizer: str, limit: int, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -28,7 +28,7 @@ def token_counts(docs: DataFrame, tokenizer: str, limit: int, id_column: str = "
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in blocks(batch["text"]):
+            for block in blocks(batch["text"], ENCODED_BYTES):
                 tokens = encoder(tokenizer).counts(block)
                 yield pa.record_batch(
                     [batch["id"].slice(block.first, len(block)), pa.array(np.diff(block.offsets)), pa.array(tokens), pa.array(tokens > limit)],

@@ -17,7 +17,9 @@ import pyarrow as pa
 
 from salesfold.llm.textbytes import Block
 
-KEPT_STRETCHES = 1_500_000
+KEPT_STRETCHES = 1_000_000
+#: Text that is encoded at once: the more, the fewer stretches are looked up twice.
+ENCODED_BYTES = 6 << 20
 AT_ONCE = 200
 #: Stands for the separating space in front of a stretch; no UTF-8 text holds it.
 MARK = 0xFF
