@@ -33,6 +33,7 @@ WORK_BYTES = 1 << 20
 #: Text bytes for each bucket of anchors; a bucket's anchors fit in a task's memory many times.
 BUCKET_TEXT = 8 << 20
 LAST = 2**63 - 1
+DIGEST = ["n_bytes", "n_removed", "n_spans", "kept_sha256"]
 
 
 def anchors(block: Block, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -180,25 +181,28 @@ def _earlier(length: int):
     return decide
 
 
-def _cut(with_text: bool):
-    """Each text without its repeated ranges."""
+def _cut(length: int, with_text: bool):
+    """Each text without its repeated ranges; a copy of an earlier text is all repeated if it is long enough."""
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for i in range(len(batch)):
+            copies, rows = batch["copy"].to_pylist(), []
+            for i, copy in enumerate(copies):
                 text = np.frombuffer(batch["text"][i].as_buffer(), np.uint8)
-                ranges = batch["ranges"][i].values
                 edges = np.zeros(len(text) + 1, np.int32)
-                np.add.at(edges, ranges.field("start").to_numpy(), 1)
-                np.add.at(edges, ranges.field("end").to_numpy(), -1)
+                if copy and len(text) >= length:
+                    edges[0] = 1
+                elif not copy and batch["ranges"][i].is_valid:
+                    ranges = batch["ranges"][i].values
+                    np.add.at(edges, ranges.field("start").to_numpy(), 1)
+                    np.add.at(edges, ranges.field("end").to_numpy(), -1)
                 gone = np.cumsum(edges[:-1]) > 0
                 kept = text[~gone].tobytes()
-                text = kept.decode(errors="ignore").encode() if with_text else None
-                rows.append((int(gone.sum()), int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum()), hashlib.sha256(kept).hexdigest(), text))
-            columns = list(zip(*rows, strict=True)) if rows else [()] * 4
-            kinds = (pa.int64(), pa.int64(), pa.string(), pa.binary())
-            yield pa.record_batch([batch["key"], *map(pa.array, columns, kinds)], ["first_key", "cut_bytes", "cut_runs", "cut_sha256", "kept"])
+                runs = int((gone[1:] & ~gone[:-1]).sum()) + int(gone[:1].sum())
+                rows.append((kept.decode(errors="ignore") if with_text else None, len(text), int(gone.sum()), runs, hashlib.sha256(kept).hexdigest()))
+            columns = list(zip(*rows, strict=True)) if rows else [()] * 5
+            kinds = (pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.string())
+            yield pa.record_batch([batch["row"], *map(pa.array, columns, kinds)], ["row", "kept", *DIGEST])
 
     return emit
 
@@ -212,37 +216,29 @@ def without_repeats(docs: DataFrame, length: int = 50, id_column: str = "doc_id"
     bytes of the unchanged texts and never cross texts; overlaps count. ``length`` is 24 or more.
 
     A null text counts as empty. A null id counts as the largest. Rows with the same id are one
-    document in parts: they remove nothing from each other. An empty table gives an empty result.
+    document in parts: they remove nothing from each other. A column of ``docs`` that has the name of a
+    result stays and hides that result. An empty table gives an empty result.
     """
+    own = [c for c in docs.columns if c != text_column] if with_text else [id_column]
     text = F.coalesce(F.col(text_column), F.lit("")).cast("binary")
-    rows = docs.select(F.col(id_column).alias("id"), text.alias("text")).withColumn("sha", F.sha2("text", 256))
+    rows = docs.select(F.col(id_column).alias("id"), text.alias("text"), F.struct(*own).alias("row")).withColumn("sha", F.sha2("text", 256))
     rows = rows.withColumns({"key": F.xxhash64("id", "sha"), "rank": F.coalesce(F.col("id").cast("long"), F.lit(LAST))})
-    info = staged(rows.select("id", "key", "rank", "sha", F.octet_length("text").cast("long").alias("n_bytes")), "texts")
-    firsts = info.groupBy("sha").agg(F.min(F.struct("rank", "key")).alias("first")).select("sha", F.col("first.rank").alias("first_rank"), F.col("first.key").alias("first_key"))
+    info = staged(rows.select("key", "rank", "sha", F.octet_length("text").cast("long").alias("n_bytes")), "texts")
+    firsts = info.groupBy("sha").agg(F.min(F.struct("rank", "key")).alias("first")).select("sha", "first.*").withColumnsRenamed({"rank": "first_rank", "key": "first_key"})
     total = info.agg(F.sum("n_bytes")).first()[0] or 0
     buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-total // BUCKET_TEXT))
 
     # All three joins below read the same columns, so that one exchange of the texts serves them.
-    texts = rows.select("key", "rank", "text").repartition("key")
+    columns = ["key", "rank", "text", "row"]
+    texts = rows.select(columns).repartition("key")
     distinct = texts.join(firsts.select(F.col("first_key").alias("key")), "key")
-    met = distinct.select("key", "rank", "text").mapInArrow(_anchor_rows(length, buckets), "bucket int, hashes binary, keys binary")
+    met = distinct.select(columns).mapInArrow(_anchor_rows(length, buckets), "bucket int, hashes binary, keys binary")
     shared = met.groupBy("bucket").applyInArrow(_shared_anchors, "key long, hash long").groupBy("key").agg(F.collect_set("hash").alias("shared"))
-    around = texts.join(shared, "key").mapInArrow(_surroundings(length, buckets), "bucket int, keys binary, ranks binary, starts binary, sizes binary, texts binary")
+    around = texts.join(shared, "key").select(*columns, "shared").mapInArrow(_surroundings(length, buckets), "bucket int, keys binary, ranks binary, starts binary, sizes binary, texts binary")
     ranges = around.groupBy("bucket").applyInArrow(_earlier(length), "key long, start long, end long").groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
-    cut = texts.join(ranges, "key").select("key", "rank", "text", "ranges").mapInArrow(_cut(with_text), "first_key long, cut_bytes long, cut_runs long, cut_sha256 string, kept binary").dropDuplicates(["first_key"])
-
-    copy, whole = F.col("rank") > F.col("first_rank"), F.col("n_bytes") >= length
-    verdict = info.join(firsts, "sha").join(cut, "first_key", "left").select(
-        F.col("id").alias(id_column), "key", "n_bytes", "kept", (copy & whole).alias("gone"),
-        F.when(copy & whole, F.col("n_bytes")).when(copy, 0).otherwise(F.coalesce("cut_bytes", F.lit(0))).alias("n_removed"),
-        F.when(copy, whole.cast("long")).otherwise(F.coalesce("cut_runs", F.lit(0))).alias("n_spans"),
-        F.when(copy & whole, F.sha2(F.lit(b""), 256)).when(copy, F.col("sha")).otherwise(F.coalesce("cut_sha256", "sha")).alias("kept_sha256"),
-    )
-    digest = ["n_bytes", "n_removed", "n_spans", "kept_sha256"]
-    if not with_text:
-        return verdict.select(id_column, *digest)
-    found = verdict.dropDuplicates(["key"]).select(F.col("key").alias("_key"), F.struct("kept", "gone", *digest).alias("_cut"))
-    old = F.coalesce(F.col(text_column), F.lit(""))
-    new = F.when(F.col("_cut.gone"), "").otherwise(F.coalesce(F.col("_cut.kept").cast("string"), F.col(text_column)))
-    joined = docs.withColumn("_key", F.xxhash64(F.col(id_column), F.sha2(old.cast("binary"), 256))).join(found, "_key")
-    return joined.select(*(new.alias(c) if c == text_column else F.col(c) for c in docs.columns), *(F.col(f"_cut.{c}").alias(c) for c in digest if c not in docs.columns))
+    copies = info.join(firsts, "sha").groupBy("key").agg(F.max(F.col("rank") > F.col("first_rank")).alias("copy"))
+    marked = texts.join(copies, "key").join(ranges, "key", "left").select(*columns, "copy", "ranges")
+    kind = rows.schema["row"].dataType.simpleString()
+    cut = marked.mapInArrow(_cut(length, with_text), f"row {kind}, kept string, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+    kept = [F.col("kept").alias(c) if c == text_column else F.col("row")[c].alias(c) for c in (docs.columns if with_text else own)]
+    return cut.select(*kept, *(c for c in DIGEST if c not in own))

@@ -26,11 +26,11 @@ from salesfold.llm.staging import Scratch, staged
 from salesfold.llm.textbytes import Block, blocks, lowered, mix, text_shingles
 
 #: A shingle is reported as common when so many of the texts counted at once have it; the most common ones are remembered.
-COMMON_IN_SOME = 3
-COUNTED_AT_ONCE = 3_000_000
-COMMON_KEPT = 200_000
+COMMON_IN_SOME = 2
+COUNTED_AT_ONCE = 4_000_000
+COMMON_KEPT = 500_000
 #: A run of more sets than this is kept whole; in a shorter one, those that fit no other are left out at once.
-SHORT_RUN = 9
+SHORT_RUN = 1000
 #: Text bytes for each bucket of prefix members.
 BUCKET_TEXT = 64 << 20
 
@@ -120,12 +120,16 @@ def _shared(percent: int):
         far = np.flatnonzero(value[SHORT_RUN:] == value[:-SHORT_RUN])
         long[far] = long[far + SHORT_RUN] = True
         kept = long.copy()
+        left = np.arange(len(value))
         for gap in range(1, SHORT_RUN + 1):
-            left = np.flatnonzero(value[gap:] == value[:-gap])
+            left = left[left + gap < len(value)]
+            left = left[value[left] == value[left + gap]]
+            if not len(left):
+                break
             kept[left] |= long[left + gap]
             kept[left + gap] |= long[left]
-            left = left[_fits(size, position, left, left + gap, percent)]
-            kept[left] = kept[left + gap] = True
+            fits = left[_fits(size, position, left, left + gap, percent)]
+            kept[fits] = kept[fits + gap] = True
         return pa.table({"hash": value[kept].view(np.int64), "node": node[kept], "size": size[kept].astype(np.int32), "position": position[kept].astype(np.int32)})
 
     return emit
