@@ -16,7 +16,7 @@ from salesfold.llm.contamination import contaminated
 from salesfold.llm.license_scan import license_notices
 from salesfold.llm.packing import packed_sequences
 from salesfold.llm.page_text import page_texts
-from salesfold.llm.quality_model import QualityModel, fit, quality_scores
+from salesfold.llm.quality_model import SAMPLE, QualityModel, fit, quality_scores
 from salesfold.llm.quality_rules import judged
 from salesfold.llm.repeated_passages import without_repeats
 from salesfold.llm.similar_documents import similar_documents
@@ -67,7 +67,9 @@ def taught_quality_model(spark: SparkSession, sf_dir: str, docs: DataFrame | Non
     """The quality model fitted to the labelled documents that aren't held out."""
     docs = read_table(spark, sf_dir, "documents") if docs is None else docs
     labels = read_table(spark, sf_dir, "labels").where(~held_out()).select("doc_id", "quality")
-    return fit(docs.select("doc_id", "text").join(labels, "doc_id"), "doc_id", "text", "quality")
+    good, bad = (labels.where(F.col("quality") == q).orderBy(F.xxhash64("doc_id")).limit(2 * SAMPLE) for q in (1, 0))
+    chosen = F.broadcast(good.unionByName(bad))  # 4 * SAMPLE ids at most
+    return fit(docs.select("doc_id", "text").join(chosen, "doc_id"), "doc_id", "text", "quality")
 
 
 def document_quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

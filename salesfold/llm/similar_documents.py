@@ -142,14 +142,15 @@ def _pairs(percent: int, centred: bool):
         value, node, size, position, label = (table[c].to_numpy() for c in ("hash", "node", "size", "position", "label"))
         order = np.lexsort([node, position, value]) if centred else np.lexsort([node, size, value])
         value, node, size, position, label = value[order], node[order], size[order].astype(np.int64), position[order], label[order]
-        found = []
+        found, limit = [], [1_000_000]
 
         def add(i: np.ndarray, j: np.ndarray) -> None:
             fits = (label[i] != label[j]) & _fits(size, position, i, j, percent)
             a, b = node[i[fits]], node[j[fits]]
             found.append(np.column_stack([np.minimum(a, b), np.maximum(a, b)]))
-            if sum(map(len, found)) > 4_000_000:
+            if sum(map(len, found)) > limit[0]:
                 found[:] = [np.unique(np.concatenate(found), axis=0)]
+                limit[0] = max(limit[0], 2 * len(found[0]))
 
         if centred:
             new = np.concatenate([[True], value[1:] != value[:-1]])
