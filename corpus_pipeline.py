@@ -11,9 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesfold.llm.contamination import contaminated
+from salesfold.llm.contamination import uncontaminated
 from salesfold.llm.packing import packed_sequences
-from salesfold.llm.quality_model import quality_scores
+from salesfold.llm.quality_model import good_texts
 from salesfold.llm.queries import GOOD_FROM, REPEATED_BYTES, SEQUENCE_TOKENS, taught_quality_model
 from salesfold.llm.repeated_passages import without_repeats
 from salesfold.llm.similar_documents import similar_documents
@@ -21,19 +21,15 @@ from salesfold.llm.staging import staged
 from salesfold.sources.tables import read_table
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The documents whose id isn't in ``dropped``; one without an id stays."""
-    return docs.join(dropped.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
-
-
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality model takes for good ones."""
-    return _without(docs, quality_scores(docs, taught_quality_model(spark, sf_dir)).where(F.col("score") < GOOD_FROM))
+    return good_texts(docs, taught_quality_model(spark, sf_dir), GOOD_FROM)
 
 
 def one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of similar ones: that with the smallest id."""
-    return _without(docs, similar_documents(docs).where("doc_id != component_id"))
+    """One document of each group of similar ones: that with the smallest id. One without an id stays."""
+    others = similar_documents(docs).where("doc_id != component_id").select("doc_id")
+    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
 
 
 def unrepeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,7 +41,7 @@ def unrepeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def unleaked_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    return _without(docs, contaminated(docs, read_table(spark, sf_dir, "benchmark")))
+    return uncontaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesfold.llm.textbytes import blocks, lowered, shingle_hashes, slice_hashes, words
+from salesfold.llm.textbytes import Block, blocks, lowered, shingle_hashes, slice_hashes, words
 
 LEAST = 5
 COVERAGE = 0.5
@@ -62,36 +62,72 @@ def tiles(item: np.ndarray, text: np.ndarray) -> list[tuple[int, int, int]]:
     return found
 
 
-def _lay(seeds: Seeds, coverage: float):
+def _laid(seeds: Seeds, coverage: float, block: Block) -> list[tuple[int, int, int, int, int]]:
+    """(row, item, covered words, the item's words, tiles) where a text of the block covers enough of an item."""
     known, item, place, sizes = seeds
+    if not len(known):
+        return []
+    lower, rows = lowered(block), []
+    seen = words(lower)
+    every = shingle_hashes(slice_hashes(lower.data, seen.starts, seen.ends), LEAST)
+    low = np.searchsorted(known, every)
+    hits = np.flatnonzero(known[np.minimum(low, len(known) - 1)] == every)
+    hits = hits[seen.row[hits] == seen.row[hits + LEAST - 1]]
+    many = np.searchsorted(known, every[hits], "right") - low[hits]
+    which = np.repeat(low[hits] - np.cumsum(many) + many, many) + np.arange(many.sum())
+    at = np.repeat(hits, many)
+    order = np.lexsort([item[which], seen.row[at]])
+    which, at = which[order], at[order]
+    edges = np.flatnonzero(np.concatenate([[True], (np.diff(seen.row[at]) != 0) | (np.diff(item[which]) != 0), [True]])) if len(at) else []
+    for a, b in zip(edges, edges[1:]):
+        found = tiles(place[which[a:b]], at[a:b])
+        covered, size = sum(n for _, _, n in found), int(sizes[item[which[a]]])
+        if covered >= coverage * size:
+            rows.append((int(seen.row[at[a]]), int(item[which[a]]), covered, size, len(found)))
+    return rows
+
 
+def _lay(seeds: Seeds, coverage: float):
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for block in blocks(batch["text"]):
-                lower = lowered(block)
-                seen = words(lower)
-                every = shingle_hashes(slice_hashes(lower.data, seen.starts, seen.ends), LEAST)
-                low = np.searchsorted(known, every)
-                hits = np.flatnonzero(known[np.minimum(low, len(known) - 1)] == every) if len(known) else np.empty(0, np.int64)
-                hits = hits[seen.row[hits] == seen.row[hits + LEAST - 1]]
-                many = np.searchsorted(known, every[hits], "right") - low[hits]
-                which = np.repeat(low[hits] - np.cumsum(many) + many, many) + np.arange(many.sum())
-                at = np.repeat(hits, many)
-                order = np.lexsort([item[which], seen.row[at]])
-                which, at = which[order], at[order]
-                edges = np.flatnonzero(np.concatenate([[True], (np.diff(seen.row[at]) != 0) | (np.diff(item[which]) != 0), [True]])) if len(at) else []
-                for a, b in zip(edges, edges[1:]):
-                    laid = tiles(place[which[a:b]], at[a:b])
-                    covered, size = sum(n for _, _, n in laid), int(sizes[item[which[a]]])
-                    if covered >= coverage * size:
-                        rows.append((block.first + int(seen.row[at[a]]), int(item[which[a]]), covered, size, len(laid)))
+            rows = [(block.first + row, *rest) for block in blocks(batch["text"]) for row, *rest in _laid(seeds, coverage, block)]
             row, number, covered, size, count = (np.array(x, np.int64) for x in (zip(*rows) if rows else [[]] * 5))
             yield pa.record_batch([batch["id"].take(pa.array(row)), *map(pa.array, (number, covered, size, count))], ["id", "number", "covered_words", "item_words", "n_tiles"])
 
     return emit
 
 
+def _leave_out(seeds: Seeds, coverage: float, text_at: int):
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in blocks(batch.column(text_at)):
+                clean = np.ones(len(block), bool)
+                clean[[row for row, *_ in _laid(seeds, coverage, block)]] = False
+                yield batch.slice(block.first, len(block)).filter(pa.array(clean))
+
+    return emit
+
+
+def _passes(items: DataFrame) -> Iterator[pa.Table]:
+    """The items (``item``, ``item_text``) in parts of about ``PASS_BYTES``."""
+    total = items.agg(F.sum(F.octet_length("item_text"))).first()[0] or 0
+    passes = -(-total // PASS_BYTES) or 1
+    for k in range(passes):
+        yield items.where(F.pmod(F.xxhash64("item_text"), F.lit(passes)) == k).toArrow()
+
+
+def uncontaminated(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE, text_column: str = "text", item_text_column: str = "text") -> DataFrame:
+    """The rows of ``docs`` that ``contaminated`` doesn't name, with all their columns.
+
+    Each row is judged by its own text where it is read, so nothing is shuffled and ids don't matter. Null or empty texts stay.
+    """
+    items = benchmark.select(F.col(item_text_column).alias("item_text")).where("item_text is not null")
+    at = docs.columns.index(text_column)
+    for some in _passes(items):
+        docs = docs.mapInArrow(_leave_out(_seeds(some["item_text"].combine_chunks()), coverage, at), docs.schema)
+    return docs
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE, id_column: str = "doc_id", text_column: str = "text", item_column: str = "item_id", item_text_column: str = "text") -> DataFrame:
     """Documents that hold ``coverage`` or more of a benchmark item's words in runs of five or more.
 
@@ -103,12 +139,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERA
     Null ids are kept as they are; repeated rows give repeated results.
     """
     items = benchmark.select(F.col(item_column).alias("item"), F.col(item_text_column).alias("item_text")).where("item_text is not null")
-    total = items.agg(F.sum(F.octet_length("item_text"))).first()[0] or 0
-    passes = -(-total // PASS_BYTES) or 1
     chosen = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     id_kind, found = chosen.schema["id"].dataType.simpleString(), []
-    for k in range(passes):
-        some = items.where(F.pmod(F.xxhash64("item_text"), F.lit(passes)) == k).toArrow()
+    for some in _passes(items):
         laid = chosen.mapInArrow(_lay(_seeds(some["item_text"].combine_chunks()), coverage), f"id {id_kind}, number long, covered_words long, item_words long, n_tiles long")
         names = docs.sparkSession.createDataFrame(list(enumerate(some["item"].to_pylist())), f"number long, item {items.schema['item'].dataType.simpleString()}")
         found.append(laid.join(F.broadcast(names), "number").drop("number"))

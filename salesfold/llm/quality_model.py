@@ -140,3 +140,19 @@ def quality_scores(docs: DataFrame, model: QualityModel, id_column: str = "doc_i
 
     chosen = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     return chosen.mapInArrow(score, f"id {chosen.schema['id'].dataType.simpleString()}, score double").withColumnRenamed("id", id_column)
+
+
+def good_texts(docs: DataFrame, model: QualityModel, least: float, text_column: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose score is ``least`` or more, with all their columns.
+
+    Each row is judged by its own text where it is read, so nothing is shuffled and ids don't matter.
+    """
+    at = docs.columns.index(text_column)
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in blocks(batch.column(at)):
+                scores = model.scores(size_features(block, model.good, model.bad))
+                yield batch.slice(block.first, len(block)).filter(pa.array(scores >= least))
+
+    return docs.mapInArrow(choose, docs.schema)

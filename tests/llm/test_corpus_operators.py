@@ -7,11 +7,11 @@ import zlib
 import numpy as np
 import pytest
 
-from salesfold.llm.contamination import contaminated
+from salesfold.llm.contamination import contaminated, uncontaminated
 from salesfold.llm.license_scan import license_notices
 from salesfold.llm.packing import packed_sequences
 from salesfold.llm.page_text import page_texts
-from salesfold.llm.quality_model import fit, quality_scores
+from salesfold.llm.quality_model import fit, good_texts, quality_scores
 from salesfold.llm.quality_rules import judged
 from salesfold.llm.repeated_passages import without_repeats
 from salesfold.llm.similar_documents import similar_documents
@@ -101,8 +101,11 @@ def test_reordered_benchmark_item_is_found(spark):
     item = " ".join(f"w{i}" for i in range(40))
     moved = " ".join([*(f"w{i}" for i in range(20, 40)), "and then", *(f"W{i}" for i in range(20))])
     docs = spark.createDataFrame([(1, moved), (2, "nothing of it w1 w2 w3 w4 w5 w6"), (3, None)], "doc_id long, text string")
-    got = contaminated(docs, spark.createDataFrame([(7, item), (8, None)], "item_id long, text string")).collect()
+    items = spark.createDataFrame([(7, item), (8, None)], "item_id long, text string")
+    got = contaminated(docs, items).collect()
     assert [(r.doc_id, r.item_id, r.covered_words, r.n_tiles) for r in got] == [(1, 7, 40, 2)]
+    assert sorted(r.doc_id for r in uncontaminated(docs, items).collect()) == [2, 3]
+    assert uncontaminated(docs, items.where("text is null")).count() == 3
 
 
 def test_page_text(spark):
@@ -130,6 +133,8 @@ def test_quality_scores_hold_out(spark):
     model = fit(labelled.where("doc_id < 150"), "doc_id", "text", "quality")
     got = {r.doc_id: r.score for r in quality_scores(labelled.where("doc_id >= 150"), model).collect()}
     assert all((score > 0.5) == bool(i % 2) for i, score in got.items())
+    kept = good_texts(labelled, model, 0.5)
+    assert kept.columns == labelled.columns and {r.quality for r in kept.collect()} == {1}
 
 
 def test_empty_tables(spark):
