@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesfold.operators.ordering import number_in_order
 from salesfold.operators.validation import clean_lines
 
 # Per-line hashes are summed as exact decimals, so the sum never overflows.
@@ -48,6 +49,30 @@ def duplicate_files(lines: DataFrame) -> DataFrame:
     )
 
 
+def resent_files(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Files to leave out of totals: ``file_name`` and ``first_file``, its copy that landed first.
+
+    Copies have the same counted lines in the same order.  ``files`` gives
+    ``landed_at`` per file; files it doesn't list count as landed last, ties go by name.
+    Only lines of files that ``duplicate_files`` finds are put in order, all tasks together.
+    """
+    suspects = duplicate_files(lines).select("file_name")
+    counted = clean_lines(lines).join(suspects, "file_name", "left_semi")
+    placed = number_in_order(counted, [F.col("file_name"), F.col("line_no")], "_place")
+    starts = placed.groupBy("file_name").agg(F.min("_place").alias("_start"))
+    place = F.col("_place") - F.col("_start")
+    prints = placed.join(starts, "file_name").groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.sum(F.xxhash64("value", place).cast(_HASH_SUM)).alias("_h64"),
+        F.sum(F.hash("value", place).cast(_HASH_SUM)).alias("_h32"),
+    )
+    key = ["_n", "_h64", "_h32"]
+    landed = prints.join(files.select("file_name", "landed_at"), "file_name", "left")
+    order = F.struct(F.col("landed_at").isNull(), "landed_at", "file_name")
+    firsts = landed.groupBy(*key).agg(F.min_by("file_name", order).alias("first_file"))
+    return prints.join(firsts, key).where("file_name != first_file").select("file_name", "first_file")
+
+
 def repeated_transactions(rows: DataFrame, key: str = "transaction_id") -> DataFrame:
     """Transaction ids that occur more than once in a typed feed.
 

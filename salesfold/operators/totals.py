@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesfold.functions.money import round_cents
@@ -78,3 +78,48 @@ def business_day_totals(line_totals: DataFrame) -> DataFrame:
     """
     dated = line_totals.withColumn("business_day", business_day(F.col("file_name")))
     return category_totals(dated, keys=("business_day", "category"))
+
+
+# A file counts as late when it lands so many hours or more after its business day began (UTC).
+LATE_HOURS = 48
+
+
+def late_file_restatements(line_totals: DataFrame, files: DataFrame, late_hours: int = LATE_HOURS) -> DataFrame:
+    """Daily category figures that late files changed: as published without them, and restated.
+
+    ``files`` gives ``landed_at`` per file.  Files it doesn't list and files
+    without a date in their name are left out.  Lines are totalled per file
+    before the join, so only partial totals meet the listing.
+    """
+    day = business_day(F.col("file_name"))
+    dated = file_category_totals(line_totals).withColumn("business_day", day).where("business_day is not null")
+    due = F.unix_date("business_day") * F.lit(86400).cast("bigint") + late_hours * 3600
+    known = dated.join(files.where("landed_at is not null").select("file_name", "landed_at"), "file_name")
+    known = known.withColumn("late", F.unix_seconds("landed_at") >= due)
+    in_time = ~F.col("late")
+    return (
+        known.groupBy("business_day", "category")
+        .agg(
+            round_cents(F.coalesce(F.sum(F.when(in_time, F.col("revenue"))), F.lit(0.0))).alias("published_revenue"),
+            round_cents(F.sum("revenue")).alias("restated_revenue"),
+            F.coalesce(F.sum(F.when(in_time, F.col("quantity"))), F.lit(0).cast("bigint")).alias("published_quantity"),
+            F.sum("quantity").alias("restated_quantity"),
+            F.max("late").alias("late"),
+        )
+        .where("late")
+        .drop("late")
+    )
+
+
+def best_sellers(line_totals: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` products with most revenue in each category, ``pos`` 1 to ``n``.
+
+    ``line_totals`` carries ``product_id``.  Revenue is rounded to cents before
+    ranking and ties go by product.  Each task drops what can't be among its first
+    ``n`` before the shuffle, so a category of many products doesn't load one task.
+    """
+    products = category_totals(line_totals, keys=("category", "product_id"))
+    products = products.withColumn("revenue", round_cents(F.col("revenue")))
+    place = F.row_number().over(Window.partitionBy("category").orderBy(F.desc("revenue"), "product_id"))
+    ranked = products.withColumn("pos", place).where(F.col("pos") <= n)
+    return ranked.select("category", F.col("pos").cast("bigint").alias("pos"), "product_id", "revenue", "quantity")

@@ -234,3 +234,70 @@ FROM per_file GROUP BY source"""
 REPEATED_TRANSACTIONS_SQL = """SELECT transaction_id, CAST(count(*) AS BIGINT) AS n_rows,
        CAST(count(DISTINCT (batch_id, product_id, category, price, quantity)) AS BIGINT) AS n_versions
 FROM pos_sales GROUP BY transaction_id HAVING count(*) > 1"""
+
+_FINISHED = "outcome = 'valid' AND NOT regexp_matches(file_name, '^[_.]')"
+
+# Text-file totals against till-feed totals per category.
+FEED_RECONCILIATION_SQL = _over_classified(
+    f""", f AS (
+    SELECT category, count(*) AS n, round(sum(price * quantity), 2) AS r, CAST(sum(quantity) AS BIGINT) AS q
+    FROM classified WHERE {_FINISHED} GROUP BY category
+), t AS (
+    SELECT coalesce(category, '') AS category, count(*) AS n, round(sum(price * quantity), 2) AS r, CAST(sum(quantity) AS BIGINT) AS q
+    FROM pos_sales WHERE price IS NOT NULL AND quantity IS NOT NULL GROUP BY ALL
+)
+SELECT category, coalesce(f.n, 0) AS file_rows, coalesce(t.n, 0) AS till_rows,
+       coalesce(f.r, 0) AS file_revenue, coalesce(t.r, 0) AS till_revenue,
+       round(coalesce(f.r, 0) - coalesce(t.r, 0), 2) AS revenue_diff,
+       coalesce(f.q, 0) AS file_quantity, coalesce(t.q, 0) AS till_quantity,
+       coalesce(f.q, 0) - coalesce(t.q, 0) AS quantity_diff
+FROM f FULL JOIN t USING (category)"""
+)
+
+# One row per till transaction: that of its last batch, if there is only one version of it.
+CURRENT_SALES_SQL = """WITH versions AS (SELECT DISTINCT * FROM pos_sales),
+latest AS (SELECT * FROM versions QUALIFY batch_id = max(batch_id) OVER (PARTITION BY transaction_id))
+SELECT * FROM latest QUALIFY count(*) OVER (PARTITION BY transaction_id) = 1"""
+
+# Daily category figures before and after files that landed 48 hours or more after their day began.
+LATE_RESTATEMENTS_SQL = _over_classified(
+    f""", dated AS (
+    SELECT c.*, try_strptime(regexp_extract(file_name, 'sales-([0-9]{{8}})-', 1), '%Y%m%d') AS day, landed_at
+    FROM classified c JOIN landed_files USING (file_name) WHERE {_FINISHED}
+), marked AS (
+    SELECT *, epoch(landed_at) >= epoch(day) + 48 * 3600 AS late FROM dated WHERE day IS NOT NULL
+)
+SELECT CAST(day AS DATE) AS business_day, category,
+       round(coalesce(sum(price * quantity) FILTER (WHERE NOT late), 0), 2) AS published_revenue,
+       round(sum(price * quantity), 2) AS restated_revenue,
+       CAST(coalesce(sum(quantity) FILTER (WHERE NOT late), 0) AS BIGINT) AS published_quantity,
+       CAST(sum(quantity) AS BIGINT) AS restated_quantity
+FROM marked GROUP BY day, category HAVING bool_or(late)"""
+)
+
+# The ten products with most revenue in each category.
+BEST_SELLERS_SQL = _over_classified(
+    f""", products AS (
+    SELECT category, string_split(line, ',')[2] AS product_id,
+           round(sum(price * quantity), 2) AS revenue, CAST(sum(quantity) AS BIGINT) AS quantity
+    FROM classified WHERE {_FINISHED} GROUP BY ALL
+)
+SELECT category, row_number() OVER (PARTITION BY category ORDER BY revenue DESC, product_id) AS pos,
+       product_id, revenue, quantity
+FROM products QUALIFY pos <= 10"""
+)
+
+# The category report over files whose counted lines, in order, no earlier file has.
+REPORT_WITHOUT_RESENDS_SQL = _over_classified(
+    f""", contents AS (
+    SELECT file_name, list(line ORDER BY line_no) AS content
+    FROM classified WHERE outcome <> 'skipped' AND NOT regexp_matches(file_name, '^[_.]') GROUP BY file_name
+), kept AS (
+    SELECT file_name FROM contents LEFT JOIN landed_files USING (file_name)
+    QUALIFY row_number() OVER (PARTITION BY content ORDER BY landed_at NULLS LAST, file_name) = 1
+), totals AS (
+    SELECT category, round(sum(price * quantity), 2) AS revenue, CAST(sum(quantity) AS BIGINT) AS quantity
+    FROM classified JOIN kept USING (file_name) WHERE outcome = 'valid' GROUP BY category
+)
+SELECT *, row_number() OVER (ORDER BY revenue DESC, category) AS pos FROM totals"""
+)

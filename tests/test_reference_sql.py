@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from salesfold.plans import feed_queries as B
 from salesfold.plans import table_queries as Q
 from salesfold.plans import table_sql as S
 from tests.compare import assert_same_rows, duckdb_rows, spark_rows
@@ -32,6 +33,11 @@ PAIRS = [
     (Q.table_duplicate_files, S.DUPLICATE_FILES_SQL),
     (Q.table_business_day_totals, S.BUSINESS_DAY_TOTALS_SQL),
     (Q.table_source_line_quality, S.SOURCE_LINE_QUALITY_SQL),
+    (B.table_report_without_resends, S.REPORT_WITHOUT_RESENDS_SQL),
+    (B.table_feed_reconciliation, S.FEED_RECONCILIATION_SQL),
+    (B.table_late_file_restatements, S.LATE_RESTATEMENTS_SQL),
+    (B.table_best_sellers, S.BEST_SELLERS_SQL),
+    (B.typed_current_sales, S.CURRENT_SALES_SQL),
 ]
 
 
@@ -78,6 +84,8 @@ TYPED_PAIRS = [
     (Q.typed_revenue, S.TYPED_REVENUE_SQL),
     (Q.typed_batch_totals, S.TYPED_BATCH_TOTALS_SQL),
     (Q.typed_sales_report, S.TYPED_SALES_REPORT_SQL),
+    (B.typed_current_sales, S.CURRENT_SALES_SQL),
+    (B.table_feed_reconciliation, S.FEED_RECONCILIATION_SQL),
 ]
 
 
