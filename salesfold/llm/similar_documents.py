@@ -5,7 +5,8 @@ order all sets are sorted. Sets are sorted with members that many texts have las
 rare in them:
 
 1. Documents with equal sets become one group.
-2. Prefix members that several groups have bring these together; size and position rule out most pairs.
+2. Prefix members that several groups have bring these together; size, position and a count of each set's
+   members by hash range rule out most pairs. Groups without a partner left are done with.
 3. Of each such run, first only the pairs with its most ordinary group are compared. The links found
    join groups; then pairs that are still apart are compared, all of them.
 
@@ -31,6 +32,8 @@ COUNTED_AT_ONCE = 4_000_000
 COMMON_KEPT = 500_000
 #: A run of more sets than this is kept whole; in a shorter one, those that fit no other are left out at once.
 SHORT_RUN = 1000
+#: Hash ranges that each set's members are counted in; sets can't share more than the lesser counts.
+RANGES = 64
 #: Text bytes for each bucket of prefix members.
 BUCKET_TEXT = 64 << 20
 
@@ -45,6 +48,12 @@ def _sets(block: Block, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     return row, value, size, np.where(size > 0, node, np.uint64(0)).view(np.int64)
 
 
+def _range_counts(row: np.ndarray, value: np.ndarray, texts: int) -> np.ndarray:
+    """Members of each set in every range of hashes, a byte each; 255 stands for that many or more."""
+    at = row * RANGES + ((value >> np.uint64(20)) % np.uint64(RANGES)).astype(np.int64)
+    return np.minimum(np.bincount(at, minlength=texts * RANGES), 255).astype(np.uint8).reshape(texts, RANGES)
+
+
 def _least_overlap(a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
     """Members that sets of these sizes share at least if they are similar enough."""
     return -(-(a + b) * percent // (100 + percent))
@@ -135,6 +144,34 @@ def _shared(percent: int):
     return emit
 
 
+def _partnered(percent: int):
+    """The rows of a bucket's runs whose set may be similar to another in the run, also by the counts of both."""
+
+    def emit(table: pa.Table) -> pa.Table:
+        value, size, position = (table[c].to_numpy() for c in ("hash", "size", "position"))
+        order = np.lexsort([size, value])
+        value, size, position = value[order], size[order].astype(np.int64), position[order].astype(np.int64)
+        counts = np.frombuffer(b"".join(x.as_buffer() for chunk in table["counts"].chunks for x in chunk), np.uint8).reshape(-1, RANGES)[order]
+        full = (counts == 255).any(axis=1)
+        _, run, length = np.unique(value, return_inverse=True, return_counts=True)
+        kept = length[run] > SHORT_RUN
+        left = np.arange(len(value))
+        for gap in range(1, SHORT_RUN + 1):
+            left = left[left + gap < len(value)]
+            left = left[value[left] == value[left + gap]]
+            if not len(left):
+                break
+            some = left[~(kept[left] & kept[left + gap])]
+            some = some[_fits(size, position, some, some + gap, percent)]
+            for i in np.array_split(some, len(some) // 100_000 + 1):
+                shared = np.minimum(counts[i], counts[i + gap]).sum(axis=1, dtype=np.int64)
+                near = i[(shared >= _least_overlap(size[i], size[i + gap], percent)) | (full[i] & full[i + gap])]
+                kept[near] = kept[near + gap] = True
+        return table.select(["hash", "node", "size", "position"]).take(pa.array(order[kept]))
+
+    return emit
+
+
 def _pairs(percent: int, centred: bool):
     """Pairs of sets with a common prefix member, different labels, and sizes and positions that allow the similarity."""
 
@@ -199,10 +236,11 @@ def similar_documents(docs: DataFrame, percent: int = 80, words: int = 5, id_col
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch["text"]):
-                _, _, size, node = _sets(block, words)
-                yield pa.record_batch([*(batch[c].slice(block.first, len(block)) for c in ("id", "row")), pa.array(node), pa.array(size), pa.array(np.diff(block.offsets))], ["id", "row", "node", "n_shingles", "n_bytes"])
+                row, value, size, node = _sets(block, words)
+                counts = [x.tobytes() for x in _range_counts(row, value, len(block))]
+                yield pa.record_batch([*(batch[c].slice(block.first, len(block)) for c in ("id", "row")), pa.array(node), pa.array(size), pa.array(np.diff(block.offsets)), pa.array(counts, pa.binary())], ["id", "row", "node", "n_shingles", "n_bytes", "counts"])
 
-    info = staged(chosen.mapInArrow(describe, "id long, row long, node long, n_shingles long, n_bytes long"), "shingle-sets")
+    info = staged(chosen.mapInArrow(describe, "id long, row long, node long, n_shingles long, n_bytes long, counts binary"), "shingle-sets")
     total = info.agg(F.sum("n_bytes")).first()[0] or 0
     buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-total // BUCKET_TEXT))
 
@@ -220,15 +258,18 @@ def similar_documents(docs: DataFrame, percent: int = 80, words: int = 5, id_col
                 yield pa.record_batch([pa.array(node), pa.array([value[a:b].tobytes() for a, b in zip(ends, ends[1:])], pa.binary())], ["node", "members"])
 
     with Scratch() as scratch:
-        runs = scratch(met.groupBy("bucket").applyInArrow(_shared(percent), "hash long, node long, size int, position int"), "prefix-runs")
+        run = "hash long, node long, size int, position int"
+        bucket = F.pmod(F.xxhash64("hash"), F.lit(buckets))
+        met = scratch(met.groupBy("bucket").applyInArrow(_shared(percent), run), "prefix-members")
+        counted = met.join(info.select("node", "counts").dropDuplicates(["node"]), "node").withColumn("bucket", bucket)
+        runs = scratch(counted.groupBy("bucket").applyInArrow(_partnered(percent), run), "prefix-runs")
         # One row of each set that takes part, found by a checksum of its id and text.
         owners = info.join(runs.select("node").distinct(), "node").groupBy("node").agg(F.min("row").alias("row")).select("row")
         sources = docs.select(F.xxhash64(id_column, text_column).alias("row"), F.col(text_column).alias("text")).join(owners, "row").dropDuplicates(["row"])
         sets = scratch(sources.select("text").mapInArrow(gather, "node long, members binary"), "members")
 
         def linked(labelled: DataFrame, centred: bool) -> DataFrame:
-            bucketed = labelled.withColumn("bucket", F.pmod(F.xxhash64("hash"), F.lit(buckets)))
-            pairs = bucketed.groupBy("bucket").applyInArrow(_pairs(percent, centred), "a long, b long").distinct()
+            pairs = labelled.withColumn("bucket", bucket).groupBy("bucket").applyInArrow(_pairs(percent, centred), "a long, b long").distinct()
             x, y = (sets.select(F.col("node").alias(n), F.col("members").alias(m)) for n, m in (("a", "x"), ("b", "y")))
             return pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(_similar(percent), "a long, b long")
 
@@ -238,7 +279,7 @@ def similar_documents(docs: DataFrame, percent: int = 80, words: int = 5, id_col
         rest = linked(labelled.join(mixed.select("hash"), "hash"), False)
         joined = components(first.select(F.col("node").alias("a"), F.col("label").alias("b")).unionByName(rest))
 
-    found = info.join(joined, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    found = info.drop("counts").join(joined, "node", "left").withColumn("label", F.coalesce("label", "node"))
     smallest = found.where("n_shingles > 0").groupBy("label").agg(F.min("id").alias("component_id"))
     full = found.where("n_shingles > 0").join(smallest, "label").select("id", "n_shingles", "component_id")
     empty = found.where("n_shingles = 0").select("id", "n_shingles", F.col("id").alias("component_id"))
