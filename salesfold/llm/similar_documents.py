@@ -207,8 +207,8 @@ def similar_documents(docs: DataFrame, percent: int = 80, words: int = 5, id_col
     buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-total // BUCKET_TEXT))
 
     # Which shingles are common only decides the order, so a bounded list of them changes the cost, never the result.
-    common = texts.mapInArrow(_common(words), "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "hash").limit(COMMON_KEPT).toPandas()
-    hashes, often = common["hash"].to_numpy(np.int64).view(np.uint64), common["n"].to_numpy(np.int64)
+    common = texts.mapInArrow(_common(words), "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "hash").limit(COMMON_KEPT).toArrow()
+    hashes, often = common["hash"].to_numpy().view(np.uint64), common["n"].to_numpy()
     order = np.argsort(hashes)
     met = texts.mapInArrow(_prefixes(words, percent, buckets, hashes[order], often[order]), "bucket int, hashes binary, nodes binary, sizes binary, positions binary")
 
