@@ -169,12 +169,17 @@ def _pairs(percent: int, centred: bool):
     return emit
 
 
-def _similar(percent: int):
+def _similar(percent: int, kind: str):
+    """Pairs similar enough by their members, numbers of type ``kind``.
+
+    Shortened members can only look more alike than whole ones, so no similar pair is lost by them.
+    """
+
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept = []
             for x, y in zip(batch["x"], batch["y"], strict=True):
-                x, y = np.frombuffer(x.as_buffer(), "<u8"), np.frombuffer(y.as_buffer(), "<u8")
+                x, y = np.frombuffer(x.as_buffer(), kind), np.frombuffer(y.as_buffer(), kind)
                 both = np.sort(np.concatenate([x, y]))
                 shared = int((both[1:] == both[:-1]).sum())
                 kept.append(100 * shared >= percent * (len(both) - shared))
@@ -217,20 +222,27 @@ def similar_documents(docs: DataFrame, percent: int = 80, words: int = 5, id_col
             for block in blocks(batch["text"]):
                 _, value, size, node = _sets(block, words)
                 ends = np.concatenate([[0], np.cumsum(size)])
-                yield pa.record_batch([pa.array(node), pa.array([value[a:b].tobytes() for a, b in zip(ends, ends[1:])], pa.binary())], ["node", "members"])
+                whole, short = (pa.array([v[a:b].tobytes() for a, b in zip(ends, ends[1:])], pa.binary()) for v in (value, (value >> np.uint64(48)).astype("<u2")))
+                yield pa.record_batch([pa.array(node), whole, short], ["node", "members", "short"])
 
     with Scratch() as scratch:
         runs = scratch(met.groupBy("bucket").applyInArrow(_shared(percent), "hash long, node long, size int, position int"), "prefix-runs")
         # One row of each set that takes part, found by a checksum of its id and text.
         owners = info.join(runs.select("node").distinct(), "node").groupBy("node").agg(F.min("row").alias("row")).select("row")
         sources = docs.select(F.xxhash64(id_column, text_column).alias("row"), F.col(text_column).alias("text")).join(owners, "row").dropDuplicates(["row"])
-        sets = scratch(sources.select("text").mapInArrow(gather, "node long, members binary"), "members")
+        sets = scratch(sources.select("text").mapInArrow(gather, "node long, members binary, short binary"), "members")
+
+        def compared(pairs: DataFrame, sets: DataFrame, column: str, kind: str) -> DataFrame:
+            x, y = (sets.select(F.col("node").alias(n), F.col(column).alias(m)) for n, m in (("a", "x"), ("b", "y")))
+            return pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(_similar(percent, kind), "a long, b long")
 
         def linked(labelled: DataFrame, centred: bool) -> DataFrame:
             bucketed = labelled.withColumn("bucket", F.pmod(F.xxhash64("hash"), F.lit(buckets)))
             pairs = bucketed.groupBy("bucket").applyInArrow(_pairs(percent, centred), "a long, b long").distinct()
-            x, y = (sets.select(F.col("node").alias(n), F.col("members").alias(m)) for n, m in (("a", "x"), ("b", "y")))
-            return pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(_similar(percent), "a long, b long")
+            # Most pairs of merely related texts fall here, at a quarter of the bytes.
+            likely = scratch(compared(pairs, sets, "short", "<u2"), "likely-pairs")
+            nodes = likely.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+            return compared(likely, sets.join(nodes, "node", "left_semi"), "members", "<u8")
 
         first = components(linked(runs.withColumn("label", F.col("node")), True))
         labelled = runs.join(first, "node", "left").withColumn("label", F.coalesce("label", "node"))
