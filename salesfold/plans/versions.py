@@ -52,3 +52,11 @@ def read_version(spark: SparkSession, path: str, version: int | None = None, sch
 def write_version(df: DataFrame, path: str, version: int) -> None:
     """Write ``df`` as version ``version``, replacing any earlier attempt at it."""
     df.write.mode("overwrite").parquet(version_path(path, version))
+
+
+def keep_newest(spark: SparkSession, path: str, written: list[int], kept: int) -> None:
+    """Delete all but the last ``kept`` of the versions that the caller has ``written`` itself, and forget them."""
+    for version in written[:-kept]:
+        fs, folder = file_system(spark, version_path(path, version))
+        fs.delete(folder, True)
+    del written[:-kept]

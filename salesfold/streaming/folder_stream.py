@@ -20,7 +20,7 @@ from salesfold.operators.revenue import line_revenue
 from salesfold.operators.totals import category_totals
 from salesfold.operators.validation import classify_lines, parse_sales, rejected_lines
 from salesfold.plans import versions
-from salesfold.plans.incremental import TOTALS_SCHEMA
+from salesfold.plans.incremental import KEPT_VERSIONS, TOTALS_SCHEMA
 from salesfold.sources.text_lines import ANY_AGE, stream_lines
 
 
@@ -37,15 +37,20 @@ def start_category_totals(
 
     After micro-batch ``b`` the complete totals table (category, revenue
     unrounded, quantity) is committed as version ``b + 1`` under ``totals_path``;
-    ``latest_totals`` reads the newest one.  The aggregation state lives in the
+    ``latest_totals`` reads the newest one, and a running query keeps the last
+    ``KEPT_VERSIONS`` it has written.  The aggregation state lives in the
     checkpoint, so restarting with the same ``checkpoint_path`` continues where
     the last committed batch ended.
     """
     lines = stream_lines(spark, landing_path, max_files_per_trigger, max_file_age)
     totals = category_totals(line_revenue(parse_sales(classify_lines(lines))))
 
+    written: list[int] = []
+
     def publish(batch: DataFrame, batch_id: int) -> None:
         versions.write_version(batch, totals_path, batch_id + 1)
+        written.append(batch_id + 1)
+        versions.keep_newest(spark, totals_path, written, KEPT_VERSIONS)
 
     writer = (
         totals.writeStream.outputMode("complete")

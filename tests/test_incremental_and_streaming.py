@@ -92,6 +92,8 @@ def test_incremental_runs_count_each_file_once(spark, tmp_path):
     assert as_dict(incremental.incremental_run(spark, landing, state, 1, quarantine_path=quarantine)) == EXPECTED
     processed = sorted((r.file_name, r.n_lines) for r in incremental.processed_files(spark, state).collect())
     assert processed == [("d1.csv", 4), ("d2.csv", 3), ("d3.csv", 2)]
+    runs = {r.file_name: r.run_id for r in incremental.processed_files(spark, state).collect()}
+    assert runs["d2.csv"] == runs["d3.csv"] != runs["d1.csv"]
     rejects = sorted(tuple(r) for r in incremental.read_quarantine(spark, quarantine).collect())
     assert rejects == [("d2.csv", "6,1,c,3.00", "too_few_fields")]
 
@@ -153,3 +155,17 @@ def test_continuous_single_read_stream_and_scheduled_runs_share_state(spark, tmp
     assert as_dict(incremental.incremental_run(spark, landing, state, quarantine_path=quarantine)) == EXPECTED
     rejects = sorted(tuple(r) for r in incremental.read_quarantine(spark, quarantine).collect())
     assert rejects == [("d1.csv", "3,1,a,x,1", "bad_number"), ("d2.csv", "6,1,c,3.00", "too_few_fields")]
+
+
+def test_running_totals_stream_keeps_only_its_newest_tables(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(folder_stream, "KEPT_VERSIONS", 2)
+    landing, totals = str(tmp_path / "landing"), str(tmp_path / "totals")
+    for i, (name, lines) in enumerate(FILES):
+        put(landing, name, lines, mtime=1_000 * (i + 1))
+    query = folder_stream.start_category_totals(spark, landing, totals, str(tmp_path / "state"), max_files_per_trigger=1)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert versions.committed_versions(spark, totals) == [2, 3]
+    assert as_dict(folder_stream.latest_totals(spark, totals)) == EXPECTED
