@@ -78,12 +78,15 @@ def _dictionary(texts: list[bytes]) -> bytes:
         return b"\n".join(texts)[-DICTIONARY_BYTES:] or b"\n" * 8
 
 
-def fit(texts: DataFrame, id_column: str, text_column: str, label_column: str) -> QualityModel:
+def fit(texts: DataFrame, id_column: str, text_column: str, label_column: str, totals: dict[int, int] | None = None) -> QualityModel:
     """Build the dictionaries and fit the curve from labelled texts (label 1: good, 0: bad).
 
     ``SAMPLE`` rows of each class, chosen by a hash of the id, give a stretch of ``SAMPLE_CHARS``
     characters each to the dictionaries; as many others are compressed whole for the curve. Rows with a null
     text or label don't count. With one class only, every text gets about that class's score.
+
+    ``totals`` has the number of labelled texts of each class where ``texts`` is only a sample of them; else the rows
+    are counted. Each class weighs by it, so scores mean the same however few of the rows are sampled.
     """
     rows = texts.select(F.xxhash64(F.col(id_column)).alias("order"), F.col(text_column).alias("text"), F.col(label_column).cast("int").alias("label")).where("text is not null and label in (0, 1)")
     start = F.pmod(F.shiftright("order", 8), F.greatest(F.length("text") - SAMPLE_CHARS, F.lit(1))) + 1
@@ -93,24 +96,37 @@ def fit(texts: DataFrame, id_column: str, text_column: str, label_column: str) -
         own = rows.where((F.col("label") == label) & taught).select("order", F.substring("text", start.cast("int"), F.lit(SAMPLE_CHARS)).alias("text"))
         chosen[label] = [r["text"].encode() for r in own.orderBy("order", "text").limit(SAMPLE).collect()]
     good, bad = _dictionary(chosen[1]), _dictionary(chosen[0])
+    if totals is None:
+        totals = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
     rest = rows.where(~taught)
     held = rest.where("label = 0").orderBy("order").limit(SAMPLE).unionByName(rest.where("label = 1").orderBy("order").limit(SAMPLE))
     kept = _featured(held.select(F.col("label").alias("id"), "text"), good, bad).collect()
     x, y = np.array([r["features"] for r in kept]).reshape(-1, 4), np.array([r["id"] for r in kept], float)
     if not len(x):
         x, y = np.zeros((1, 4)), np.array([0.5])
-    centre, scale = x.mean(0), np.maximum(x.std(0), 1e-3)
-    return QualityModel(good, bad, tuple(centre), tuple(scale), tuple(_logistic(_terms((x - centre) / scale), y)))
+    weight = _class_weights(y, totals)
+    centre = np.average(x, 0, weight)
+    scale = np.maximum(np.sqrt(np.average((x - centre) ** 2, 0, weight)), 1e-3)
+    return QualityModel(good, bad, tuple(centre), tuple(scale), tuple(_logistic(_terms((x - centre) / scale), y, weight)))
+
+
+def _class_weights(y: np.ndarray, totals: dict[int, int]) -> np.ndarray:
+    """A weight for each sampled row, 1 on average, that gives each class its share of ``totals``."""
+    weight = np.ones(len(y))
+    for label, total in totals.items():
+        own = y == label
+        weight[own] = total / max(1, own.sum())
+    return weight / weight.mean()
 
 
-def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.3) -> np.ndarray:
-    """Newton's method for a penalised logistic regression; the classes weigh as they occur."""
+def _logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray, ridge: float = 0.3) -> np.ndarray:
+    """Newton's method for a penalised logistic regression of weighted rows."""
     w = np.zeros(x.shape[1])
     penalty = np.full(x.shape[1], ridge)
     penalty[0] = 1e-3
     for _ in range(30):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + np.diag(penalty), x.T @ (y - p) - penalty * w)
+        step = np.linalg.solve((x * (weight * p * (1 - p))[:, None]).T @ x + np.diag(penalty), x.T @ (weight * (y - p)) - penalty * w)
         w = w + step * min(1, 5 / max(1e-9, np.abs(step).max()))
     return w
 

@@ -69,7 +69,8 @@ def taught_quality_model(spark: SparkSession, sf_dir: str, docs: DataFrame | Non
     labels = read_table(spark, sf_dir, "labels").where(~held_out()).select("doc_id", "quality")
     good, bad = (labels.where(F.col("quality") == q).orderBy(F.xxhash64("doc_id")).limit(2 * SAMPLE) for q in (1, 0))
     chosen = F.broadcast(good.unionByName(bad))  # 4 * SAMPLE ids at most
-    return fit(docs.select("doc_id", "text").join(chosen, "doc_id"), "doc_id", "text", "quality")
+    totals = {r["quality"]: r["count"] for r in labels.where("quality in (0, 1)").groupBy("quality").count().collect()}
+    return fit(docs.select("doc_id", "text").join(chosen, "doc_id"), "doc_id", "text", "quality", totals)
 
 
 def document_quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

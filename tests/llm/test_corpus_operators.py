@@ -137,6 +137,25 @@ def test_quality_scores_hold_out(spark):
     assert kept.columns == labelled.columns and {r.quality for r in kept.collect()} == {1}
 
 
+def test_quality_scores_keep_the_share_of_good_texts_in_small_samples(spark, tmp_path, monkeypatch):
+    from salesfold.llm import quality_model, queries
+
+    rng = np.random.default_rng(2)
+    words = [[f"{mark}{i * 7919 % 1000}" for i in range(40)] for mark in ("river", "stone")]
+    # Classes overlap: a text has words of both kinds, good ones on average more of the first.
+    text = lambda good: " ".join(words[int(rng.random() > share)][rng.integers(40)] for share in [np.clip(rng.normal(0.55 if good else 0.45, 0.1), 0, 1)] for _ in range(80))
+    rows = [(i, text(i % 7 > 0), int(i % 7 > 0)) for i in range(1400)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    labelled.select("doc_id", "text").write.parquet(str(tmp_path / "documents.parquet"))
+    labelled.select("doc_id", "quality").write.parquet(str(tmp_path / "labels.parquet"))
+    for module in (quality_model, queries):
+        monkeypatch.setattr(module, "SAMPLE", 60)
+    models = [queries.taught_quality_model(spark, str(tmp_path)), fit(labelled, "doc_id", "text", "quality")]
+    for model in models:
+        scores = [r.score for r in quality_scores(labelled, model).collect()]
+        assert abs(np.mean(scores) - 6 / 7) < 0.08
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     found = [without_repeats(none), similar_documents(none), judged(none), token_counts(none, tokenizer("piece_bpe_32k.model"), 9), packed_sequences(none, tokenizer("byte_bpe_50k.json"), 0)]
