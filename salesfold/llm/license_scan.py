@@ -2,11 +2,13 @@
 
 A notice of some words lies in a window of at most twice as many shingles, so notice and window have a
 similarity of 0.4 or more even if a fifth of the notice is changed. ``BANDS`` single-value bands then miss it
-once in 3,000 times. What the bands retrieve is checked shingle by shingle.
+once in 3,000 times. What the bands retrieve is checked shingle by shingle. Notices of related licences are
+largely the same words, so of several that match one place only the fullest counts.
 """
 
 from __future__ import annotations
 
+from collections import OrderedDict
 from collections.abc import Iterator
 
 import numpy as np
@@ -60,8 +62,19 @@ class Templates:
         self.least = np.array([[_band(own, b).min() for b in range(BANDS)] for own in self.sets], np.uint64)
 
 
+def _shortest(places: np.ndarray, values: np.ndarray) -> tuple[int, int]:
+    """First and last place of the shortest stretch that has every distinct value."""
+    total, latest, best = len(np.unique(values)), OrderedDict(), (int(places[0]), int(places[-1]))
+    for place, value in zip(places.tolist(), values.tolist(), strict=True):
+        latest[value] = place
+        latest.move_to_end(value)
+        if len(latest) == total and place - (first := next(iter(latest.values()))) < best[1] - best[0]:
+            best = first, place
+    return best
+
+
 def _scan(block: Block, templates: Templates) -> list[tuple[int, int, float, int, int]]:
-    """(row, template, containment, first word, words) of the notices in a block, the fullest of each kind."""
+    """(row, template, containment, first word, words) of the notices in a block, the fullest of each licence."""
     every, row, number = _shingles(block)
     if not len(every):
         return []
@@ -78,16 +91,34 @@ def _scan(block: Block, templates: Templates) -> list[tuple[int, int, float, int
             at = np.minimum(np.searchsorted(values[order], least[fresh]), len(own) - 1)
             for place in fresh[values[order][at] == least[fresh]].tolist():
                 near.update((place // window, int(t), window) for t in own[values == least[place]])
-    found: dict[tuple[int, str], tuple[int, int, float, int, int]] = {}
+    matches: dict[tuple[int, int, int, int], float] = {}
     for cell, template, window in sorted(near):
         begin, end = max(0, (cell - 1) * window), min(len(every), (cell + 3) * window)
         hits = begin + np.flatnonzero(np.isin(every[begin:end], templates.sets[template]))
         for r in np.unique(row[hits][row[hits] >= 0]).tolist():
             own = hits[row[hits] == r]
             share = len(np.unique(every[own])) / len(templates.sets[template])
-            key = (r, templates.names[template])
-            if share >= CONTAINED and (key not in found or (share, len(templates.sets[template])) > (found[key][2], len(templates.sets[found[key][1]]))):
-                found[key] = (r, template, share, int(number[own[0]]), int(number[own[-1]] - number[own[0]]) + SHINGLE)
+            if share >= CONTAINED:
+                first, last = _shortest(own, every[own])
+                matches[r, template, first, last + SHINGLE] = share
+
+    def rank(match: tuple[int, int, int, int]) -> tuple[float, bool, int, int]:
+        """Fullest first; of equal ones those in one piece, then the longest."""
+        _, template, first, end = match
+        size = len(templates.sets[template])
+        return -matches[match], end - first > 1.5 * (size + SHINGLE), -size, first
+
+    found: dict[tuple[int, str], tuple[int, int, float, int, int]] = {}
+    taken, owner = [], np.full(len(every) + SHINGLE, -1)
+    for match in sorted(matches, key=rank):
+        r, template, first, end = match
+        name, place = templates.names[template], owner[first:end]
+        rivals = zip(*(x.tolist() for x in np.unique(place[place >= 0], return_counts=True)), strict=True)
+        if any(taken[k][0] != name and 2 * shared > min(end - first, taken[k][1]) for k, shared in rivals):
+            continue
+        place[place < 0] = len(taken)
+        taken.append((name, end - first))
+        found.setdefault((r, name), (r, template, matches[match], int(number[first]), end - first))
     return list(found.values())
 
 
@@ -96,7 +127,8 @@ def license_notices(docs: DataFrame, notices: dict[str, list[str]] = NOTICES, id
 
     ``license``; ``containment``, the share of the notice's five-word shingles found together (0.8 or more);
     ``first_word`` and ``n_words``, where they lie, counted in words of letters and digits. A-Z count as a-z and
-    punctuation doesn't count. Notices need five words.
+    punctuation doesn't count. Notices need five words. Where notices of several licences match the same
+    words, only the licence with the highest containment has a row.
 
     A null or empty text has no row. Null ids are kept; repeated rows give repeated results.
     """

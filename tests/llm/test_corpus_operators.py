@@ -119,6 +119,21 @@ def test_license_notices(spark):
     assert [(r.doc_id, r.license) for r in license_notices(docs).collect()] == [(1, "Apache-2.0")]
 
 
+def test_related_licenses_keep_their_own_names(spark):
+    from salesfold.llm.license_texts import NOTICES
+
+    cases = [(name, text) for name, texts in NOTICES.items() for text in texts]
+    gnu = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version. "
+    cases += [("GPL-2.0", gnu.format("", 2)), ("LGPL-3.0", gnu.format("Lesser ", 3)), ("AGPL-3.0", gnu.format("Affero ", 3))]
+    cases += [("GPL-2.0 LGPL-3.0", gnu.format("", 2) + gnu.format("Lesser ", 3)), ("Apache-2.0 MIT", "Released under the MIT License. Licensed under the Apache License, Version 2.0.")]
+    docs = spark.createDataFrame([(i, f"Some words before. {text} And some after.") for i, (_, text) in enumerate(cases)], "doc_id long, text string")
+    got = {}
+    for r in license_notices(docs).collect():
+        got.setdefault(r.doc_id, []).append(r.license)
+    assert [" ".join(sorted(got.get(i, []))) for i in range(len(cases))] == [name for name, _ in cases]
+    assert {"GPL-2.0", "LGPL-2.1", "AGPL-3.0", "ISC", "CC0-1.0", "Unlicense", "EPL-2.0", "CC-BY-ND-4.0", "CC-BY-NC-SA-4.0", "CC-BY-NC-ND-4.0"} <= set(NOTICES)
+
+
 def test_quality_rules_keep_prose(spark, docs):
     got = {r.doc_id: r for r in judged(docs).collect()}
     assert [got[i].n_words for i in (0, 1, 2, 3)] == [0, 0, 0, 2] and got[0].base_failed and got[9].kept
