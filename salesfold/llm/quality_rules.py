@@ -25,7 +25,7 @@ MAX_REPEATED_PERCENT = 20
 #: Share of a group's texts that the estimate rests on, and rounds of choosing them anew.
 CORE = 0.75
 ROUNDS = 4
-#: A group with fewer texts is judged with all texts of its language, or with all texts.
+#: The texts of a smaller group are compared with all texts of their language, or with all texts.
 MIN_GROUP = 200
 #: Squared distance beyond which a text goes: a normal point in four dimensions exceeds it once in 100,000.
 CUTOFF = 28.5
@@ -133,8 +133,11 @@ def _estimate(tables: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["cell", "centre", "inverse"])
 
 
-def outlier_distances(points: DataFrame, cell: str, dims: list[str]) -> DataFrame:
-    """Add ``distance``: squared Mahalanobis distance to the core of each point's group.
+def outlier_distances(points: DataFrame, cell: str, cells: str, dims: list[str]) -> DataFrame:
+    """Add ``distance``: squared Mahalanobis distance to the core of the group that the column ``cell`` names.
+
+    The array ``cells`` names all groups that the point belongs to; a group's core is chosen from all its points,
+    also from those that are themselves compared with another group.
 
     The core begins as the points nearest to the group's medians. Then, ``ROUNDS`` times, its
     mean and covariance are taken from sums over all tasks and the nearest ``CORE`` of the group become
@@ -142,8 +145,9 @@ def outlier_distances(points: DataFrame, cell: str, dims: list[str]) -> DataFram
     """
     p = len(dims)
     pairs = [(i, j) for i in range(p) for j in range(i, p)]
-    middle = points.groupBy(cell).agg(*(F.percentile_approx(d, 0.5, 1000).alias(f"m{i}") for i, d in enumerate(dims)))
-    near = points.join(middle, cell)
+    members = points.select(F.explode(cells).alias(cell), *dims)
+    middle = members.groupBy(cell).agg(*(F.percentile_approx(d, 0.5, 1000).alias(f"m{i}") for i, d in enumerate(dims)))
+    near = members.join(middle, cell)
     near = near.withColumn("distance", reduce(Column.__add__, [F.pow((F.col(d) - F.col(f"m{i}")) / s, F.lit(2)) for i, (d, s) in enumerate(zip(dims, LEAST_SPREAD, strict=True))]))
     near = near.drop(*(f"m{i}" for i in range(p)))
     for _ in range(ROUNDS):
@@ -152,8 +156,8 @@ def outlier_distances(points: DataFrame, cell: str, dims: list[str]) -> DataFram
         fitted = staged(sums.mapInPandas(_estimate, "cell string, centre array<double>, inverse array<double>"), "core").withColumnRenamed("cell", cell)
         off = [F.col(d) - F.col("centre")[i] for i, d in enumerate(dims)]
         distance = reduce(Column.__add__, [off[i] * off[j] * F.col("inverse")[i * p + j] * (1 if i == j else 2) for i, j in pairs])
-        near = points.join(fitted, cell).withColumn("distance", distance).drop("centre", "inverse")
-    return near
+        near = members.join(fitted, cell).withColumn("distance", distance)
+    return points.join(fitted, cell).withColumn("distance", distance).drop("centre", "inverse")
 
 
 def judged(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", groups: tuple[str, str] = ("lang", "source")) -> DataFrame:
@@ -161,8 +165,8 @@ def judged(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text"
 
     ``base_failed``: fewer than ``MIN_WORDS`` words, or more than ``MAX_REPEATED_PERCENT`` of them repeated.
     ``kept``: passed that and lies within ``CUTOFF`` of the core of its group. Groups are pairs of the two
-    ``groups`` columns (a null is a value like any other); small ones are judged within the first
-    column's group, or with all. A null or empty text has no words and fails. Null and repeated
+    ``groups`` columns (a null is a value like any other); texts of small ones are compared with
+    all texts that share the first column's value, or with all texts. A null or empty text has no words and fails. Null and repeated
     ids are kept as they are. An empty table gives an empty result.
     """
     counted = staged(text_counts(docs, [id_column, *groups], text_column).toDF("id", "outer", "inner", *COUNTS), "text-counts")
@@ -171,12 +175,16 @@ def judged(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text"
     whole, outer = (F.to_json(F.struct(*(F.col(c).cast("string").alias(c) for c in cs))) for cs in (["outer", "inner"], ["outer"]))
     counted = counted.withColumns({"pair": whole, "first": outer})
     sizes = counted.where("not base_failed").groupBy("pair", "first").count()
-    outer_sizes = sizes.groupBy("first").agg(F.sum("count").alias("outer_count"))
-    cell = F.when(F.col("count") >= MIN_GROUP, F.col("pair")).when(F.col("outer_count") >= MIN_GROUP, F.col("first")).otherwise("all")
-    cells = sizes.join(outer_sizes, "first").select("pair", cell.alias("cell"))
+    outer_sizes = sizes.groupBy("first").agg(F.sum("count").alias("outer_count"), F.min("count").alias("least"))
+    least_outer = outer_sizes.agg(F.min("outer_count").alias("least_outer"))
+    own, wider = F.col("count") >= MIN_GROUP, F.col("outer_count") >= MIN_GROUP
+    cell = F.when(own, F.col("pair")).when(wider, F.col("first")).otherwise("all")
+    # A wider group is estimated only where a small one needs it, but then from all its texts.
+    levels = (F.when(own, F.col("pair")), F.when(wider & (F.col("least") < MIN_GROUP), F.col("first")), F.when(F.col("least_outer") < MIN_GROUP, "all"))
+    cells = sizes.join(outer_sizes, "first").crossJoin(F.broadcast(least_outer)).select("pair", cell.alias("cell"), F.array_compact(F.array(*levels)).alias("cells"))
     dims = [f"x{i}" for i in range(4)]
     points = counted.join(cells, "pair", "left").withColumns(dict(zip(dims, statistics(), strict=True))).drop("pair", "first")
-    measured = outlier_distances(points.where("not base_failed"), "cell", dims).withColumn("kept", F.col("distance") <= CUTOFF)
+    measured = outlier_distances(points.where("not base_failed"), "cell", "cells", dims).withColumn("kept", F.col("distance") <= CUTOFF)
     rest = points.where("base_failed").withColumns({"distance": F.lit(None).cast("double"), "kept": F.lit(False)})
     columns = ["id", *COUNTS, "base_failed", "kept", "distance"]
     return measured.select(columns).unionByName(rest.select(columns)).withColumnRenamed("id", id_column)

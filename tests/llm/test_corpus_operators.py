@@ -140,6 +140,19 @@ def test_quality_rules_keep_prose(spark, docs):
     assert all(got[i].n_words == len(re.findall(r"[^\x20\x09-\x0D]+", t or "")) for i, t in enumerate(TEXTS))
 
 
+def prose(rng, n):
+    return " ".join("".join(rng.choice(list("abcdefgh"), rng.integers(3, 8))) for _ in range(n))
+
+
+def test_quality_rules_compare_rare_sources_with_their_language(spark):
+    rng = np.random.default_rng(3)
+    rows = [(i, prose(rng, 90), "en", "large") for i in range(300)]
+    rows += [(300 + i, " ".join(w + " ## $$ ||" for w in prose(rng, 40).split()), "en", "junk") for i in range(30)]
+    rows += [(330, rows[300][1], "fr", "lone"), (331, prose(rng, 90), "fr", "lone too")]
+    got = judged(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).where("not base_failed").collect()
+    assert len(got) == len(rows) and all(r.kept == (r.doc_id < 300 or r.doc_id == 331) for r in got)
+
+
 def test_quality_scores_hold_out(spark):
     rng = np.random.default_rng(1)
     prose = lambda mark: " ".join(rng.choice(["the", "river", "stone", "light", "under", "walks"]) + mark for _ in range(80))
