@@ -30,7 +30,10 @@ MIN_GROUP = 200
 #: Squared distance beyond which a text goes: a normal point in four dimensions exceeds it once in 100,000.
 CUTOFF = 28.5
 #: Spread that each statistic has at least, so that a group of nearly equal texts rejects none for a trifle.
-LEAST_SPREAD = (0.08, 0.12, 0.08, 0.12)
+#: Where texts commonly scatter more around their group's median, that is the least instead.
+LEAST_SPREAD = (0.05, 0.08, 0.08, 0.08)
+#: Typical words added to each text, so that a short one doesn't stand out by chance.
+ADDED_WORDS = 20
 
 _SYMBOL = np.zeros(256, np.int64)
 _SYMBOL[list(b"#*$%&|<>")] = 1
@@ -110,27 +113,30 @@ def _in_row_twice(row: np.ndarray, value: np.ndarray) -> np.ndarray:
 
 
 def statistics() -> list[Column]:
-    """Word length, symbols, repeated lines and repeated words per word, on scales where typical texts scatter evenly.
+    """Word length, symbols, repeated lines and repeated words per word, on scales where typical texts scatter evenly."""
+    n = F.col("n_words") + ADDED_WORDS
+    return [F.log((F.col("word_chars") + 5 * ADDED_WORDS) / n), *(F.sqrt(F.col(c) / n) for c in ("n_symbols", "n_dup_lines", "n_repeat_words"))]
 
-    Fifty typical words are added to each text, so that a short one doesn't stand out by chance.
-    """
-    n = F.col("n_words") + 50
-    return [F.log((F.col("word_chars") + 250) / n), *(F.sqrt(F.col(c) / n) for c in ("n_symbols", "n_dup_lines", "n_repeat_words"))]
 
+def _estimate(least: np.ndarray):
+    """Centre and inverse covariance of each group from its sums; in no direction is the spread below ``least``."""
+    p = len(least)
+
+    def emit(tables: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for table in tables:
+            rows = []
+            for r in table.itertuples(index=False):
+                n, first, second = r[1], np.array(r[2 : 2 + p]), np.zeros((p, p))
+                second[np.triu_indices(p)] = r[2 + p :]
+                second = second + np.triu(second, 1).T
+                # The core holds only the inner points; a normal group's covariance is about 1.6 times the core's.
+                spread = 1.6 * (second / n - np.outer(first / n, first / n))
+                size, axes = np.linalg.eigh(spread / np.outer(least, least))
+                inverse = (axes / np.maximum(size, 1)) @ axes.T / np.outer(least, least)
+                rows.append((r[0], (first / n).tolist(), inverse.ravel().tolist()))
+            yield pd.DataFrame(rows, columns=["cell", "centre", "inverse"])
 
-def _estimate(tables: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Centre and inverse covariance of each group from its sums."""
-    p = len(LEAST_SPREAD)
-    for table in tables:
-        rows = []
-        for r in table.itertuples(index=False):
-            n, first, second = r[1], np.array(r[2 : 2 + p]), np.zeros((p, p))
-            second[np.triu_indices(p)] = r[2 + p :]
-            second = second + np.triu(second, 1).T
-            spread = second / n - np.outer(first / n, first / n)
-            # The core holds only the inner points; a normal group's covariance is about 1.6 times the core's.
-            rows.append((r[0], (first / n).tolist(), np.linalg.inv(1.6 * spread + np.diag(np.square(LEAST_SPREAD))).ravel().tolist()))
-        yield pd.DataFrame(rows, columns=["cell", "centre", "inverse"])
+    return emit
 
 
 def outlier_distances(points: DataFrame, cell: str, cells: str, dims: list[str]) -> DataFrame:
@@ -148,12 +154,15 @@ def outlier_distances(points: DataFrame, cell: str, cells: str, dims: list[str])
     members = points.select(F.explode(cells).alias(cell), *dims)
     middle = members.groupBy(cell).agg(*(F.percentile_approx(d, 0.5, 1000).alias(f"m{i}") for i, d in enumerate(dims)))
     near = members.join(middle, cell)
-    near = near.withColumn("distance", reduce(Column.__add__, [F.pow((F.col(d) - F.col(f"m{i}")) / s, F.lit(2)) for i, (d, s) in enumerate(zip(dims, LEAST_SPREAD, strict=True))]))
+    # 1.48 times the median distance from the median is a normal group's standard deviation.
+    usual = near.agg(*(1.48 * F.percentile_approx(F.abs(F.col(d) - F.col(f"m{i}")), 0.5, 1000) for i, d in enumerate(dims))).first()
+    least = np.array([max(s, u or 0) for s, u in zip(LEAST_SPREAD, usual, strict=True)])
+    near = near.withColumn("distance", reduce(Column.__add__, [F.pow((F.col(d) - F.col(f"m{i}")) / s, F.lit(2)) for i, (d, s) in enumerate(zip(dims, least.tolist(), strict=True))]))
     near = near.drop(*(f"m{i}" for i in range(p)))
     for _ in range(ROUNDS):
         core = near.join(near.groupBy(cell).agg(F.percentile_approx("distance", CORE, 1000).alias("edge")), cell).where("distance <= edge")
         sums = core.groupBy(F.col(cell).alias("cell")).agg(F.count("*").alias("n"), *(F.sum(d) for d in dims), *(F.sum(F.col(dims[i]) * F.col(dims[j])) for i, j in pairs))
-        fitted = staged(sums.mapInPandas(_estimate, "cell string, centre array<double>, inverse array<double>"), "core").withColumnRenamed("cell", cell)
+        fitted = staged(sums.mapInPandas(_estimate(least), "cell string, centre array<double>, inverse array<double>"), "core").withColumnRenamed("cell", cell)
         off = [F.col(d) - F.col("centre")[i] for i, d in enumerate(dims)]
         distance = reduce(Column.__add__, [off[i] * off[j] * F.col("inverse")[i * p + j] * (1 if i == j else 2) for i, j in pairs])
         near = members.join(fitted, cell).withColumn("distance", distance)

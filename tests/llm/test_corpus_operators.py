@@ -153,6 +153,13 @@ def test_quality_rules_compare_rare_sources_with_their_language(spark):
     assert len(got) == len(rows) and all(r.kept == (r.doc_id < 300 or r.doc_id == 331) for r in got)
 
 
+def test_quality_rules_reject_texts_with_many_symbols(spark):
+    rng = np.random.default_rng(4)
+    rows = [(i, prose(rng, 74)) for i in range(250)] + [(250, prose(rng, 74).replace(" ", "# ", 28))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "'en' as lang", "'web' as source")
+    assert [r.doc_id for r in judged(docs).where("not base_failed and not kept").collect()] == [250]
+
+
 def test_quality_scores_hold_out(spark):
     rng = np.random.default_rng(1)
     prose = lambda mark: " ".join(rng.choice(["the", "river", "stone", "light", "under", "walks"]) + mark for _ in range(80))
