@@ -114,6 +114,16 @@ def test_page_text(spark):
     assert {r.page_id: (r.text, r.n_chars) for r in page_texts(pages).collect()} == {1: ("T&t\none two three\nend", 21), 2: ("", 0)}
 
 
+def test_copied_pages_without_an_article_element_keep_their_text(spark):
+    copied = "<p>A long story that several pages of this host have word for word.</p><p>Its end.</p>"
+    bodies = [copied + f"<p>offer {i}</p>" for i in range(3)] + [f"<p>Another text, number {i}, which only this page has.</p>" for i in range(4)]
+    rows = [(i, f"http://b.example/{i}", f"<p>All topics</p>{body}") for i, body in enumerate(bodies)]
+    rows += [(10 + i, None, f"<p>Same words</p><p>and some others {i}</p>") for i in range(3)]
+    got = {r.page_id: r.text for r in page_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got[0] == "A long story that several pages of this host have word for word.\nIts end.\noffer 0"
+    assert got[5] == "Another text, number 2, which only this page has." and got[10] == "Same words\nand some others 0"
+
+
 def test_license_notices(spark):
     docs = spark.createDataFrame([(1, "Text. Licensed under the apache license, version 2.0"), (2, "free text"), (3, None)], "doc_id long, text string")
     assert [(r.doc_id, r.license) for r in license_notices(docs).collect()] == [(1, "Apache-2.0")]
