@@ -16,7 +16,7 @@ from salesfold.llm.packing import packed_sequences
 from salesfold.llm.quality_model import good_texts
 from salesfold.llm.queries import GOOD_FROM, REPEATED_BYTES, SEQUENCE_TOKENS, taught_quality_model
 from salesfold.llm.repeated_passages import without_repeats
-from salesfold.llm.similar_documents import similar_documents
+from salesfold.llm.similar_documents import without_similar
 from salesfold.llm.staging import staged
 from salesfold.sources.tables import read_table
 
@@ -27,9 +27,8 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of similar ones: that with the smallest id. One without an id stays."""
-    others = similar_documents(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of similar ones: that with the smallest id. Documents without words stay."""
+    return without_similar(docs)
 
 
 def unrepeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

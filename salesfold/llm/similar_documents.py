@@ -198,6 +198,31 @@ def similar_documents(docs: DataFrame, percent: int = 80, words: int = 5, id_col
     A null or empty text, or one without words, is linked with nothing and is its own component. Null ids take part, and
     a component of null ids alone has a null ``component_id``. Repeated ids are kept, a row each.
     """
+    found = _labelled(docs, percent, words, id_column, text_column)
+    smallest = found.where("n_shingles > 0").groupBy("label").agg(F.min("id").alias("component_id"))
+    full = found.where("n_shingles > 0").join(smallest, "label").select("id", "n_shingles", "component_id")
+    empty = found.where("n_shingles = 0").select("id", "n_shingles", F.col("id").alias("component_id"))
+    return full.unionByName(empty).withColumnRenamed("id", id_column)
+
+
+def without_similar(docs: DataFrame, percent: int = 80, words: int = 5, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """One row of each component of ``similar_documents``, with all columns, and every row without words.
+
+    The row with the smallest id stays, one with a null id only where no other is; of equal ids, that with the smallest
+    checksum of id and text. Of rows with equal id and text one stays. Only such repeated rows are shuffled with their text.
+    """
+    found = _labelled(docs, percent, words, id_column, text_column).where("n_shingles > 0")
+    rows = found.groupBy("label", "id", "row").count()
+    first = rows.groupBy("label").agg(F.min(F.struct(F.col("id").isNull(), "id", "row"))["row"].alias("first"))
+    changed = staged(rows.join(first, "label").where("row != first or count > 1").select(F.col("row").alias("_row"), (F.col("row") == F.col("first")).alias("_first")), "similar-rows")
+    keyed = docs.withColumn("_row", F.xxhash64(id_column, text_column))
+    single = keyed.join(changed, "_row", "left_anti")
+    repeated = keyed.join(changed.where("_first"), "_row", "left_semi").dropDuplicates(["_row"])
+    return single.unionByName(repeated).select(docs.columns)
+
+
+def _labelled(docs: DataFrame, percent: int, words: int, id_column: str, text_column: str) -> DataFrame:
+    """Per row: ``id``, ``row`` (a checksum of id and text), ``n_shingles`` and the ``label`` of its component."""
     texts = docs.select(F.col(text_column).alias("text"))
     chosen = docs.select(F.col(id_column).cast("long").alias("id"), F.xxhash64(id_column, text_column).alias("row"), F.col(text_column).alias("text"))
 
@@ -250,8 +275,4 @@ def similar_documents(docs: DataFrame, percent: int = 80, words: int = 5, id_col
         rest = linked(labelled.join(mixed.select("hash"), "hash"), False)
         joined = components(first.select(F.col("node").alias("a"), F.col("label").alias("b")).unionByName(rest))
 
-    found = info.join(joined, "node", "left").withColumn("label", F.coalesce("label", "node"))
-    smallest = found.where("n_shingles > 0").groupBy("label").agg(F.min("id").alias("component_id"))
-    full = found.where("n_shingles > 0").join(smallest, "label").select("id", "n_shingles", "component_id")
-    empty = found.where("n_shingles = 0").select("id", "n_shingles", F.col("id").alias("component_id"))
-    return full.unionByName(empty).withColumnRenamed("id", id_column)
+    return info.join(joined, "node", "left").withColumn("label", F.coalesce("label", "node"))

@@ -14,7 +14,7 @@ from salesfold.llm.page_text import page_texts
 from salesfold.llm.quality_model import fit, good_texts, quality_scores
 from salesfold.llm.quality_rules import judged
 from salesfold.llm.repeated_passages import without_repeats
-from salesfold.llm.similar_documents import similar_documents
+from salesfold.llm.similar_documents import similar_documents, without_similar
 from salesfold.llm.suffix_sort import suffix_order
 from salesfold.llm.token_counts import token_counts
 from salesfold.llm.token_files import look_up, read_token_files, write_token_files
@@ -68,6 +68,13 @@ def test_similar_documents(docs):
     assert got[6][1] == 6 and got[11][1] == 11
 
 
+def test_one_row_of_each_similar_group_stays(spark):
+    a, b, c, d = (" ".join(f"{mark}{i}" for i in range(60)) for mark in "abcd")
+    rows = [(1, a), (1, a), (2, a + " more"), (2, b), (None, c), (None, c), (None, c + " more"), (None, d), (5, d), (6, None), (6, None)]
+    got = without_similar(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, (r.text or "-")[0]) for r in got) == [(0, "c"), (1, "a"), (2, "b"), (5, "d"), (6, "-"), (6, "-")]
+
+
 def test_token_counts_equal_the_library(docs):
     import sentencepiece
 
