@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesfold.llm.contamination import contaminated
+from salesfold.llm.language_id import fit_languages, languages
 from salesfold.llm.license_scan import license_notices
 from salesfold.llm.packing import packed_sequences
 from salesfold.llm.page_text import page_texts
@@ -102,3 +103,15 @@ def page_main_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_license_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which documents hold which licence notices."""
     return license_notices(read_table(spark, sf_dir, "documents"))
+
+
+def languages_held_out() -> Column:
+    """A quarter of the documents, by a checksum of their id: their languages are never learnt from."""
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The language of every document."""
+    docs = read_table(spark, sf_dir, "documents")
+    found = languages(docs, fit_languages(docs.where(~languages_held_out())))
+    return found.select("doc_id", languages_held_out().alias("held_out"), "lang_pred", "score", "accepted")
