@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from salesfold.llm.staging import staged
 from salesfold.llm.stream_positions import with_stream_start
 from salesfold.llm.textbytes import blocks
-from salesfold.llm.tokenizing import ENCODED_BYTES, encoder
+from salesfold.llm.tokenizing import ENCODED_BYTES, encoder, release_encoders
 
 PIECES = "start long, length long, ids binary, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
@@ -63,6 +63,7 @@ def packed_sequences(docs: DataFrame, tokenizer: str, end_id: int, length: int =
     stream = with_stream_start(staged(tokenized(docs, tokenizer, end_id, id_column, text_column), "token-ids"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_encoders()  # all texts are encoded by now
         for batch in batches:
             if not len(batch):
                 continue

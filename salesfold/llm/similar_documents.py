@@ -27,7 +27,7 @@ from salesfold.llm.textbytes import Block, blocks, lowered, mix, text_shingles
 
 #: A shingle is reported as common when so many of the texts counted at once have it; the most common ones are remembered.
 COMMON_IN_SOME = 2
-COUNTED_AT_ONCE = 4_000_000
+COUNTED_AT_ONCE = 500_000
 COMMON_KEPT = 500_000
 #: A run of more sets than this is kept whole; in a shorter one, those that fit no other are left out at once.
 SHORT_RUN = 1000

@@ -7,6 +7,7 @@ keeps what it has encoded, up to ``KEPT_STRETCHES``.
 
 from __future__ import annotations
 
+import gc
 import os
 import re
 from array import array
@@ -154,3 +155,10 @@ class TextEncoder:
 def encoder(path: str) -> TextEncoder:
     """The worker process's encoder for a tokenizer file."""
     return TextEncoder(path)
+
+
+def release_encoders() -> None:
+    """Free what encoders have kept in this worker process, which later jobs use again."""
+    encoder.cache_clear()
+    gc.collect()
+    pa.default_memory_pool().release_unused()
