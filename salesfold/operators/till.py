@@ -56,3 +56,18 @@ def reconcile_feeds(file_revenue: DataFrame, till_revenue: DataFrame) -> DataFra
         "file_quantity", "till_quantity",
         (F.col("file_quantity") - F.col("till_quantity")).alias("quantity_diff"),
     )
+
+
+def match_feed_lines(file_sales: DataFrame, till_sales: DataFrame) -> DataFrame:
+    """Single sales of both feeds paired off by product, category, price and quantity.
+
+    Both inputs have these four columns, a row per sale.  Each sale has one partner at most, so of ``n`` and ``m`` equal
+    ones the smaller number is ``matched``; the rest is ``file_only`` or ``till_only``.  Equal sales are counted in each
+    task before the shuffle, so one that is repeated a million times is one row there.
+    """
+    key = ["product_id", "category", "price", "quantity"]
+    one, none = F.lit(1).cast("bigint"), F.lit(0).cast("bigint")
+    both = file_sales.select(*key, one.alias("f"), none.alias("t")).unionByName(till_sales.select(*key, none.alias("f"), one.alias("t")))
+    counts = both.groupBy(*key).agg(F.sum("f").alias("f"), F.sum("t").alias("t"))
+    matched = F.least("f", "t")
+    return counts.select(*key, matched.alias("matched"), (F.col("f") - matched).alias("file_only"), (F.col("t") - matched).alias("till_only"))

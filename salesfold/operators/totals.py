@@ -123,3 +123,18 @@ def best_sellers(line_totals: DataFrame, n: int = 10) -> DataFrame:
     place = F.row_number().over(Window.partitionBy("category").orderBy(F.desc("revenue"), "product_id"))
     ranked = products.withColumn("pos", place).where(F.col("pos") <= n)
     return ranked.select("category", F.col("pos").cast("bigint").alias("pos"), "product_id", "revenue", "quantity")
+
+
+def sales_rollup(line_totals: DataFrame, files: DataFrame) -> DataFrame:
+    """Revenue and units by business day, source and category, with subtotals for every combination of them.
+
+    ``files`` gives ``source`` per file.  ``by_day``, ``by_source`` and ``by_category`` tell what a row is split by; a column
+    that it isn't split by is NULL, as are unknown days and sources.  Lines are totalled by all three first, so only those
+    totals are multiplied by the eight combinations.  Revenue is rounded to cents after summing.
+    """
+    keys = {"by_day": "business_day", "by_source": "source", "by_category": "category"}
+    known = file_category_totals(line_totals).join(files.select("file_name", "source"), "file_name", "left")
+    finest = category_totals(known.withColumn("business_day", business_day(F.col("file_name"))), keys=tuple(keys.values()))
+    split = [(F.grouping(key) == 0).alias(flag) for flag, key in keys.items()]
+    cube = finest.cube(*keys.values()).agg(*split, round_cents(F.sum("revenue")).alias("revenue"), F.sum("quantity").alias("quantity"))
+    return cube.select(*keys, *keys.values(), "revenue", "quantity")

@@ -12,10 +12,13 @@ from pyspark.sql import functions as F
 from salesfold.operators.duplicates import resent_files
 from salesfold.operators.ordering import sort_by_revenue
 from salesfold.operators.revenue import line_revenue, typed_line_revenue
-from salesfold.operators.till import conflicting_rows, current_rows, latest_rows, reconcile_feeds
-from salesfold.operators.totals import best_sellers, category_totals, late_file_restatements
+from salesfold.operators.prices import daily_price_summaries, price_slips, price_spread
+from salesfold.operators.till import conflicting_rows, current_rows, latest_rows, match_feed_lines, reconcile_feeds
+from salesfold.operators.totals import best_sellers, category_totals, late_file_restatements, sales_rollup
+from salesfold.operators.typos import category_typos
+from salesfold.operators.uploads import missing_uploads
 from salesfold.operators.validation import VALID, classify_lines, parse_sales
-from salesfold.plans import versions
+from salesfold.plans import sales_table, versions
 from salesfold.plans.table_queries import table_lines
 from salesfold.session import shared_path
 from salesfold.sources.tables import read_table
@@ -64,9 +67,63 @@ def table_late_file_restatements(spark: SparkSession, tables_dir: str) -> DataFr
 
 def table_best_sellers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten products that bring in most revenue in each category."""
+    return best_sellers(line_revenue(finished_product_sales(spark, tables_dir).drop("file_name", "line_no")))
+
+
+def finished_product_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid lines of finished uploads with their ``product_id``, the second field as written."""
     valid = classify_lines(finished_lines(spark, tables_dir)).where(F.col("outcome") == VALID)
     product = F.substring_index(F.substring_index("line", ",", 2), ",", -1)
-    return best_sellers(line_revenue(valid.select("category", "price", "quantity", product.alias("product_id"))))
+    return valid.select("file_name", "line_no", product.alias("product_id"), "category", "price", "quantity")
+
+
+def table_sales_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue and units by day, till group and category, with all subtotals."""
+    return sales_rollup(finished_revenue(spark, tables_dir), read_table(spark, tables_dir, "landed_files"))
+
+
+def table_missing_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stretches of business days for which a till group sent nothing."""
+    return missing_uploads(read_table(spark, tables_dir, "landed_files"))
+
+
+def table_feed_line_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which single sales both feeds have, and which only one."""
+    till = read_table(spark, tables_dir, "pos_sales").where("price is not null and quantity is not null")
+    named = till.withColumns({"product_id": F.coalesce(F.col("product_id").cast("string"), F.lit("")), "category": F.coalesce("category", F.lit(""))})
+    return match_feed_lines(finished_product_sales(spark, tables_dir), named)
+
+
+def table_price_slips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales priced far from their product's usual price."""
+    return price_slips(finished_product_sales(spark, tables_dir).select("file_name", "line_no", "product_id", "price"))
+
+
+def table_daily_price_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The price spread of each category and month, from stored daily summaries."""
+    path = shared_path(spark, "price-summaries")
+    daily_price_summaries(parse_sales(finished_lines(spark, tables_dir))).write.parquet(path)
+    monthly = spark.read.parquet(path).withColumn("month", F.trunc("business_day", "month"))
+    return price_spread(monthly, keys=("month", "category"))
+
+
+def table_category_typos(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Category names that are probably typing errors of a common one."""
+    return category_typos(parse_sales(finished_lines(spark, tables_dir)))
+
+
+def table_sales_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All finished sales files loaded into a new sales table, read back from it."""
+    path = shared_path(spark, "sales")
+    sales_table.load_sales(finished_lines(spark, tables_dir), read_table(spark, tables_dir, "landed_files"), path)
+    return sales_table.read_sales(spark, path)
+
+
+def table_sales_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every past state of the daily category figures, from a history that all finished files extend."""
+    path = shared_path(spark, "history")
+    sales_table.extend_history(finished_revenue(spark, tables_dir), read_table(spark, tables_dir, "landed_files"), path)
+    return sales_table.known_figures(spark, path)
 
 
 def update_till_table(spark: SparkSession, table_path: str, rows: DataFrame) -> DataFrame:

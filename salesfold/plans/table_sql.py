@@ -301,3 +301,73 @@ REPORT_WITHOUT_RESENDS_SQL = _over_classified(
 )
 SELECT *, row_number() OVER (ORDER BY revenue DESC, category) AS pos FROM totals"""
 )
+
+
+_DAY = "CAST(try_strptime(regexp_extract(file_name, 'sales-([0-9]{8})-', 1), '%Y%m%d') AS DATE)"
+
+# Every valid line of finished files with its day, sender and landing time.
+SALES_TABLE_SQL = _over_classified(
+    f"""SELECT file_name, line_no, {_DAY} AS business_day, source, landed_at,
+       string_split(line, ',')[1] AS transaction_id, string_split(line, ',')[2] AS product_id, category, price, quantity
+FROM classified LEFT JOIN landed_files USING (file_name) WHERE {_FINISHED}"""
+)
+
+# Each state of the daily category figures, from the landing that made it to the next one.
+SALES_HISTORY_SQL = _over_classified(
+    f""", landed AS (
+    SELECT {_DAY} AS business_day, category, landed_at, sum(price * quantity) AS r, sum(quantity) AS q
+    FROM classified JOIN landed_files USING (file_name) WHERE {_FINISHED} GROUP BY ALL
+)
+SELECT business_day, category, landed_at AS known_from, lead(landed_at) OVER states AS known_until,
+       round(sum(r) OVER states, 2) AS revenue, CAST(sum(q) OVER states AS BIGINT) AS quantity
+FROM landed WHERE business_day IS NOT NULL
+WINDOW states AS (PARTITION BY business_day, category ORDER BY landed_at)"""
+)
+
+# Totals for every subset of day, sender and category.
+SALES_ROLLUP_SQL = _over_classified(
+    f""", known AS (
+    SELECT {_DAY} AS business_day, source, category, price * quantity AS r, quantity AS q
+    FROM classified LEFT JOIN landed_files USING (file_name) WHERE {_FINISHED}
+)
+SELECT grouping(business_day) = 0 AS by_day, grouping(source) = 0 AS by_source, grouping(category) = 0 AS by_category,
+       business_day, source, category, round(sum(r), 2) AS revenue, CAST(sum(q) AS BIGINT) AS quantity
+FROM known GROUP BY CUBE (business_day, source, category) HAVING count(*) > 0"""
+)
+
+# Runs of calendar days without a file of a sender.
+MISSING_UPLOADS_SQL = f"""WITH sent AS (
+    SELECT DISTINCT source, {_DAY} AS day FROM landed_files
+    WHERE source IS NOT NULL AND NOT regexp_matches(file_name, '^[_.]') AND {_DAY} IS NOT NULL
+), period AS (
+    SELECT CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day FROM sent
+), missed AS (
+    SELECT source, day, day - CAST(row_number() OVER (PARTITION BY source ORDER BY day) AS INTEGER) AS run
+    FROM (SELECT DISTINCT source FROM sent) CROSS JOIN period ANTI JOIN sent USING (source, day)
+)
+SELECT source, min(day) AS first_day, max(day) AS last_day, count(*) AS days FROM missed GROUP BY source, run"""
+
+# Sales of both feeds with the same product, category, price and quantity, paired off one to one.
+FEED_LINE_MATCHES_SQL = _over_classified(
+    f""", sales AS (
+    SELECT string_split(line, ',')[2] AS product_id, category, price, quantity, 1 AS f, 0 AS t FROM classified WHERE {_FINISHED}
+    UNION ALL
+    SELECT coalesce(CAST(product_id AS VARCHAR), ''), coalesce(category, ''), price, quantity, 0, 1
+    FROM pos_sales WHERE price IS NOT NULL AND quantity IS NOT NULL
+)
+SELECT product_id, category, price, quantity, CAST(least(sum(f), sum(t)) AS BIGINT) AS matched,
+       CAST(greatest(sum(f) - sum(t), 0) AS BIGINT) AS file_only, CAST(greatest(sum(t) - sum(f), 0) AS BIGINT) AS till_only
+FROM sales GROUP BY ALL"""
+)
+
+# Lines priced five times their product's middle price or more, or a fifth of it or less.
+PRICE_SLIPS_SQL = _over_classified(
+    f""", sales AS (
+    SELECT file_name, line_no, string_split(line, ',')[2] AS product_id, price FROM classified WHERE {_FINISHED}
+), usual AS (
+    SELECT product_id, list_sort(list(price))[(count(*) + 1) // 2] AS usual_price
+    FROM sales WHERE price > 0 AND isfinite(price) GROUP BY product_id
+)
+SELECT file_name, line_no, product_id, price, usual_price FROM sales JOIN usual USING (product_id)
+WHERE NOT isnan(price) AND (price >= 5 * usual_price OR 5 * price <= usual_price)"""
+)

@@ -38,6 +38,12 @@ PAIRS = [
     (B.table_late_file_restatements, S.LATE_RESTATEMENTS_SQL),
     (B.table_best_sellers, S.BEST_SELLERS_SQL),
     (B.typed_current_sales, S.CURRENT_SALES_SQL),
+    (B.table_sales_load, S.SALES_TABLE_SQL),
+    (B.table_sales_history, S.SALES_HISTORY_SQL),
+    (B.table_sales_rollup, S.SALES_ROLLUP_SQL),
+    (B.table_missing_uploads, S.MISSING_UPLOADS_SQL),
+    (B.table_feed_line_matches, S.FEED_LINE_MATCHES_SQL),
+    (B.table_price_slips, S.PRICE_SLIPS_SQL),
 ]
 
 
@@ -86,6 +92,9 @@ TYPED_PAIRS = [
     (Q.typed_sales_report, S.TYPED_SALES_REPORT_SQL),
     (B.typed_current_sales, S.CURRENT_SALES_SQL),
     (B.table_feed_reconciliation, S.FEED_RECONCILIATION_SQL),
+    (B.table_feed_line_matches, S.FEED_LINE_MATCHES_SQL),
+    (B.table_price_slips, S.PRICE_SLIPS_SQL),
+    (B.table_missing_uploads, S.MISSING_UPLOADS_SQL),
 ]
 
 
