@@ -77,26 +77,41 @@ def _anchor_rows(length: int, buckets: int):
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = batch["key"].to_numpy()
-            for block in blocks(batch["text"], 4 * WORK_BYTES):
-                found = [anchors(part, length)[:2] for part in _parts(block)]
-                row = np.concatenate([r + part.first for (r, _), part in zip(found, _parts(block), strict=True)])
-                hashes = np.concatenate([h for _, h in found])
-                picked = list(_by_bucket(hashes, buckets))
-                yield pa.record_batch(
-                    [pa.array([k for k, _ in picked], pa.int32()), pa.array([hashes[i].tobytes() for _, i in picked], pa.binary()), pa.array([keys[block.first + row[i]].tobytes() for _, i in picked], pa.binary())],
-                    ["bucket", "hashes", "keys"],
-                )
+            rows, values, held = [], [], 0
+            for block, _ in _pieces(batch["text"], length):
+                row, hashes, _, _ = anchors(block, length)
+                # In a run of one character, or of a few in turn, neighbours are alike.
+                new = np.ones(len(row), bool)
+                new[1:] = (row[1:] != row[:-1]) | (hashes[1:] != hashes[:-1])
+                rows.append(keys[block.first + row[new]])
+                values.append(hashes[new])
+                held += len(block.data)
+                if held >= 4 * WORK_BYTES:
+                    yield packed(np.concatenate(rows), np.concatenate(values))
+                    rows, values, held = [], [], 0
+            if rows:
+                yield packed(np.concatenate(rows), np.concatenate(values))
+
+    def packed(keys: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
+        picked = list(_by_bucket(hashes, buckets))
+        columns = [pa.array([k for k, _ in picked], pa.int32()), *(pa.array([x[i].tobytes() for _, i in picked], pa.binary()) for x in (hashes, keys))]
+        return pa.record_batch(columns, ["bucket", "hashes", "keys"])
 
     return emit
 
 
-def _parts(block: Block) -> Iterator[Block]:
-    """A block in smaller ones that suit the processor's cache; ``first`` counts from the block's first row."""
-    row = 0
-    while row < len(block):
-        stop = max(row + 1, int(np.searchsorted(block.offsets, block.offsets[row] + WORK_BYTES, "right")) - 1)
-        yield Block(row, block.data[block.offsets[row] : block.offsets[stop]], block.offsets[row : stop + 1] - block.offsets[row])
-        row = stop
+def _pieces(texts: pa.Array, length: int) -> Iterator[tuple[Block, int]]:
+    """The texts in blocks that suit the processor's cache, each with the place in its text where it begins.
+
+    Only a long text is cut. Its pieces overlap, so that each string of ``length`` bytes lies in one of them.
+    """
+    for block in blocks(texts, WORK_BYTES):
+        if len(block.data) <= 2 * WORK_BYTES:
+            yield block, 0
+            continue
+        for at in range(0, len(block.data) - length + 1, WORK_BYTES):
+            part = block.data[at : at + WORK_BYTES + length - 1]
+            yield Block(block.first, part, np.array([0, len(part)])), at
 
 
 def _shared_anchors(table: pa.Table) -> pa.Table:
@@ -116,21 +131,26 @@ def _surroundings(length: int, buckets: int):
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys, ranks = batch["key"].to_numpy(), batch["rank"].to_numpy()
-            for block in blocks(batch["text"], WORK_BYTES):
+            for block, begin in _pieces(batch["text"], length):
                 row, hashes, first, last = anchors(block, length)
                 lists = batch["shared"].slice(block.first, len(block))
                 wanted = mix(lists.flatten().to_numpy().view(np.uint64) ^ mix(np.repeat(np.arange(len(block)), lists.value_lengths().to_numpy()).astype(np.uint64)))
                 chosen = np.flatnonzero(np.isin(mix(hashes ^ mix(row.astype(np.uint64))), wanted))
                 row, hashes, first, last = row[chosen], hashes[chosen], first[chosen], last[chosen]
                 size = last - first + length
+                # Equal neighbours that overlap are sent once, with how far the last one lies behind the first.
+                alike = slice_hashes(block.data, first, first + size)
+                new = np.flatnonzero(np.concatenate([[True], (row[1:] != row[:-1]) | (alike[1:] != alike[:-1]) | (np.diff(first) > length)])[: len(first)])
+                reach = first[np.append(new[1:], len(first))[: len(new)] - 1] - first[new]
+                row, hashes, first, size = row[new], hashes[new], first[new], size[new]
                 picked = list(_by_bucket(hashes, buckets))
                 yield pa.record_batch(
                     [
                         pa.array([k for k, _ in picked], pa.int32()),
-                        *(pa.array([x[i].tobytes() for _, i in picked], pa.binary()) for x in (keys[block.first + row], ranks[block.first + row], first - block.offsets[row], size.astype(np.int32))),
+                        *(pa.array([x[i].tobytes() for _, i in picked], pa.binary()) for x in (keys[block.first + row], ranks[block.first + row], begin + first - block.offsets[row], reach, size.astype(np.int32))),
                         pa.array([block.data[_ranges(first[i], size[i])].tobytes() for _, i in picked], pa.binary()),
                     ],
-                    ["bucket", "keys", "ranks", "starts", "sizes", "texts"],
+                    ["bucket", "keys", "ranks", "starts", "reaches", "sizes", "texts"],
                 )
 
     return emit
@@ -145,7 +165,7 @@ def _earlier(length: int):
     """For a bucket's surroundings: (key, start, end) of what a document with a smaller rank has too."""
 
     def decide(table: pa.Table) -> pa.Table:
-        keys, ranks, starts, sizes, text = (_numbers(table[c], k) for c, k in (("keys", "<i8"), ("ranks", "<i8"), ("starts", "<i8"), ("sizes", "<i4"), ("texts", "u1")))
+        keys, ranks, starts, reaches, sizes, text = (_numbers(table[c], k) for c, k in (("keys", "<i8"), ("ranks", "<i8"), ("starts", "<i8"), ("reaches", "<i8"), ("sizes", "<i4"), ("texts", "u1")))
         sizes = sizes.astype(np.int64)
         at = np.cumsum(sizes) - sizes
         # Equal surroundings count once, for their first document; in the others all of it is repeated.
@@ -176,7 +196,7 @@ def _earlier(length: int):
         own = first[_ranges(low, high - low)]
         shift = np.repeat(opens - begin[owner], high - low)
         extent = np.repeat(closes - opens + length - 1, high - low)
-        return pa.table({"key": np.concatenate([keys[later], keys[own]]), "start": np.concatenate([starts[later], starts[own] + shift]), "end": np.concatenate([(starts + sizes)[later], starts[own] + shift + extent])})
+        return pa.table({"key": np.concatenate([keys[later], keys[own]]), "start": np.concatenate([starts[later], starts[own] + shift]), "end": np.concatenate([(starts + sizes + reaches)[later], (starts + reaches)[own] + shift + extent])})
 
     return decide
 
@@ -234,7 +254,7 @@ def without_repeats(docs: DataFrame, length: int = 50, id_column: str = "doc_id"
     distinct = texts.join(firsts.select(F.col("first_key").alias("key")), "key")
     met = distinct.select(columns).mapInArrow(_anchor_rows(length, buckets), "bucket int, hashes binary, keys binary")
     shared = met.groupBy("bucket").applyInArrow(_shared_anchors, "key long, hash long").groupBy("key").agg(F.collect_set("hash").alias("shared"))
-    around = texts.join(shared, "key").select(*columns, "shared").mapInArrow(_surroundings(length, buckets), "bucket int, keys binary, ranks binary, starts binary, sizes binary, texts binary")
+    around = texts.join(shared, "key").select(*columns, "shared").mapInArrow(_surroundings(length, buckets), "bucket int, keys binary, ranks binary, starts binary, reaches binary, sizes binary, texts binary")
     ranges = around.groupBy("bucket").applyInArrow(_earlier(length), "key long, start long, end long").groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
     copies = info.join(firsts, "sha").groupBy("key").agg(F.max(F.col("rank") > F.col("first_rank")).alias("copy"))
     marked = texts.join(copies, "key").join(ranges, "key", "left").select(*columns, "copy", "ranges")
