@@ -15,14 +15,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesfold.llm.staging import staged
 from salesfold.llm.textbytes import Block, blocks, lowered, shingle_hashes, slice_hashes, words
 
 LEAST = 5
 COVERAGE = 0.5
+#: Words that must be covered at least; a shorter item must be there wholly, as a few common words prove nothing.
+LEAST_COVERED = 12
+#: Equal places of texts and items that are held at once before neighbours are joined.
+PLACES_AT_ONCE = 1 << 20
 #: Benchmark text that travels with the tasks at once; a larger benchmark is laid on the documents in several passes.
 PASS_BYTES = 8 << 20
 
 Seeds = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
+#: Row, item, place in the item, place in the text, and how many equal places follow each other from there.
+Runs = np.ndarray
 
 
 def _seeds(texts: pa.Array) -> Seeds:
@@ -42,23 +49,39 @@ def _seeds(texts: pa.Array) -> Seeds:
     return found[order], item[order], place[order], np.concatenate([*sizes, np.empty(0, np.int64)])
 
 
-def tiles(item: np.ndarray, text: np.ndarray) -> list[tuple[int, int, int]]:
-    """Tiles (place in the item, place in the text, words) from places where ``LEAST`` words are equal.
+def _joined(runs: Runs) -> Runs:
+    """Runs in order of row and item, those joined that continue each other."""
+    row, item, place, text, size = runs
+    runs = runs[:, np.lexsort([text, text - place, item, row])]
+    row, item, place, text, size = runs
+    follows = (np.diff(row) == 0) & (np.diff(item) == 0) & (np.diff(text - place) == 0) & (text[1:] == text[:-1] + size[:-1])
+    new = np.flatnonzero(np.concatenate([[True], ~follows])[: len(row)])
+    found = runs[:, new]
+    if len(new):
+        found[4] = np.add.reduceat(size, new)
+    return found
+
 
-    Neighbouring places on one diagonal make a longer match. The longest one becomes a tile; what
-    overlaps it goes, and the rest is searched again.
+def tiles(item: np.ndarray, text: np.ndarray, size: np.ndarray) -> list[tuple[int, int, int]]:
+    """Tiles (place in the item, place in the text, words) from runs of places where ``LEAST`` words are equal.
+
+    The longest run becomes a tile, the first in the text of several. What overlaps it is cut off the other runs, and the
+    rest is searched again.
     """
     found = []
-    order = np.lexsort([item, text - item])
-    item, text = item[order], text[order]
     while len(item):
-        new = np.flatnonzero(np.concatenate([[True], (np.diff(item) != 1) | (np.diff(text) != 1)]))
-        size = np.diff(np.concatenate([new, [len(item)]]))
-        longest = int(np.argmax(size))
-        i, j, n = int(item[new[longest]]), int(text[new[longest]]), int(size[longest]) + LEAST - 1
+        longest = np.flatnonzero(size == size.max())
+        first = longest[np.lexsort([item[longest], text[longest]])[0]]
+        i, j, n = int(item[first]), int(text[first]), int(size[first]) + LEAST - 1
         found.append((i, j, n))
-        apart = ((item + LEAST <= i) | (item >= i + n)) & ((text + LEAST <= j) | (text >= j + n))
-        item, text = item[apart], text[apart]
+        for axis, begin in ((0, i), (1, j)):
+            at = (item, text)[axis]
+            before = np.clip(begin - LEAST - at + 1, 0, size)
+            after = np.clip(begin + n - at, 0, size)
+            item, text = np.concatenate([item, item + after]), np.concatenate([text, text + after])
+            size = np.concatenate([before, size - after])
+            left = size > 0
+            item, text, size = item[left], text[left], size[left]
     return found
 
 
@@ -74,16 +97,21 @@ def _laid(seeds: Seeds, coverage: float, block: Block) -> list[tuple[int, int, i
     hits = np.flatnonzero(known[np.minimum(low, len(known) - 1)] == every)
     hits = hits[seen.row[hits] == seen.row[hits + LEAST - 1]]
     many = np.searchsorted(known, every[hits], "right") - low[hits]
-    which = np.repeat(low[hits] - np.cumsum(many) + many, many) + np.arange(many.sum())
-    at = np.repeat(hits, many)
-    order = np.lexsort([item[which], seen.row[at]])
-    which, at = which[order], at[order]
-    edges = np.flatnonzero(np.concatenate([[True], (np.diff(seen.row[at]) != 0) | (np.diff(item[which]) != 0), [True]])) if len(at) else []
+    total, runs = np.cumsum(many), [np.empty((5, 0), np.int64)]
+    edges = np.searchsorted(total, np.arange(0, int(many.sum()) + PLACES_AT_ONCE, PLACES_AT_ONCE), "right")
+    for a, b in zip(edges, edges[1:]):
+        if a < b:
+            which = np.repeat(low[hits[a:b]] - np.cumsum(many[a:b]) + many[a:b], many[a:b]) + np.arange(many[a:b].sum())
+            at = np.repeat(hits[a:b], many[a:b])
+            runs.append(_joined(np.stack([seen.row[at], item[which], place[which], at, np.ones(len(at), np.int64)])))
+    row, number, start, at, size = _joined(np.concatenate(runs, 1))
+    edges = np.flatnonzero(np.concatenate([[True], (np.diff(row) != 0) | (np.diff(number) != 0), [True]])) if len(row) else []
     for a, b in zip(edges, edges[1:]):
-        found = tiles(place[which[a:b]], at[a:b])
-        covered, size = sum(n for _, _, n in found), int(sizes[item[which[a]]])
-        if covered >= coverage * size:
-            rows.append((int(seen.row[at[a]]), int(item[which[a]]), covered, size, len(found)))
+        words_there = int(sizes[number[a]])
+        found = tiles(start[a:b], at[a:b], size[a:b])
+        covered = sum(n for _, _, n in found)
+        if covered >= min(words_there, max(coverage * words_there, LEAST_COVERED)):
+            rows.append((int(row[a]), int(number[a]), covered, words_there, len(found)))
     return rows
 
 
@@ -108,10 +136,14 @@ def _leave_out(seeds: Seeds, coverage: float, text_at: int):
     return emit
 
 
+def _number_of_passes(items: DataFrame) -> int:
+    total = items.agg(F.sum(F.octet_length("item_text"))).first()[0] or 0
+    return -(-total // PASS_BYTES) or 1
+
+
 def _passes(items: DataFrame) -> Iterator[pa.Table]:
     """The items (``item``, ``item_text``) in parts of about ``PASS_BYTES``."""
-    total = items.agg(F.sum(F.octet_length("item_text"))).first()[0] or 0
-    passes = -(-total // PASS_BYTES) or 1
+    passes = _number_of_passes(items)
     for k in range(passes):
         yield items.where(F.pmod(F.xxhash64("item_text"), F.lit(passes)) == k).toArrow()
 
@@ -120,8 +152,14 @@ def uncontaminated(docs: DataFrame, benchmark: DataFrame, coverage: float = COVE
     """The rows of ``docs`` that ``contaminated`` doesn't name, with all their columns.
 
     Each row is judged by its own text where it is read, so nothing is shuffled and ids don't matter. Null or empty texts stay.
+    With a benchmark of several passes, checksums of the texts found are kept instead, and those texts are left out.
     """
     items = benchmark.select(F.col(item_text_column).alias("item_text")).where("item_text is not null")
+    if _number_of_passes(items) > 1:
+        key = F.sha2(F.col(text_column), 256)
+        found = contaminated(docs.select(key.alias("key"), F.col(text_column).alias("text")), items.withColumn("item", F.lit(0)), coverage, "key", "text", "item", "item_text")
+        found = found.select("key").distinct()
+        return docs.join(found, key == found["key"], "left_anti")
     at = docs.columns.index(text_column)
     for some in _passes(items):
         docs = docs.mapInArrow(_leave_out(_seeds(some["item_text"].combine_chunks()), coverage, at), docs.schema)
@@ -129,21 +167,25 @@ def uncontaminated(docs: DataFrame, benchmark: DataFrame, coverage: float = COVE
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE, id_column: str = "doc_id", text_column: str = "text", item_column: str = "item_id", item_text_column: str = "text") -> DataFrame:
-    """Documents that hold ``coverage`` or more of a benchmark item's words in runs of five or more.
+    """Documents that hold ``coverage`` or more of a benchmark item's words, ``LEAST_COVERED`` at least, in runs of five or more.
 
     A row for each such document and item: their ids, ``covered_words``, ``item_words``, ``n_tiles`` and
     ``coverage``. Words are separated by white space; A-Z count as a-z. Every item is laid on every document,
     ``PASS_BYTES`` of items in each pass over the documents.
 
-    Null or empty texts match nothing, nor do items of fewer than five words, which any text might hold by chance.
+    An item of fewer words than ``LEAST_COVERED`` must be there wholly. Null or empty texts match nothing, nor do items of
+    fewer than five words, which any text might hold by chance.
     Null ids are kept as they are; repeated rows give repeated results.
     """
     items = benchmark.select(F.col(item_column).alias("item"), F.col(item_text_column).alias("item_text")).where("item_text is not null")
     chosen = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    several = _number_of_passes(items) > 1
     id_kind, found = chosen.schema["id"].dataType.simpleString(), []
     for some in _passes(items):
         laid = chosen.mapInArrow(_lay(_seeds(some["item_text"].combine_chunks()), coverage), f"id {id_kind}, number long, covered_words long, item_words long, n_tiles long")
         names = docs.sparkSession.createDataFrame(list(enumerate(some["item"].to_pylist())), f"number long, item {items.schema['item'].dataType.simpleString()}")
-        found.append(laid.join(F.broadcast(names), "number").drop("number"))
+        named = laid.join(F.broadcast(names), "number").drop("number")
+        # Each pass is written before the next one's items are collected, so the driver never holds a large benchmark.
+        found.append(staged(named, "contaminated") if several else named)
     result = reduce(DataFrame.unionByName, found).withColumn("coverage", F.col("covered_words") / F.col("item_words"))
     return result.select(F.col("id").alias(id_column), F.col("item").alias(item_column), "covered_words", "item_words", "n_tiles", "coverage")
