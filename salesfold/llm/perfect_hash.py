@@ -2,7 +2,8 @@
 
 Keys fall into a bit table a quarter larger than their number. A key alone on its bit
 stays there; the others go on to the next, smaller table. A key's slot is the number of set
-bits before its own.
+bits before its own; the counts up to each 64-bit word are stored, so finding a slot takes
+as long in a large table as in a small one.
 """
 
 from __future__ import annotations
@@ -19,28 +20,32 @@ def _places(keys: np.ndarray, level: int, size: int) -> np.ndarray:
 
 
 def build(keys: np.ndarray) -> bytes:
-    """The tables for distinct unsigned 64-bit ``keys``: their number, each one's size, then the bits."""
-    sizes, tables = [], []
+    """The tables for distinct unsigned 64-bit ``keys``: their number, each one's words, then all words and counts."""
+    sizes, words = [], [np.empty(0, "<u8")]
     while len(keys):
-        size = -(-len(keys) * 5 // 4 // 8) * 8 or 8
-        places = _places(keys, len(sizes), size)
-        alone = np.bincount(places, minlength=size) == 1
+        size = -(-len(keys) * 5 // 4 // 64) or 1
+        places = _places(keys, len(sizes), 64 * size)
+        alone = np.bincount(places, minlength=64 * size) == 1
         sizes.append(size)
-        tables.append(np.packbits(alone).tobytes())
+        words.append(np.packbits(alone, bitorder="little").view("<u8"))
         keys = keys[~alone[places]]
-    return np.array([len(sizes), *sizes], "<i8").tobytes() + b"".join(tables)
+    words = np.concatenate(words)
+    before = np.cumsum(np.bitwise_count(words), dtype="<i8") - np.bitwise_count(words)
+    return np.array([len(sizes), *sizes], "<i8").tobytes() + words.tobytes() + before.astype("<i8").tobytes()
 
 
 def slots(tables: bytes, keys: np.ndarray) -> np.ndarray:
     """The slot of each key, from 0; -1 or any slot for a key that was not among those built."""
     levels = int(np.frombuffer(tables, "<i8", 1)[0])
     sizes = np.frombuffer(tables, "<i8", levels, 8).tolist()
-    found, left, before, at = np.full(len(keys), -1, np.int64), np.arange(len(keys)), 0, 8 * (levels + 1)
+    words = np.frombuffer(tables, "<u8", sum(sizes), 8 * (levels + 1))
+    before = np.frombuffer(tables, "<i8", sum(sizes), 8 * (levels + 1 + sum(sizes)))
+    found, left, at = np.full(len(keys), -1, np.int64), np.arange(len(keys)), 0
     for level, size in enumerate(sizes):
-        bits = np.unpackbits(np.frombuffer(tables, np.uint8, size // 8, at)).astype(bool)
-        rank = np.cumsum(bits)
-        places = _places(keys[left], level, size)
-        here = bits[places]
-        found[left[here]] = before + rank[places[here]] - 1
-        left, before, at = left[~here], before + int(rank[-1]), at + size // 8
+        places = _places(keys[left], level, 64 * size)
+        word, bit = at + places // 64, np.uint64(1) << (places % 64).astype(np.uint64)
+        here = words[word] & bit != 0
+        lower = np.bitwise_count(words[word] & (bit - np.uint64(1)))
+        found[left[here]] = (before[word] + lower)[here]
+        left, at = left[~here], at + size
     return found

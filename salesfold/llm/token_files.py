@@ -83,7 +83,9 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, path: str, i
 
 
 def read_token_files(spark: SparkSession, path: str, with_ids: bool = True) -> DataFrame:
-    """Every document of the files in order of its ``start``: key, start, n_tokens, ids, ids_crc32.
+    """Every document of the files: key, start, n_tokens, ids, ids_crc32.
+
+    Each shard's keys are looked up in its index like any others, which also proves that every document can be found.
 
     ``start`` counts the ids of all documents before it. ``ids`` (little-endian unsigned
     32-bit) are left out if ``with_ids`` is false.
@@ -92,16 +94,22 @@ def read_token_files(spark: SparkSession, path: str, with_ids: bool = True) -> D
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for shard in (batch.slice(i, 1).to_pylist()[0] for i in range(len(batch))):
-                keys, ends = np.frombuffer(shard["keys"], "<i8"), np.frombuffer(shard["ends"], "<i8")
+                keys, copies = np.unique(np.frombuffer(shard["keys"], "<i8"), return_counts=True)
+                here, place = _located(shard, keys)
+                if not here.all():
+                    raise ValueError("the index of a shard lacks some of its keys")
+                # Documents with the same key follow each other.
+                place = np.repeat(place - np.cumsum(copies) + copies, copies) + np.arange(copies.sum())
+                ends = np.concatenate([[0], np.frombuffer(shard["ends"], "<i8")])
                 ids = np.frombuffer(shard["payload"], f"<u{shard['width']}").astype("<u4")
-                starts = np.concatenate([[0], ends[:-1]])
-                kept = [ids[a:b] for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
+                starts, sizes = ends[place], ends[place + 1] - ends[place]
+                kept = [ids[a : a + n] for a, n in zip(starts.tolist(), sizes.tolist(), strict=True)]
                 yield pa.record_batch(
-                    [pa.array(keys), pa.array(shard["stream_start"] + starts), pa.array(ends - starts), pa.array([x.tobytes() if with_ids else None for x in kept], pa.binary()), pa.array([zlib.crc32(x) for x in kept], pa.int64())],
+                    [pa.array(np.repeat(keys, copies)), pa.array(shard["stream_start"] + starts), pa.array(sizes), pa.array([x.tobytes() if with_ids else None for x in kept], pa.binary()), pa.array([zlib.crc32(x) for x in kept], pa.int64())],
                     ["key", "start", "n_tokens", "ids", "ids_crc32"],
                 )
 
-    shards = with_stream_start(spark.read.parquet(path)).select("stream_start", "width", "keys", "ends", "payload")
+    shards = with_stream_start(spark.read.parquet(path)).select("stream_start", "width", "keys", "ends", "slots", "fingerprints", "places", "payload")
     found = shards.mapInArrow(documents, "key long, start long, n_tokens long, ids binary, ids_crc32 long")
     return found if with_ids else found.drop("ids")
 
@@ -126,13 +134,18 @@ def look_up(spark: SparkSession, path: str, keys: Sequence[int]) -> DataFrame:
     return found.mapInArrow(fetch, "key long, n_tokens long, ids binary")
 
 
-def from_shard(shard: dict, keys: np.ndarray) -> pa.RecordBatch:
-    """The documents of one shard row that have the given keys; a fingerprint tells strangers apart."""
+def _located(shard: dict, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the keys a shard row has, told by their fingerprints, and those documents' places in it."""
     at = perfect_hash.slots(shard["slots"], keys.view(np.uint64))
     stored = np.frombuffer(shard["fingerprints"], "<u4")
     here = (at >= 0) & (stored[at] == _fingerprints(keys.view(np.uint64)))
-    place = np.frombuffer(shard["places"], "<u4")[at[here]].astype(np.int64)
-    ends = np.concatenate([[0], np.frombuffer(shard["ends"], "<i8")])
-    ids = np.frombuffer(shard["payload"], f"<u{shard['width']}")
-    kept = [ids[ends[p] : ends[p + 1]].astype("<u4").tobytes() for p in place]
-    return pa.record_batch([pa.array(keys[here]), pa.array(ends[place + 1] - ends[place]), pa.array(kept, pa.binary())], ["key", "n_tokens", "ids"])
+    return here, np.frombuffer(shard["places"], "<u4")[at[here]].astype(np.int64)
+
+
+def from_shard(shard: dict, keys: np.ndarray) -> pa.RecordBatch:
+    """The documents of one shard row that have the given keys."""
+    here, place = _located(shard, keys)
+    ends, ids = np.frombuffer(shard["ends"], "<i8"), np.frombuffer(shard["payload"], f"<u{shard['width']}")
+    begins = np.where(place > 0, ends[place - 1], 0)
+    kept = [ids[a:b].astype("<u4").tobytes() for a, b in zip(begins, ends[place])]
+    return pa.record_batch([pa.array(keys[here]), pa.array(ends[place] - begins), pa.array(kept, pa.binary())], ["key", "n_tokens", "ids"])
