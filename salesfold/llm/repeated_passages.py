@@ -22,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from salesfold.llm.staging import staged
 from salesfold.llm.suffix_sort import equal_strings
@@ -258,7 +259,7 @@ def without_repeats(docs: DataFrame, length: int = 50, id_column: str = "doc_id"
     ranges = around.groupBy("bucket").applyInArrow(_earlier(length), "key long, start long, end long").groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
     copies = info.join(firsts, "sha").groupBy("key").agg(F.max(F.col("rank") > F.col("first_rank")).alias("copy"))
     marked = texts.join(copies, "key").join(ranges, "key", "left").select(*columns, "copy", "ranges")
-    kind = rows.schema["row"].dataType.simpleString()
-    cut = marked.mapInArrow(_cut(length, with_text), f"row {kind}, kept string, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+    result = StructType([rows.schema["row"], StructField("kept", StringType()), *(StructField(c, StringType() if c == "kept_sha256" else LongType()) for c in DIGEST)])
+    cut = marked.mapInArrow(_cut(length, with_text), result)
     kept = [F.col("kept").alias(c) if c == text_column else F.col("row")[c].alias(c) for c in (docs.columns if with_text else own)]
     return cut.select(*kept, *(c for c in DIGEST if c not in own))

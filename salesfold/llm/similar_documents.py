@@ -214,10 +214,11 @@ def without_similar(docs: DataFrame, percent: int = 80, words: int = 5, id_colum
     found = _labelled(docs, percent, words, id_column, text_column).where("n_shingles > 0")
     rows = found.groupBy("label", "id", "row").count()
     first = rows.groupBy("label").agg(F.min(F.struct(F.col("id").isNull(), "id", "row"))["row"].alias("first"))
-    changed = staged(rows.join(first, "label").where("row != first or count > 1").select(F.col("row").alias("_row"), (F.col("row") == F.col("first")).alias("_first")), "similar-rows")
-    keyed = docs.withColumn("_row", F.xxhash64(id_column, text_column))
-    single = keyed.join(changed, "_row", "left_anti")
-    repeated = keyed.join(changed.where("_first"), "_row", "left_semi").dropDuplicates(["_row"])
+    key = max(docs.columns, key=len) + " row"  # no column of the caller's has this name
+    changed = staged(rows.join(first, "label").where("row != first or count > 1").select(F.col("row").alias(key), (F.col("row") == F.col("first")).alias("stays")), "similar-rows")
+    keyed = docs.withColumn(key, F.xxhash64(id_column, text_column))
+    single = keyed.join(changed.select(key), key, "left_anti")
+    repeated = keyed.join(changed.where("stays").select(key), key, "left_semi").dropDuplicates([key])
     return single.unionByName(repeated).select(docs.columns)
 
 

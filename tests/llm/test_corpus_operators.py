@@ -71,7 +71,9 @@ def test_similar_documents(docs):
 def test_one_row_of_each_similar_group_stays(spark):
     a, b, c, d = (" ".join(f"{mark}{i}" for i in range(60)) for mark in "abcd")
     rows = [(1, a), (1, a), (2, a + " more"), (2, b), (None, c), (None, c), (None, c + " more"), (None, d), (5, d), (6, None), (6, None)]
-    got = without_similar(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    table = spark.createDataFrame([(*row, "own", "own") for row in rows], "doc_id long, text string, _row string, stays string")
+    got = without_similar(table).collect()
+    assert {(r._row, r.stays) for r in got} == {("own", "own")}
     assert sorted((r.doc_id or 0, (r.text or "-")[0]) for r in got) == [(0, "c"), (1, "a"), (2, "b"), (5, "d"), (6, "-"), (6, "-")]
 
 
