@@ -4,12 +4,13 @@ Two sets of similarity ``t`` or more share a member among the first few of each,
 order all sets are sorted. Sets are sorted with members that many texts have last, so texts meet by what is
 rare in them:
 
-1. Documents with equal sets become one group.
+1. Documents with equal sets count as one set, and sets with equal prefixes and sizes become one group.
 2. Prefix members that several groups have bring these together; size and position rule out most pairs.
-3. Of each such run, first only the pairs with its most ordinary group are compared. The links found
-   join groups; then pairs that are still apart are compared, all of them.
+3. One set stands for each group: it is compared with the others of its group, and with those that stand for
+   the most ordinary group of each such run. The links found join sets.
+4. Pairs of groups whose sets are still apart are expanded into their sets, and these are compared, all of them.
 
-The second step of 3 makes the result whole; the first spares it the pairs inside large groups of copies.
+Step 4 makes the result whole; step 3 spares it the pairs inside large groups of copies.
 """
 
 from __future__ import annotations
@@ -33,6 +34,8 @@ COMMON_KEPT = 500_000
 SHORT_RUN = 1000
 #: Text bytes for each bucket of prefix members.
 BUCKET_TEXT = 64 << 20
+#: Marks a row that names a set of a group instead of a prefix member.
+MEMBER = -1
 
 
 def _sets(block: Block, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -73,7 +76,10 @@ def _common(words: int):
 
 
 def _prefixes(words: int, percent: int, buckets: int, common: np.ndarray, often: np.ndarray):
-    """Prefix members of every distinct set of a block, by bucket: hash, set, its size and the member's position."""
+    """Prefix members of every group of a block, by bucket: hash, group, size of its sets and the member's position.
+
+    The sets of a group come along with the group in place of the hash and ``MEMBER`` in place of the position.
+    """
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -91,11 +97,22 @@ def _prefixes(words: int, percent: int, buckets: int, common: np.ndarray, often:
                 position = np.arange(len(row)) - begin[row]
                 kept = position <= size[row] - -(-size[row] * percent // 100)
                 row, value, position = row[kept], value[kept], position[kept]
+                total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(value), dtype=np.uint64)])
+                ends = np.searchsorted(row, np.arange(len(block) + 1))
+                group = mix(mix(total[ends[1:]] - total[ends[:-1]]) + size.astype(np.uint64))
+                sets = np.flatnonzero(own & (size > 0))
+                lead = np.zeros(len(block), bool)
+                lead[sets[np.unique(group[sets], return_index=True)[1]]] = True
+                value, position, row = value[lead[row]], position[lead[row]], row[lead[row]]
+                owner = np.concatenate([group[row].view(np.int64), node[sets]])
+                value = np.concatenate([value, group[sets]])
+                position = np.concatenate([position, np.full(len(sets), MEMBER)])
+                row = np.concatenate([row, sets])
                 bucket = ((value >> np.uint64(40)) % np.uint64(buckets)).astype(np.int64)
                 order = np.argsort(bucket, kind="stable")
                 edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
                 parts = [(k, order[edges[k] : edges[k + 1]]) for k in np.flatnonzero(np.diff(edges)).tolist()]
-                columns = (value, node[row], size[row].astype("<i4"), position.astype("<i4"))
+                columns = (value, owner, size[row].astype("<i4"), position.astype("<i4"))
                 yield pa.record_batch([pa.array([k for k, _ in parts], pa.int32()), *(pa.array([c[i].tobytes() for _, i in parts], pa.binary()) for c in columns)], ["bucket", "hashes", "nodes", "sizes", "positions"])
 
     return emit
@@ -107,7 +124,7 @@ def _fits(size: np.ndarray, position: np.ndarray, i: np.ndarray, j: np.ndarray,
 
 
 def _shared(percent: int):
-    """The prefix members of a bucket that bring together sets which fit each other, a row for each set."""
+    """The prefix members of a bucket that bring together groups which fit each other, a row for each group; and all sets of groups."""
 
     def emit(table: pa.Table) -> pa.Table:
         value, node, size, position = (np.concatenate([np.frombuffer(x.as_buffer(), k) for chunk in table[c].chunks for x in chunk]) for c, k in (("hashes", "<u8"), ("nodes", "<i8"), ("sizes", "<i4"), ("positions", "<i4")))
@@ -130,6 +147,7 @@ def _shared(percent: int):
             kept[left + gap] |= long[left]
             fits = left[_fits(size, position, left, left + gap, percent)]
             kept[fits] = kept[fits + gap] = True
+        kept |= position == MEMBER
         return pa.table({"hash": value[kept].view(np.int64), "node": node[kept], "size": size[kept].astype(np.int32), "position": position[kept].astype(np.int32)})
 
     return emit
@@ -253,8 +271,14 @@ def _labelled(docs: DataFrame, percent: int, words: int, id_column: str, text_co
 
     with Scratch() as scratch:
         runs = scratch(met.groupBy("bucket").applyInArrow(_shared(percent), "hash long, node long, size int, position int"), "prefix-runs")
+        prefixes = runs.where(F.col("position") != MEMBER).withColumnRenamed("node", "group")
+        members = runs.where(F.col("position") == MEMBER).select(F.col("hash").alias("group"), "node", "size")
+        stand = members.groupBy("group").agg(F.min("node").alias("node"), F.count("*").alias("n_sets"))
+        met_groups = prefixes.select("group").distinct().withColumn("met", F.lit(True))
+        groups = scratch(stand.join(met_groups, "group", "left").where("met or n_sets > 1").drop("met"), "set-groups")
+        members = scratch(members.join(groups.select("group", "n_sets"), "group"), "group-sets")
         # One row of each set that takes part, found by a checksum of its id and text.
-        owners = info.join(runs.select("node").distinct(), "node").groupBy("node").agg(F.min("row").alias("row")).select("row")
+        owners = info.join(members.select("node"), "node").groupBy("node").agg(F.min("row").alias("row")).select("row")
         sources = docs.select(F.xxhash64(id_column, text_column).alias("row"), F.col(text_column).alias("text")).join(owners, "row").dropDuplicates(["row"])
         sets = scratch(sources.select("text").mapInArrow(gather, "node long, members binary, short binary"), "members")
 
@@ -262,18 +286,31 @@ def _labelled(docs: DataFrame, percent: int, words: int, id_column: str, text_co
             x, y = (sets.select(F.col("node").alias(n), F.col(column).alias(m)) for n, m in (("a", "x"), ("b", "y")))
             return pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(_similar(percent, kind), "a long, b long")
 
-        def linked(labelled: DataFrame, centred: bool) -> DataFrame:
-            bucketed = labelled.withColumn("bucket", F.pmod(F.xxhash64("hash"), F.lit(buckets)))
-            pairs = bucketed.groupBy("bucket").applyInArrow(_pairs(percent, centred), "a long, b long").distinct()
+        def met_pairs(labelled: DataFrame, centred: bool) -> DataFrame:
+            bucketed = labelled.select("hash", "node", "size", "position", "label", F.pmod(F.xxhash64("hash"), F.lit(buckets)).alias("bucket"))
+            return bucketed.groupBy("bucket").applyInArrow(_pairs(percent, centred), "a long, b long").distinct()
+
+        def linked(pairs: DataFrame) -> DataFrame:
             # Most pairs of merely related texts fall here, at a quarter of the bytes.
             likely = scratch(compared(pairs, sets, "short", "<u2"), "likely-pairs")
             nodes = likely.select(F.explode(F.array("a", "b")).alias("node")).distinct()
             return compared(likely, sets.join(nodes, "node", "left_semi"), "members", "<u8")
 
-        first = components(linked(runs.withColumn("label", F.col("node")), True))
-        labelled = runs.join(first, "node", "left").withColumn("label", F.coalesce("label", "node"))
-        mixed = labelled.groupBy("hash").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-        rest = linked(labelled.join(mixed.select("hash"), "hash"), False)
+        between = prefixes.join(groups, "group").select("hash", "node", "size", "position")
+        inside = members.where("n_sets > 1").select(F.col("group").alias("hash"), "node", "size", F.lit(0).alias("position"))
+        first = components(linked(met_pairs(between.unionByName(inside).withColumn("label", F.col("node")), True)))
+
+        # A group whose sets are all joined has their label, another one its own.
+        labelled = scratch(members.join(first, "node", "left").select("group", "node", F.coalesce("label", "node").alias("label")), "labelled-sets")
+        states = labelled.groupBy("group").agg(F.min("label").alias("low"), F.max("label").alias("high"))
+        apart = F.col("low") != F.col("high")
+        runs = prefixes.join(states.select("group", F.when(apart, F.col("group")).otherwise(F.col("low")).alias("label")), "group")
+        mixed = runs.groupBy("hash").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least < most")
+        pairs = met_pairs(runs.join(mixed.select("hash"), "hash").withColumnRenamed("group", "node"), False)
+        pairs = pairs.unionByName(states.where(apart).select(F.col("group").alias("a"), F.col("group").alias("b")))
+        x, y = (labelled.select(F.col("group").alias(g), F.col("node").alias(n), F.col("label").alias(m)) for g, n, m in (("a", "x", "x_label"), ("b", "y", "y_label")))
+        expanded = pairs.join(x, "a").join(y, (pairs["b"] == y["b"]) & (F.col("x_label") != F.col("y_label")) & ((F.col("a") != y["b"]) | (F.col("x") < F.col("y"))))
+        rest = linked(expanded.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")))
         joined = components(first.select(F.col("node").alias("a"), F.col("label").alias("b")).unionByName(rest))
 
     return info.join(joined, "node", "left").withColumn("label", F.coalesce("label", "node"))
