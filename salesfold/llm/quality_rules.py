@@ -2,7 +2,8 @@
 
 Each text becomes a few counts. The counts, made comparable, are points; for every language
 and source a minimum-covariance-determinant estimate gives the centre and spread of its
-most concentrated points, and texts far from it by Mahalanobis distance are rejected.
+most concentrated points, and texts far from it by Mahalanobis distance are rejected. The fewer texts
+a source has, the more the estimates of its language and of all texts count in its own.
 """
 
 from __future__ import annotations
@@ -25,8 +26,10 @@ MAX_REPEATED_PERCENT = 20
 #: Share of a group's texts that the estimate rests on, and rounds of choosing them anew.
 CORE = 0.75
 ROUNDS = 4
-#: The texts of a smaller group are compared with all texts of their language, or with all texts.
-MIN_GROUP = 200
+#: A group's estimate counts the wider group's as this many texts beside its own.
+WIDER_TEXTS = 200
+#: A table of so many groups (some 300 bytes each) is sent to all tasks; a larger one is joined by key.
+SENT_GROUPS = 50_000
 #: Squared distance beyond which a text goes: a normal point in four dimensions exceeds it once in 100,000.
 CUTOFF = 28.5
 #: Spread that each statistic has at least, so that a group of nearly equal texts rejects none for a trifle.
@@ -119,54 +122,73 @@ def statistics() -> list[Column]:
 
 
 def _estimate(least: np.ndarray):
-    """Centre and inverse covariance of each group from its sums; in no direction is the spread below ``least``."""
+    """Centre and inverse covariance of each group from its means and covariances; in no direction is the spread below ``least``."""
     p = len(least)
 
     def emit(tables: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for table in tables:
             rows = []
-            for r in table.itertuples(index=False):
-                n, first, second = r[1], np.array(r[2 : 2 + p]), np.zeros((p, p))
-                second[np.triu_indices(p)] = r[2 + p :]
-                second = second + np.triu(second, 1).T
+            for cell, moments in zip(table["cell"], table["moments"], strict=True):
+                centre, spread = np.array(moments[:p]), np.zeros((p, p))
+                spread[np.triu_indices(p)] = moments[p:]
                 # The core holds only the inner points; a normal group's covariance is about 1.6 times the core's.
-                spread = 1.6 * (second / n - np.outer(first / n, first / n))
+                spread = 1.6 * (spread + np.triu(spread, 1).T)
                 size, axes = np.linalg.eigh(spread / np.outer(least, least))
                 inverse = (axes / np.maximum(size, 1)) @ axes.T / np.outer(least, least)
-                rows.append((r[0], (first / n).tolist(), inverse.ravel().tolist()))
+                rows.append((cell, centre.tolist(), inverse.ravel().tolist()))
             yield pd.DataFrame(rows, columns=["cell", "centre", "inverse"])
 
     return emit
 
 
-def outlier_distances(points: DataFrame, cell: str, cells: str, dims: list[str]) -> DataFrame:
-    """Add ``distance``: squared Mahalanobis distance to the core of the group that the column ``cell`` names.
+def _blended(cores: DataFrame, groups: DataFrame, levels: list[str]) -> DataFrame:
+    """``cell`` and ``moments`` of the narrowest groups, each mixed with those of the groups around it by its size.
 
-    The array ``cells`` names all groups that the point belongs to; a group's core is chosen from all its points,
-    also from those that are themselves compared with another group.
+    Means and covariances are mixed apart: how far a group lies from those around it doesn't count as spread.
+    """
+    for i, level in enumerate(levels):
+        groups = groups.join(cores.select(F.col("cell").alias(level), F.col("n").alias(f"n{i}"), F.col("moments").alias(f"own{i}")), level)
+
+    def mix_in(wider: Column, i: int) -> Column:
+        share = F.col(f"n{i}") / (F.col(f"n{i}") + WIDER_TEXTS)
+        return F.zip_with(f"own{i}", wider, lambda own, around: share * own + (1 - share) * around)
+
+    mixed = reduce(mix_in, reversed(range(len(levels) - 1)), F.col(f"own{len(levels) - 1}"))
+    return groups.select(F.col(levels[0]).alias("cell"), mixed.alias("moments"))
 
-    The core begins as the points nearest to the group's medians. Then, ``ROUNDS`` times, its
+
+def outlier_distances(points: DataFrame, levels: list[str], dims: list[str]) -> DataFrame:
+    """Add ``distance``: squared Mahalanobis distance to the core of the point's group.
+
+    The columns ``levels`` name the groups that a point belongs to, from the narrowest to the widest, each inside the next;
+    no two groups have the same name. A core begins as the points nearest to the group's medians. Then, ``ROUNDS`` times, its
     mean and covariance are taken from sums over all tasks and the nearest ``CORE`` of the group become
     the new core: each round lowers the covariance's determinant. No group is gathered anywhere.
+
+    Distances are taken from the narrowest group's core, mixed with those around it. Its own part grows smoothly
+    with its size, so no single text decides what a group is compared with.
     """
     p = len(dims)
     pairs = [(i, j) for i in range(p) for j in range(i, p)]
-    members = points.select(F.explode(cells).alias(cell), *dims)
-    middle = members.groupBy(cell).agg(*(F.percentile_approx(d, 0.5, 1000).alias(f"m{i}") for i, d in enumerate(dims)))
-    near = members.join(middle, cell)
+    groups = staged(points.select(levels).distinct(), "text-groups")
+    sent = F.broadcast if groups.count() <= SENT_GROUPS else lambda table: table
+    members = points.select(F.explode(F.array(*levels)).alias("cell"), *dims)
+    middle = staged(members.groupBy("cell").agg(*(F.percentile_approx(d, 0.5, 1000).alias(f"m{i}") for i, d in enumerate(dims))), "medians")
+    near = members.join(sent(middle), "cell")
     # 1.48 times the median distance from the median is a normal group's standard deviation.
     usual = near.agg(*(1.48 * F.percentile_approx(F.abs(F.col(d) - F.col(f"m{i}")), 0.5, 1000) for i, d in enumerate(dims))).first()
     least = np.array([max(s, u or 0) for s, u in zip(LEAST_SPREAD, usual, strict=True)])
     near = near.withColumn("distance", reduce(Column.__add__, [F.pow((F.col(d) - F.col(f"m{i}")) / s, F.lit(2)) for i, (d, s) in enumerate(zip(dims, least.tolist(), strict=True))]))
-    near = near.drop(*(f"m{i}" for i in range(p)))
-    for _ in range(ROUNDS):
-        core = near.join(near.groupBy(cell).agg(F.percentile_approx("distance", CORE, 1000).alias("edge")), cell).where("distance <= edge")
-        sums = core.groupBy(F.col(cell).alias("cell")).agg(F.count("*").alias("n"), *(F.sum(d) for d in dims), *(F.sum(F.col(dims[i]) * F.col(dims[j])) for i, j in pairs))
-        fitted = staged(sums.mapInPandas(_estimate(least), "cell string, centre array<double>, inverse array<double>"), "core").withColumnRenamed("cell", cell)
-        off = [F.col(d) - F.col("centre")[i] for i, d in enumerate(dims)]
-        distance = reduce(Column.__add__, [off[i] * off[j] * F.col("inverse")[i * p + j] * (1 if i == j else 2) for i, j in pairs])
-        near = members.join(fitted, cell).withColumn("distance", distance)
-    return points.join(fitted, cell).withColumn("distance", distance).drop("centre", "inverse")
+    off = [F.col(d) - F.col("centre")[i] for i, d in enumerate(dims)]
+    distance = reduce(Column.__add__, [off[i] * off[j] * F.col("inverse")[i * p + j] * (1 if i == j else 2) for i, j in pairs])
+    moments = F.array(*(F.avg(d) for d in dims), *(F.covar_pop(dims[i], dims[j]) for i, j in pairs))
+    for left in reversed(range(ROUNDS)):
+        edges = staged(near.groupBy("cell").agg(F.percentile_approx("distance", CORE, 1000).alias("edge")), "edges")
+        cores = staged(near.join(sent(edges), "cell").where("distance <= edge").groupBy("cell").agg(F.count("*").alias("n"), moments.alias("moments")), "cores")
+        chosen = cores.select("cell", "moments") if left else _blended(cores, groups, levels)
+        fitted = staged(chosen.mapInPandas(_estimate(least), "cell string, centre array<double>, inverse array<double>"), "fitted")
+        near = members.join(sent(fitted), "cell").withColumn("distance", distance)
+    return points.join(sent(fitted.withColumnRenamed("cell", levels[0])), levels[0]).withColumn("distance", distance).drop("centre", "inverse")
 
 
 def judged(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", groups: tuple[str, str] = ("lang", "source")) -> DataFrame:
@@ -174,26 +196,19 @@ def judged(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text"
 
     ``base_failed``: fewer than ``MIN_WORDS`` words, or more than ``MAX_REPEATED_PERCENT`` of them repeated.
     ``kept``: passed that and lies within ``CUTOFF`` of the core of its group. Groups are pairs of the two
-    ``groups`` columns (a null is a value like any other); texts of small ones are compared with
-    all texts that share the first column's value, or with all texts. A null or empty text has no words and fails. Null and repeated
+    ``groups`` columns (a null is a value like any other); the smaller one is, the more all texts that share
+    the first column's value, and all texts, count in its core. A null or empty text has no words and fails. Null and repeated
     ids are kept as they are. An empty table gives an empty result.
     """
     counted = staged(text_counts(docs, [id_column, *groups], text_column).toDF("id", "outer", "inner", *COUNTS), "text-counts")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     counted = counted.withColumn("base_failed", failed)
-    whole, outer = (F.to_json(F.struct(*(F.col(c).cast("string").alias(c) for c in cs))) for cs in (["outer", "inner"], ["outer"]))
-    counted = counted.withColumns({"pair": whole, "first": outer})
-    sizes = counted.where("not base_failed").groupBy("pair", "first").count()
-    outer_sizes = sizes.groupBy("first").agg(F.sum("count").alias("outer_count"), F.min("count").alias("least"))
-    least_outer = outer_sizes.agg(F.min("outer_count").alias("least_outer"))
-    own, wider = F.col("count") >= MIN_GROUP, F.col("outer_count") >= MIN_GROUP
-    cell = F.when(own, F.col("pair")).when(wider, F.col("first")).otherwise("all")
-    # A wider group is estimated only where a small one needs it, but then from all its texts.
-    levels = (F.when(own, F.col("pair")), F.when(wider & (F.col("least") < MIN_GROUP), F.col("first")), F.when(F.col("least_outer") < MIN_GROUP, "all"))
-    cells = sizes.join(outer_sizes, "first").crossJoin(F.broadcast(least_outer)).select("pair", cell.alias("cell"), F.array_compact(F.array(*levels)).alias("cells"))
+    pair, first = (F.to_json(F.struct(*(F.col(c).cast("string").alias(c) for c in cs))) for cs in (["outer", "inner"], ["outer"]))
+    # The marks keep names of different levels apart: of a row with two nulls, both are "{}".
+    levels = {"pair": F.concat(F.lit("2"), pair), "first": F.concat(F.lit("1"), first), "every": F.lit("0")}
     dims = [f"x{i}" for i in range(4)]
-    points = counted.join(cells, "pair", "left").withColumns(dict(zip(dims, statistics(), strict=True))).drop("pair", "first")
-    measured = outlier_distances(points.where("not base_failed"), "cell", "cells", dims).withColumn("kept", F.col("distance") <= CUTOFF)
+    points = counted.withColumns(levels | dict(zip(dims, statistics(), strict=True)))
+    measured = outlier_distances(points.where("not base_failed"), list(levels), dims).withColumn("kept", F.col("distance") <= CUTOFF)
     rest = points.where("base_failed").withColumns({"distance": F.lit(None).cast("double"), "kept": F.lit(False)})
     columns = ["id", *COUNTS, "base_failed", "kept", "distance"]
     return measured.select(columns).unionByName(rest.select(columns)).withColumnRenamed("id", id_column)

@@ -179,6 +179,30 @@ def test_quality_rules_reject_texts_with_many_symbols(spark):
     assert [r.doc_id for r in judged(docs).where("not base_failed and not kept").collect()] == [250]
 
 
+def plain_counts(text):
+    """The five counts of a text, word by word."""
+    found = [m.group() for m in re.finditer(r"[^\x20\x09-\x0D]+", text)]
+    lines = [x for x in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", x)]
+    windows = [tuple(found[i : i + 5]) for i in range(len(found) - 4)]
+    repeated = {i + k for i, w in enumerate(windows) if windows.count(w) > 1 for k in range(5)}
+    return len(found), sum(map(len, found)), sum(c in "#*$%&|<>" for c in text), len(lines) - len(set(lines)), len(repeated)
+
+
+def test_counts_equal_a_plain_version(spark):
+    rng = np.random.default_rng(8)
+    texts = ["".join(rng.choice(["a", "b ", "é", "# ", "\n", " \t", "a b a b a ", "\x0b", "|", "\u2003"], rng.integers(0, 60))) for _ in range(150)]
+    got = judged(spark.createDataFrame([(i, t, "en", "web") for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string"))
+    assert {r.doc_id: (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) for r in got.collect()} == {i: plain_counts(t) for i, t in enumerate(texts)}
+
+
+def test_one_more_text_hardly_moves_distances(spark):
+    rng = np.random.default_rng(6)
+    rows = [(i, prose(rng, 90), "en", "large") for i in range(400)] + [(400 + i, prose(rng, 60) + " #" * (i % 5), "en", "small") for i in range(201)]
+    table = lambda n: spark.createDataFrame(rows[:n], "doc_id long, text string, lang string, source string")
+    one, two = ({r.doc_id: r.distance for r in judged(table(n)).collect()} for n in range(599, 601))
+    assert all(abs(two[i] - one[i]) <= 0.1 * max(1, one[i]) for i in one)
+
+
 def test_quality_scores_hold_out(spark):
     rng = np.random.default_rng(1)
     prose = lambda mark: " ".join(rng.choice(["the", "river", "stone", "light", "under", "walks"]) + mark for _ in range(80))
