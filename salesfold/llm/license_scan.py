@@ -4,10 +4,13 @@ A notice of some words lies in a window of at most twice as many shingles, so no
 similarity of 0.4 or more even if a fifth of the notice is changed. ``BANDS`` single-value bands then miss it
 once in 3,000 times. What the bands retrieve is checked shingle by shingle. Notices of related licences are
 largely the same words, so of several that match one place only the fullest counts.
+
+Marks such as ``SPDX-License-Identifier: MIT`` are too short for shingles; they are read by their label.
 """
 
 from __future__ import annotations
 
+import re
 from collections import OrderedDict
 from collections.abc import Iterator
 
@@ -28,6 +31,22 @@ _PLAIN = np.full(256, 0x20, np.uint8)
 for _byte in [*range(0x30, 0x3A), *range(0x61, 0x7B), *range(0x80, 0x100)]:
     _PLAIN[_byte] = _byte
 
+_LABEL = re.compile(rb"licen[cs]e")
+_MARK = re.compile(rb"licen[cs]e(?:-identifier)?[ \t]*:[ \t]*[\"']?([a-z0-9.+-]+)")
+#: What follows a licence's short name without changing which licence it is.
+_VARIANT = re.compile(r"(-only|-or-later|\+)?\.*$")
+
+
+def _marks(block: Block, names: dict[str, str]) -> list[tuple[int, str, int, int]]:
+    """(row, licence, first byte, end) of each label with the short name of a known licence."""
+    data, found = lowered(block).data.tobytes(), []
+    for label in _LABEL.finditer(data):
+        row = int(np.searchsorted(block.offsets, label.start(), "right")) - 1
+        mark = _MARK.match(data, label.start(), int(block.offsets[row + 1]))
+        if mark and (name := names.get(_VARIANT.sub("", mark[1].decode()))):
+            found.append((row, name, mark.start(), mark.end()))
+    return found
+
 
 def _shingles(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Every place's shingle, its row (-1 where it would cross texts), and its word's number in the text."""
@@ -59,6 +78,9 @@ class Templates:
                         self.windows.setdefault(window, []).append(len(self.sets))
                         self.names.append(name)
                         self.sets.append(own)
+        self.short_names = {name.lower(): name for name in notices}
+        for name in {"BSD"} & set(notices):
+            self.short_names |= {f"bsd-{clauses}-clause": name for clauses in (2, 3, 4)}
         self.least = np.array([[_band(own, b).min() for b in range(BANDS)] for own in self.sets], np.uint64)
 
 
@@ -73,7 +95,21 @@ def _shortest(places: np.ndarray, values: np.ndarray) -> tuple[int, int]:
     return best
 
 
-def _scan(block: Block, templates: Templates) -> list[tuple[int, int, float, int, int]]:
+def _scan(block: Block, templates: Templates) -> list[tuple[int, str, float, int, int]]:
+    """(row, licence, containment, first word, words) of the notices and marks in a block, the fullest of each licence."""
+    found = {(r, templates.names[t]): (r, templates.names[t], share, first, size) for r, t, share, first, size in _notices(block, templates)}
+    marks = [mark for mark in _marks(block, templates.short_names) if mark[:2] not in found]
+    if marks:
+        starts = words(Block(block.first, _PLAIN[lowered(block).data], block.offsets)).starts
+        for row, name, begin, end in marks:
+            text, first, last = np.searchsorted(starts, [block.offsets[row], begin, end]).tolist()
+            # The label may begin inside a longer word of letters.
+            first -= first == len(starts) or starts[first] != begin
+            found.setdefault((row, name), (row, name, 1.0, first - text, last - first))
+    return list(found.values())
+
+
+def _notices(block: Block, templates: Templates) -> list[tuple[int, int, float, int, int]]:
     """(row, template, containment, first word, words) of the notices in a block, the fullest of each licence."""
     every, row, number = _shingles(block)
     if not len(every):
@@ -127,7 +163,8 @@ def license_notices(docs: DataFrame, notices: dict[str, list[str]] = NOTICES, id
 
     ``license``; ``containment``, the share of the notice's five-word shingles found together (0.8 or more);
     ``first_word`` and ``n_words``, where they lie, counted in words of letters and digits. A-Z count as a-z and
-    punctuation doesn't count. Notices need five words. Where notices of several licences match the same
+    punctuation doesn't count. Notices need five words; a licence's short name counts after the label ``License:`` or
+    ``SPDX-License-Identifier:``. Where notices of several licences match the same
     words, only the licence with the highest containment has a row.
 
     A null or empty text has no row. Null ids are kept; repeated rows give repeated results.
@@ -138,8 +175,8 @@ def license_notices(docs: DataFrame, notices: dict[str, list[str]] = NOTICES, id
         for batch in batches:
             for block in blocks(batch["text"], 1 << 20):
                 found = _scan(block, templates)
-                row, template, share, first, size = zip(*found, strict=True) if found else ((),) * 5
-                yield pa.record_batch([batch["id"].take(pa.array([block.first + r for r in row], pa.int64())), pa.array([templates.names[t] for t in template], pa.string()), pa.array(share, pa.float64()), pa.array(first, pa.int64()), pa.array(size, pa.int64())], ["id", "license", "containment", "first_word", "n_words"])
+                row, name, share, first, size = zip(*found, strict=True) if found else ((),) * 5
+                yield pa.record_batch([batch["id"].take(pa.array([block.first + r for r in row], pa.int64())), pa.array(name, pa.string()), pa.array(share, pa.float64()), pa.array(first, pa.int64()), pa.array(size, pa.int64())], ["id", "license", "containment", "first_word", "n_words"])
 
     chosen = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     kind = chosen.schema["id"].dataType.simpleString()

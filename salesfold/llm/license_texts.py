@@ -13,7 +13,9 @@ NOTICES = {
         persons to whom the Software is furnished to do so, subject to the following conditions: The above copyright notice and
         this permission notice shall be included in all copies or substantial portions of the Software.""",
     ],
+    "Apache-1.1": ["Apache License, Version 1.1", "The Apache Software License, Version 1.1"],
     "Apache-2.0": [
+        "Apache License, Version 2.0",
         "Licensed under the Apache License, Version 2.0.",
         """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with
         the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless required by
@@ -97,6 +99,10 @@ for _code, _title in _CREATIVE_COMMONS.items():
         f"""By exercising the Licensed Rights (defined below), You accept and agree to be bound by the terms and conditions of this
         Creative Commons {_title} 4.0 International Public License ("Public License").""",
     ]
+    NOTICES[f"CC-{_code}-4.0"].append(f"Creative Commons {_title} 4.0 International")
+    for _version, _port in (("2.0", "Generic"), ("2.5", "Generic"), ("3.0", "Unported")):
+        _older = _title.replace("NoDerivatives", "NoDerivs")
+        NOTICES[f"CC-{_code}-{_version}"] = [f"Licensed under CC {_code} {_version}.", f"Creative Commons {_older} {_version} {_port}"]
 
 #: Licences whose whole text is a template too. Whole texts of the others are found by a passage of their own.
 WHOLE = ("Apache-2.0", "CC0-1.0", "GPL-2.0", "GPL-3.0", "LGPL-2.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0")

@@ -153,6 +153,26 @@ def test_related_licenses_keep_their_own_names(spark):
     assert {"GPL-2.0", "LGPL-2.1", "AGPL-3.0", "ISC", "CC0-1.0", "Unlicense", "EPL-2.0", "CC-BY-ND-4.0", "CC-BY-NC-SA-4.0", "CC-BY-NC-ND-4.0"} <= set(NOTICES)
 
 
+def test_short_marks_and_other_versions_of_licenses(spark):
+    cases = {
+        "Creative Commons Attribution-ShareAlike 3.0 Unported": [("CC-BY-SA-3.0", 0, 7)],
+        "Published under the Apache License, Version 1.1": [("Apache-1.1", 3, 5)],
+        "# SPDX-License-Identifier: Apache-2.0": [("Apache-2.0", 1, 5)],
+        "A tool. License: MIT": [("MIT", 2, 2)],
+        "license: mit": [("MIT", 0, 2)],
+        "SPDX-License-Identifier: GPL-2.0-or-later.": [("GPL-2.0", 1, 7)],
+        "License: BSD-3-Clause": [("BSD", 0, 4)],
+        "She lost her license: mitigating facts": [],
+        "a driving license:": [],
+        "MIT has a license for it": [],
+    }
+    docs = spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string").coalesce(1)
+    got = {}
+    for r in license_notices(docs).collect():
+        got.setdefault(r.doc_id, []).append((r.license, r.first_word, r.n_words))
+    assert [got.get(i, []) for i in range(len(cases))] == list(cases.values())
+
+
 def test_quality_rules_keep_prose(spark, docs):
     got = {r.doc_id: r for r in judged(docs).collect()}
     assert [got[i].n_words for i in (0, 1, 2, 3)] == [0, 0, 0, 2] and got[0].base_failed and got[9].kept
