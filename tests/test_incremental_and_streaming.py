@@ -98,6 +98,29 @@ def test_incremental_runs_count_each_file_once(spark, tmp_path):
     assert rejects == [("d2.csv", "6,1,c,3.00", "too_few_fields")]
 
 
+def test_micro_batches_are_merged_once_also_after_a_failure(spark, tmp_path, monkeypatch):
+    landing, state, quarantine = (str(tmp_path / x) for x in ("landing", "state", "quarantine"))
+    for i, (name, lines) in enumerate(FILES):
+        put(landing, name, lines, mtime=1_000 * (i + 1))
+    write = versions.write_version
+
+    def fail_at_totals(df, path, version):
+        if path.endswith("/totals"):
+            raise KeyboardInterrupt
+        write(df, path, version)
+
+    monkeypatch.setattr(versions, "write_version", fail_at_totals)
+    with pytest.raises(KeyboardInterrupt):
+        incremental.incremental_run(spark, landing, state, 1, quarantine_path=quarantine)
+    monkeypatch.setattr(versions, "write_version", write)
+    put(landing, "d4.csv", ["9,1,c,1.00,1"], mtime=4_000)
+    got = as_dict(incremental.incremental_run(spark, landing, state, 1, quarantine_path=quarantine))
+    assert got == EXPECTED | {"c": (10.0, 4)}
+    assert versions.committed_versions(spark, f"{state}/totals") == [3, 4]
+    assert sorted(r.file_name for r in incremental.processed_files(spark, state).collect()) == ["d1.csv", "d2.csv", "d3.csv", "d4.csv"]
+    assert incremental.read_quarantine(spark, quarantine).count() == 2
+
+
 def test_streaming_totals_and_quarantine_survive_restart(spark, tmp_path):
     landing = str(tmp_path / "landing")
     os.makedirs(landing)
