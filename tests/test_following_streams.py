@@ -4,7 +4,7 @@ from datetime import datetime, timezone
 from itertools import permutations
 
 from salesfold.streaming import daily_close
-from salesfold.streaming.till_corrections import CONFLICT, CORRECTION, findings, start_till_corrections, till_conflicts, till_corrections
+from salesfold.streaming.till_corrections import CONFLICT, CORRECTION, STATE_STORE, findings, start_till_corrections, till_conflicts, till_corrections
 
 ONCE = {"availableNow": True}
 
@@ -57,3 +57,13 @@ def test_late_uploads_put_corrections_right(spark, tmp_path):
     one = [(1, 3, 1, big, big, "tea", "tea", 2.0, 3.0, 1, 1), (1, 4, 3, big, big, "tea", None, 3.0, 2.0, 1, 1)]
     assert found[1] == [*one, (3, 2, 1, 1, 1, "tea", "tea", 1.0, 1.0, 1, 2)] and found[2] == one
     assert sorted((r.transaction_id, r.batch_id, r.quantity) for r in till_conflicts(spark, output).collect()) == [(3, 2, 2), (3, 2, 3)]
+
+
+def test_known_transactions_are_kept_on_disk(spark, tmp_path):
+    schema = "transaction_id long, batch_id long, product_id long, category string, price double, quantity long"
+    arrived, before = str(tmp_path / "arrived"), spark.conf.get(STATE_STORE)
+    spark.createDataFrame([(i, 1, 1, "tea", 1.0, 1) for i in range(50)], schema).write.parquet(arrived)
+    start_till_corrections(spark.readStream.schema(schema).parquet(arrived), str(tmp_path / "out"), str(tmp_path / "checkpoint"), ONCE).awaitTermination()
+    assert list((tmp_path / "checkpoint" / "state").rglob("*.sst"))
+    assert spark.conf.get(STATE_STORE) == before
+    assert till_corrections(spark, str(tmp_path / "out")).count() == 0
