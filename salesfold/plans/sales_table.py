@@ -1,8 +1,9 @@
 """Typed sales kept by business day, and the history of the daily figures.
 
-Both tables are loaded file by file.  A file belongs to one business day, that in its name,
-and has a folder of its own there (``business_day=.../file_name=...``).  Loading it again replaces
-that folder and no other, so loads can be repeated and come in any order.
+Each load adds a version (see ``versions``) with a folder for each business day that it has sales files of.  A file
+belongs to the day in its name.  Readers take every file's rows from the last load that had it, so loading a file again
+replaces its rows and no others, at once for all readers, and loads can be repeated and come in any order.  A table takes
+one load at a time.
 """
 
 from __future__ import annotations
@@ -15,25 +16,21 @@ from pyspark.sql import functions as F
 from salesfold.functions.money import round_cents
 from salesfold.operators.totals import business_day
 from salesfold.operators.validation import REJECT_REASONS, VALID, classify_lines
-from salesfold.session import path_exists
+from salesfold.plans import versions
 
-# Lines that one output file holds at most; larger sales files are written by several tasks.
-LINES_PER_PART = 4_000_000
-
-SALES_COLUMNS = "line_no bigint, source string, landed_at timestamp, transaction_id string, product_id string, category string, price double, quantity bigint, line string, reason string"
-STATE_COLUMNS = "landed_at timestamp, category string, revenue double, quantity bigint"
-FILE_COLUMNS = "business_day date, file_name string"
+SALES_COLUMNS = "file_name string, line_no bigint, source string, landed_at timestamp, transaction_id string, product_id string, category string, price double, quantity bigint, line string, reason string"
+STATE_COLUMNS = "file_name string, landed_at timestamp, category string, revenue double, quantity bigint"
+FOLDER_COLUMNS = "v bigint, kind string, business_day date"
 SALES = ["file_name", "line_no", "business_day", "source", "landed_at", "transaction_id", "product_id", "category", "price", "quantity"]
 
 
-def _replace_files(rows: DataFrame, path: str, folders: list[str]) -> None:
-    """Write ``rows`` so that they replace all earlier rows of the files they name."""
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*folders)
-        .parquet(path)
-    )
+def _add_load(rows: DataFrame, path: str) -> None:
+    """Write ``rows``, which have a ``kind`` and a ``business_day``, as the table's next load.
+
+    Rows are dealt out by day, and a day with many of them to several tasks: so there are few files, however many were loaded.
+    """
+    load = (versions.latest_version(rows.sparkSession, path) or 0) + 1
+    rows.hint("rebalance", "business_day").write.mode("overwrite").partitionBy("kind", "business_day").parquet(versions.version_path(path, load))
 
 
 def load_sales(lines: DataFrame, files: DataFrame, table_path: str) -> None:
@@ -42,8 +39,7 @@ def load_sales(lines: DataFrame, files: DataFrame, table_path: str) -> None:
     Valid lines and rejected ones are parsed once and written together, to ``kind=sales`` and ``kind=rejected``.
     ``files`` gives ``source`` and ``landed_at`` per file; both are NULL for files it doesn't list.
 
-    Each loaded file also gets a row without a line number in both, which readers leave out: so a file that no longer has
-    a valid (or rejected) line still replaces its former rows.
+    ``kind=file`` lists the loaded files: so a file that no longer has a valid (or rejected) line still replaces its former rows.
     """
     outcome = F.col("outcome")
     parsed = classify_lines(lines).where(outcome.isin(VALID, *REJECT_REASONS))
@@ -57,32 +53,42 @@ def load_sales(lines: DataFrame, files: DataFrame, table_path: str) -> None:
         F.when(~valid, outcome).alias("reason"),
         F.when(valid, "sales").otherwise("rejected").alias("kind"),
     )
-    names = lines.select("file_name").distinct()
-    loaded = names.select("file_name", F.explode(F.array(F.lit("sales"), F.lit("rejected"))).alias("kind"))
+    loaded = lines.select("file_name").distinct().withColumn("kind", F.lit("file"))
     known = typed.unionByName(loaded, allowMissingColumns=True).join(files.select("file_name", "source", "landed_at"), "file_name", "left")
-    part = F.floor(F.col("line_no") / LINES_PER_PART)
-    rows = known.withColumn("business_day", business_day(F.col("file_name"))).repartition("kind", "file_name", part)
-    _replace_files(rows, table_path, ["kind", "business_day", "file_name"])
+    _add_load(known.withColumn("business_day", business_day(F.col("file_name"))), table_path)
+
+
+def _read(spark: SparkSession, path: str, kind: str, columns: str, day: date | None) -> DataFrame:
+    """The rows of one kind in all loads, of one business day or of all."""
+    # A day is read by its own folders, so no other day's files are even listed.
+    depth = "" if day is None else f"/business_day={day.isoformat()}"
+    fs, pattern = versions.file_system(spark, f"{path}/v=*/kind={kind}{depth}")
+    there = {status.getPath().toString().split("/v=")[-1].split("/")[0] for status in fs.globStatus(pattern) or []}
+    folders = [versions.version_path(path, v) for v in versions.committed_versions(spark, path)]
+    found = [f"{folder}/kind={kind}{depth}" for folder in folders if folder.rpartition("/v=")[2] in there]
+    schema = f"{columns}, {FOLDER_COLUMNS}"
+    return spark.read.schema(schema).option("basePath", path).parquet(*found) if found else spark.createDataFrame([], schema)
+
+
+def _last_loads(rows: DataFrame, loaded: DataFrame) -> DataFrame:
+    """``rows`` without those of files that a later load in ``loaded`` has again."""
+    loads = loaded.groupBy("file_name").agg(F.min("v").alias("first"), F.max("v").alias("last"))
+    again = loads.where("first < last").select("file_name", "last")
+    return rows.join(F.broadcast(again), "file_name", "left").where("last is null or v = last").drop("last")
 
 
-def _read(spark: SparkSession, path: str, columns: str, day: date | None) -> DataFrame:
-    # A day is read by its own folder, so no other day's files are even listed.
-    folder = path if day is None else f"{path}/business_day={day.isoformat()}"
-    schema = f"{columns}, {FILE_COLUMNS}"
-    if not path_exists(spark, folder):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).option("basePath", path).parquet(folder)
+def _read_lines(spark: SparkSession, path: str, kind: str, day: date | None) -> DataFrame:
+    return _last_loads(_read(spark, path, kind, SALES_COLUMNS, day), _read(spark, path, "file", SALES_COLUMNS, day))
 
 
 def read_sales(spark: SparkSession, table_path: str, day: date | None = None) -> DataFrame:
     """The table's sales, a row for each valid line, of one business day or of all."""
-    return _read(spark, f"{table_path}/kind=sales", SALES_COLUMNS, day).where("line_no is not null").select(SALES)
+    return _read_lines(spark, table_path, "sales", day).select(SALES)
 
 
 def read_rejected(spark: SparkSession, table_path: str, day: date | None = None) -> DataFrame:
     """The quarantine: each rejected line of the loaded files with its reason."""
-    rejected = _read(spark, f"{table_path}/kind=rejected", SALES_COLUMNS, day).where("line_no is not null")
-    return rejected.select("file_name", "line_no", "business_day", "source", "line", "reason")
+    return _read_lines(spark, table_path, "rejected", day).select("file_name", "line_no", "business_day", "source", "line", "reason")
 
 
 def extend_history(line_totals: DataFrame, files: DataFrame, history_path: str) -> None:
@@ -94,7 +100,7 @@ def extend_history(line_totals: DataFrame, files: DataFrame, history_path: str)
     totals = line_totals.groupBy("file_name", "category").agg(F.sum("revenue").alias("revenue"), F.sum("quantity").alias("quantity"))
     landed = totals.join(files.where("landed_at is not null").select("file_name", "landed_at"), "file_name")
     dated = landed.withColumn("business_day", business_day(F.col("file_name"))).where("business_day is not null")
-    _replace_files(dated.repartition("file_name"), history_path, ["business_day", "file_name"])
+    _add_load(dated.withColumn("kind", F.lit("figures")), history_path)
 
 
 def known_figures(spark: SparkSession, history_path: str, day: date | None = None) -> DataFrame:
@@ -102,7 +108,8 @@ def known_figures(spark: SparkSession, history_path: str, day: date | None = Non
 
     ``known_until`` is NULL for the state that still holds.  Revenue is rounded to cents after summing.
     """
-    landed = _read(spark, history_path, STATE_COLUMNS, day).groupBy("business_day", "category", "landed_at").agg(F.sum("revenue").alias("revenue"), F.sum("quantity").alias("quantity"))
+    figures = _read(spark, history_path, "figures", STATE_COLUMNS, day)
+    landed = _last_loads(figures, figures).groupBy("business_day", "category", "landed_at").agg(F.sum("revenue").alias("revenue"), F.sum("quantity").alias("quantity"))
     order = Window.partitionBy("business_day", "category").orderBy("landed_at")
     so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return landed.select(

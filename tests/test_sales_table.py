@@ -65,3 +65,11 @@ def test_history_answers_for_any_moment(spark, tmp_path):
                 r, q = want.get(key, (0, 0))
                 want[key] = (r + float(price) * int(quantity), q + int(quantity))
         assert got == want
+
+
+def test_a_day_of_many_small_files_is_kept_in_few(spark, tmp_path):
+    names = [f"sales-20240101-s{i:02}-1.csv" for i in range(40)]
+    load_sales(lines(spark, **{name: [f"{i},p,tea,1.0,1", f"{i},p,tea"] for i, name in enumerate(names)}), listing(spark, (FIRST, "s01", at(1))), str(tmp_path))
+    assert sorted(r.file_name for r in read_sales(spark, str(tmp_path), date(2024, 1, 1)).collect()) == names
+    assert read_rejected(spark, str(tmp_path)).count() == 40
+    assert len(list(tmp_path.rglob("*.parquet"))) < 40
