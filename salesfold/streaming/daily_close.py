@@ -39,6 +39,15 @@ def _totals(partials: DataFrame) -> DataFrame:
     return partials.groupBy("business_day", "category").agg(F.sum("revenue").alias("revenue"), F.sum("quantity").alias("quantity"))
 
 
+def mark_late(sales: DataFrame, published: DataFrame, hours: int) -> DataFrame:
+    """``sales`` with ``late``: whether a line landed after its day's end or when the day's figures were published.
+
+    Every task gets all published days, which are few. So sales aren't gathered and sorted by day to meet them.
+    """
+    known = sales.join(F.broadcast(published.select("business_day").distinct().withColumn("done", F.lit(True))), "business_day", "left")
+    return known.withColumn("late", (F.unix_seconds("landed_at") >= _closes(hours)) | F.col("done").isNotNull())
+
+
 def start_daily_close(lines: DataFrame, state_path: str, checkpoint_path: str, hours: int = LATE_HOURS, trigger: dict | None = None) -> StreamingQuery:
     """Follow ``lines`` (a stream of ``file_name, line_no, value, landed_at`` in landing order) and publish closed days.
 
@@ -49,10 +58,7 @@ def start_daily_close(lines: DataFrame, state_path: str, checkpoint_path: str, h
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         sales = parse_sales(batch.where("landed_at is not null")).withColumn("business_day", business_day(F.col("file_name"))).where("business_day is not null")
-        published = _read(spark, f"{state_path}/published", TOTALS, batch_id).select("business_day").distinct()
-        known = sales.join(published.withColumn("done", F.lit(True)), "business_day", "left")
-        late = (F.unix_seconds("landed_at") >= _closes(hours)) | F.col("done").isNotNull()
-        marked = known.withColumn("late", late).checkpoint()
+        marked = mark_late(sales, _read(spark, f"{state_path}/published", TOTALS, batch_id), hours).checkpoint()
         versions.write_version(marked.where("late").selectExpr(*(c.split()[0] for c in LATE.split(", "))), f"{state_path}/late", batch_id)
         versions.write_version(_totals(line_revenue(marked.where("not late"))), f"{state_path}/open", batch_id)
         versions.write_version(batch.agg(F.max("landed_at").alias("landed_at")), f"{state_path}/clock", batch_id)
@@ -65,7 +71,7 @@ def start_daily_close(lines: DataFrame, state_path: str, checkpoint_path: str, h
 def _closing(spark: SparkSession, state_path: str, batch_id: int | None, clock: int | None, hours: int) -> DataFrame:
     """Totals of the days that have closed by ``clock`` and weren't published before batch ``batch_id``."""
     closed = _read(spark, f"{state_path}/open", TOTALS, None if batch_id is None else batch_id + 1).where(_closes(hours) <= F.lit(clock))
-    return _totals(closed.join(_read(spark, f"{state_path}/published", TOTALS, batch_id).select("business_day").distinct(), "business_day", "left_anti"))
+    return _totals(closed.join(F.broadcast(_read(spark, f"{state_path}/published", TOTALS, batch_id).select("business_day").distinct()), "business_day", "left_anti"))
 
 
 def published_totals(spark: SparkSession, state_path: str, now: datetime | None = None, hours: int = LATE_HOURS) -> DataFrame:

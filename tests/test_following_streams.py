@@ -1,6 +1,6 @@
 """Streams that publish closed days and till corrections (all sales are made up)."""
 
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 from itertools import permutations
 
 from salesfold.streaming import daily_close
@@ -67,3 +67,16 @@ def test_known_transactions_are_kept_on_disk(spark, tmp_path):
     assert list((tmp_path / "checkpoint" / "state").rglob("*.sst"))
     assert spark.conf.get(STATE_STORE) == before
     assert till_corrections(spark, str(tmp_path / "out")).count() == 0
+
+
+def test_lines_meet_published_days_without_being_sorted_by_day(spark):
+    sales = spark.createDataFrame([(date(2024, 1, d), datetime(2024, 1, 2, tzinfo=timezone.utc)) for d in (1, 2)], "business_day date, landed_at timestamp")
+    published = spark.createDataFrame([(date(2024, 1, 1), "tea"), (date(2024, 1, 1), "milk")], "business_day date, category string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the published figures were many
+    try:
+        marked = daily_close.mark_late(sales, published, 48)
+        assert "SortMergeJoin" not in marked._jdf.queryExecution().executedPlan().toString()
+        assert sorted((r.business_day.day, r.late) for r in marked.collect()) == [(1, True), (2, False)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
