@@ -192,3 +192,16 @@ def test_running_totals_stream_keeps_only_its_newest_tables(spark, tmp_path, mon
         query.stop()
     assert versions.committed_versions(spark, totals) == [2, 3]
     assert as_dict(folder_stream.latest_totals(spark, totals)) == EXPECTED
+
+
+def test_new_files_are_listed_by_few_tasks(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    for i in range(60):
+        (tmp_path / "in" / f"{i}.csv").write_text("a,b\n")
+    query = folder_stream.start_rejects(spark, str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "state"))
+    query.processAllAvailable()
+    query.stop()
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup(str(query.runId)) for s in tracker.getJobInfo(job).stageIds]
+    assert stages and max(s.numTasks for s in stages) <= 8
+    assert folder_stream.quarantine(spark, str(tmp_path / "out")).count() == 60
