@@ -40,6 +40,6 @@ def strict_long(text: Column) -> Column:
     also begin with a sign or digit and end with a digit.  (This matches
     ``^[+-]?[0-9]+$`` without running a regular expression on every line.)
     """
-    first, last = F.ascii(text), F.ascii(F.substring(text, -1, 1))
-    bare = (first.between(48, 57) | first.isin(43, 45)) & last.between(48, 57)
+    signed = text.startswith("+") | text.startswith("-")
+    bare = (((text >= "0") & (text < ":")) | signed) & F.substring(text, -1, 1).between("0", "9")  # ":" follows "9"
     return F.when(bare, text.try_cast("bigint"))

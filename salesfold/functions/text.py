@@ -13,8 +13,12 @@ BOM = "﻿"
 
 
 def java_trim(col: Column) -> Column:
-    """Trim U+0000..U+0020 from both ends (Spark's ``trim`` only removes spaces)."""
-    return F.btrim(col, F.lit(JAVA_TRIM_CHARS))
+    """Trim U+0000..U+0020 from both ends (Spark's ``trim`` only removes spaces).
+
+    Trimming given characters is slow, so text that begins and ends with others is left as it is.
+    """
+    bare = (col >= "!") & (F.substring(col, -1, 1) >= "!")
+    return F.when(bare, col).otherwise(F.btrim(col, F.lit(JAVA_TRIM_CHARS)))
 
 
 def strip_bom(value: Column, line_no: Column | None = None) -> Column:
@@ -44,4 +48,5 @@ def split_fields(col: Column, sep: str) -> Column:
     if len(sep) != 1:
         raise ValueError("separator must be one character")
     pattern = "\\t" if sep == "\t" else "\\" + sep if sep in ".$|()[]{}^?*+\\" else sep
-    return F.split(F.rtrim(col, F.lit(sep)), pattern)
+    kept = F.when(col.endswith(sep), F.rtrim(col, F.lit(sep))).otherwise(col)  # trimming is slow, and seldom needed
+    return F.split(kept, pattern)

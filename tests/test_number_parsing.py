@@ -14,6 +14,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from salesfold.functions.numbers import java_double, strict_long
+from salesfold.functions.text import JAVA_TRIM_CHARS, java_trim
 
 _PAD = "".join(chr(c) for c in range(0x21))
 _DECIMAL = re.compile(r"[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?[fFdD]?", re.ASCII)
@@ -154,3 +155,10 @@ def test_kept_totals_line_with_bad_quantity_fails(spark):
     df = spark.createDataFrame([("a\t1.00\t2",), ("b\t1.00\t2.5",)], "value string")
     with pytest.raises(Exception, match="bad quantity"):
         parse_totals_lines(df).collect()
+
+
+def test_trimming_takes_control_characters_and_spaces_only(spark):
+    inner = ["", "a", "a b", "\u00a0x\u00a0", "é!", "日本"]
+    texts = [None, *(f"{left}{x}{right}" for x in inner for left in ("", " ", "\t\x01") for right in ("", "\x1f", " \r"))]
+    got = spark.createDataFrame([(x,) for x in texts], "t string").select("t", java_trim(F.col("t")).alias("trimmed")).collect()
+    assert [r.trimmed for r in got] == [x and x.strip(JAVA_TRIM_CHARS) for x in texts]
