stream_daily_totals: work out each line's business day once

Symptom: The stream that publishes closed days spent more time on the day in the file name than on parsing the line.
Evidence: The filter on the day was pushed below the projection that makes it, so the file name was searched and the date parsed twice per line. A scan of 6.5 million lines took 7.4 us of CPU a line with that filter, 5.1 us without it and 2.8 us without the day.
Fix: Lines without a day are now dropped by the late mark, which is known only after the join with the published days, so the day is computed once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1111 -> 913 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 6.01 -> 4.67 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 5019 -> 3624 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 36.11 -> 28.02 GB, longest task 50 -> 30 s, peak JVM execution memory of a task 67 -> 67 MB; with hot keys, at 1 GB of input CPU 1187 -> 859 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 6.01 -> 4.67 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -48,6 +48,16 @@ def mark_late(sales: DataFrame, published: DataFrame, hours: int) -> DataFrame:
     return known.withColumn("late", (F.unix_seconds("landed_at") >= _closes(hours)) | F.col("done").isNotNull())
 
 
+def dated_sales(lines: DataFrame, published: DataFrame, hours: int) -> DataFrame:
+    """Valid lines that have a day in their file name and a landing time, with ``business_day`` and ``late``.
+
+    Without a day ``late`` is NULL.  Such lines are dropped by that: for a filter on the day itself, Spark would
+    search the file name and parse the date of each line twice.
+    """
+    sales = parse_sales(lines.where("landed_at is not null")).withColumn("business_day", business_day(F.col("file_name")))
+    return mark_late(sales, published, hours).where("late is not null")
+
+
 def start_daily_close(lines: DataFrame, state_path: str, checkpoint_path: str, hours: int = LATE_HOURS, trigger: dict | None = None) -> StreamingQuery:
     """Follow ``lines`` (a stream of ``file_name, line_no, value, landed_at`` in landing order) and publish closed days.
 
@@ -57,8 +67,7 @@ def start_daily_close(lines: DataFrame, state_path: str, checkpoint_path: str, h
     spark = lines.sparkSession
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        sales = parse_sales(batch.where("landed_at is not null")).withColumn("business_day", business_day(F.col("file_name"))).where("business_day is not null")
-        marked = mark_late(sales, _read(spark, f"{state_path}/published", TOTALS, batch_id), hours).checkpoint()
+        marked = dated_sales(batch, _read(spark, f"{state_path}/published", TOTALS, batch_id), hours).checkpoint()
         versions.write_version(marked.where("late").selectExpr(*(c.split()[0] for c in LATE.split(", "))), f"{state_path}/late", batch_id)
         versions.write_version(_totals(line_revenue(marked.where("not late"))), f"{state_path}/open", batch_id)
         versions.write_version(batch.agg(F.max("landed_at").alias("landed_at")), f"{state_path}/clock", batch_id)

@@ -80,3 +80,23 @@ def test_lines_meet_published_days_without_being_sorted_by_day(spark):
         assert sorted((r.business_day.day, r.late) for r in marked.collect()) == [(1, True), (2, False)]
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_the_day_of_a_line_is_worked_out_once(spark):
+    rows = [
+        ("sales-20240101-s1-1", 1, "1,p,tea,2.0,1", at(1, 20)),
+        ("sales-20240101-s1-1", 1, "1,p,tea,2.0,1", at(1, 20)),
+        ("sales-20240102-s1-1", 1, "2,p,tea,1.0,1", at(2, 20)),
+        ("sales-20240103-s1-1", 1, "3,p,tea,1.0,1", at(5)),
+        ("sales-20240103-s1-1", 2, None, at(5)),
+        ("sales-20240103-s2-1", 1, "4,p,tea,1.0,1", None),
+        ("sales-20241399-s1-1", 1, "5,p,tea,1.0,1", at(5)),
+        ("undated", 1, "6,p,tea,1.0,1", at(5)),
+        (None, 1, "7,p,tea,1.0,1", at(5)),
+    ]
+    lines = spark.createDataFrame(rows, "file_name string, line_no long, value string, landed_at timestamp")
+    published = spark.createDataFrame([(date(2024, 1, 2), "tea")], "business_day date, category string")
+    marked = daily_close.dated_sales(lines, published, 48)
+    plan = marked._jdf.queryExecution().optimizedPlan().toString()
+    assert [line.lstrip(" :+-").split()[0] for line in plan.splitlines() if "regexp_extract" in line] == ["Project"]
+    assert sorted((r.business_day.day, r.late) for r in marked.collect()) == [(1, False), (1, False), (2, True), (3, True)]
