stream_daily_totals: read each delivery once

Symptom: The stream that publishes closed days read every delivery twice.
Evidence: A stage of its own went through all lines again for the newest landing time, which tells what days have closed.
Fix: The newest landing time is observed while the lines are read for their sales.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1111 -> 913 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 6.01 -> 4.67 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 5019 -> 3624 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 36.11 -> 28.02 GB, longest task 50 -> 30 s, peak JVM execution memory of a task 67 -> 67 MB; with hot keys, at 1 GB of input CPU 1187 -> 859 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 6.01 -> 4.67 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -67,10 +67,13 @@ def start_daily_close(lines: DataFrame, state_path: str, checkpoint_path: str, h
     spark = lines.sparkSession
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        marked = dated_sales(batch, _read(spark, f"{state_path}/published", TOTALS, batch_id), hours).checkpoint()
+        landed = Observation()  # filled in while the lines are read, so the newest landing time takes no second reading
+        observed = batch.observe(landed, F.max(F.unix_micros("landed_at")).alias("newest"))
+        marked = dated_sales(observed, _read(spark, f"{state_path}/published", TOTALS, batch_id), hours).checkpoint()
         versions.write_version(marked.where("late").selectExpr(*(c.split()[0] for c in LATE.split(", "))), f"{state_path}/late", batch_id)
         versions.write_version(_totals(line_revenue(marked.where("not late"))), f"{state_path}/open", batch_id)
-        versions.write_version(batch.agg(F.max("landed_at").alias("landed_at")), f"{state_path}/clock", batch_id)
+        newest = F.timestamp_micros(F.lit(landed.get["newest"]).cast("bigint"))
+        versions.write_version(spark.range(0, 1, numPartitions=1).select(newest.alias("landed_at")), f"{state_path}/clock", batch_id)
         clock = _read(spark, f"{state_path}/clock", "landed_at timestamp", batch_id + 1).agg(F.max(F.unix_seconds("landed_at"))).first()[0]
         versions.write_version(_closing(spark, state_path, batch_id, clock, hours), f"{state_path}/published", batch_id)
 

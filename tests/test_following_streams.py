@@ -3,6 +3,8 @@
 from datetime import date, datetime, timezone
 from itertools import permutations
 
+from pyspark.sql import functions as F
+
 from salesfold.streaming import daily_close
 from salesfold.streaming.till_corrections import CONFLICT, CORRECTION, STATE_STORE, findings, start_till_corrections, till_conflicts, till_corrections
 
@@ -100,3 +102,27 @@ def test_the_day_of_a_line_is_worked_out_once(spark):
     plan = marked._jdf.queryExecution().optimizedPlan().toString()
     assert [line.lstrip(" :+-").split()[0] for line in plan.splitlines() if "regexp_extract" in line] == ["Project"]
     assert sorted((r.business_day.day, r.late) for r in marked.collect()) == [(1, False), (1, False), (2, True), (3, True)]
+
+
+def test_each_delivery_is_read_once_and_any_line_moves_the_clock(spark, tmp_path):
+    schema = "file_name string, line_no long, value string, landed_at timestamp"
+    arrived, state = str(tmp_path / "arrived"), str(tmp_path / "state")
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(value):
+        reads.add(1)
+        return value
+
+    deliveries = [
+        [],
+        [("sales-20240101-s1-1", 1, "1,p,tea,2.0,1", at(1, 20)), ("sales-20240101-s2-1", 1, "2,p,tea,2.0,1", None)],
+        [("undated", 1, "x", at(3)), ("undated", 2, None, None)],
+    ]
+    published = []
+    for rows in deliveries:
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(arrived)
+        lines = spark.readStream.schema(schema).parquet(arrived).withColumn("value", F.udf(counted)("value"))
+        daily_close.start_daily_close(lines, state, str(tmp_path / "checkpoint"), trigger=ONCE).awaitTermination()
+        published.append([(r.business_day.day, r.revenue) for r in daily_close.published_totals(spark, state).collect()])
+    assert published == [[], [], [(1, 2.0)]]
+    assert reads.value == 4
